@@ -14,9 +14,9 @@ TRACKED = ["customer_name", "email", "phone", "status", "registration_date"]
 HISTORY_COLUMNS = ["version_key", "customer_id", *TRACKED, "valid_from", "valid_to", "is_current"]
 
 
-def batch_ids(batches: DataFrame) -> list[int]:
-    """The (few) extract ids, in order; a driver loop over batches, not rows."""
-    return sorted(r[0] for r in batches.select("batch_id").distinct().collect())
+def batch_ids(batches: DataFrame, column: str = "batch_id") -> list[int]:
+    """The (few) batch ids, in order; a driver loop over batches, not rows."""
+    return sorted(r[0] for r in batches.select(column).distinct().collect())
 
 
 def apply_extracts(spark: SparkSession, batches: DataFrame, out_dir: str) -> DataFrame:

@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some jobs return, over the same tables registered
+as views under their names. Used by the tests to compare results."""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
