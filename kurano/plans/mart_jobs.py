@@ -98,3 +98,169 @@ def dedupe_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.dedupe_latest(
         products, ["product_name", "category_id"], "updated_at", "product_id",
         ["product_id", "product_name", "category_id", "unit_price", "updated_at"])
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_VALID_LINES = """
+  SELECT * FROM order_lines
+  WHERE quantity > 0 AND unit_price > 0 AND line_total = quantity * unit_price
+"""
+
+ORDER_ITEM_ROLLUP_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, subtotal FROM shop_orders),
+l AS (
+  SELECT order_id, count(*) AS n, sum(quantity) AS q, sum(line_total) AS t, min(unit_price) AS lo,
+         max(unit_price) AS hi, round(avg(unit_price), 2) AS av
+  FROM ({_VALID_LINES}) GROUP BY order_id)
+SELECT o.order_id, o.subtotal, coalesce(l.n, 0) AS item_count, coalesce(l.q, 0) AS total_quantity,
+       coalesce(l.t, 0) AS items_total, l.lo AS min_unit_price, l.hi AS max_unit_price,
+       CAST(l.av AS DECIMAL(14,2)) AS avg_unit_price,
+       CASE WHEN l.n IS NULL THEN NULL ELSE abs(o.subtotal - l.t) < 0.01 END AS is_subtotal_consistent
+FROM o LEFT JOIN l USING (order_id)
+"""
+
+_VALID_PAYMENTS = """
+  SELECT * FROM order_payments
+  WHERE NOT (payment_amount < 0 OR (payment_status = 'completed' AND payment_date IS NULL))
+"""
+
+PAYMENT_ROLLUP_SQL = f"""
+SELECT order_id, count(*) AS payment_count, sum(payment_amount) AS total_paid,
+       max(CASE WHEN payment_status = 'completed' THEN payment_date END) AS last_completed_date,
+       bool_or(payment_status = 'completed') AS has_completed, bool_or(payment_status = 'failed') AS has_failed,
+       bool_or(payment_status = 'refunded') AS has_refunded, min(payment_method) AS first_method
+FROM ({_VALID_PAYMENTS}) GROUP BY order_id
+"""
+
+_VALID_SHIPMENTS = """
+  SELECT * FROM order_shipments
+  WHERE NOT ((shipment_status = 'delivered' AND actual_delivery_date IS NULL)
+             OR coalesce(shipped_date > actual_delivery_date, false))
+"""
+
+SHIPMENT_ROLLUP_SQL = f"""
+SELECT order_id, count(*) AS shipment_count, min(shipped_date) AS first_shipped_date,
+       max(actual_delivery_date) AS last_delivered_date, bool_or(shipment_status = 'delivered') AS has_delivered,
+       bool_or(shipment_status = 'returned') AS has_returned,
+       bool_or(coalesce(actual_delivery_date > estimated_delivery_date, false)) AS has_delayed,
+       avg(date_diff('day', shipped_date, actual_delivery_date)) AS avg_lead_time_days
+FROM ({_VALID_SHIPMENTS}) GROUP BY order_id
+"""
+
+FULFILLMENT_STATUS_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_date FROM shop_orders WHERE total_amount > 0),
+p AS ({PAYMENT_ROLLUP_SQL}), s AS ({SHIPMENT_ROLLUP_SQL})
+SELECT o.order_id, o.order_date,
+       CAST(date_diff('day', o.order_date, s.first_shipped_date) AS INTEGER) AS order_to_ship_days,
+       CAST(date_diff('day', o.order_date, s.last_delivered_date) AS INTEGER) AS order_to_delivery_days,
+       CASE WHEN coalesce(s.has_returned, false) THEN 'returned'
+            WHEN coalesce(s.has_delivered, false) AND coalesce(p.has_completed, false) THEN 'completed'
+            WHEN coalesce(s.has_delivered, false) THEN 'delivered_without_payment'
+            WHEN coalesce(p.has_completed, false) THEN 'paid_not_shipped'
+            WHEN coalesce(p.has_failed, false) THEN 'payment_failed'
+            ELSE 'pending' END AS fulfillment_status
+FROM o LEFT JOIN p USING (order_id) LEFT JOIN s USING (order_id)
+"""
+
+ORDER_CATEGORY_COUNTS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_date FROM shop_orders),
+l AS (
+  SELECT l.order_id, count(*) AS n, count(*) FILTER (WHERE p.sku LIKE 'FOD-%') AS f,
+         count(*) FILTER (WHERE p.sku LIKE 'BEV-%') AS d
+  FROM order_lines l LEFT JOIN catalog_products p USING (product_id) GROUP BY l.order_id)
+SELECT o.order_id, o.customer_id, o.order_date, coalesce(l.n, 0) AS line_count, coalesce(l.f, 0) AS food_line_count,
+       coalesce(l.d, 0) AS drink_line_count
+FROM o LEFT JOIN l USING (order_id)
+"""
+
+CUSTOMER_ORDER_TOTALS_SQL = f"""
+WITH c AS ({ORDER_CATEGORY_COUNTS_SQL}),
+o AS (SELECT DISTINCT order_id, customer_id, order_date, total_amount FROM shop_orders),
+a AS (
+  SELECT o.customer_id, min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date,
+         count(*) AS order_count, sum(o.total_amount) AS total_spend, sum(c.food_line_count) AS f,
+         sum(c.drink_line_count) AS d
+  FROM o JOIN c USING (order_id) GROUP BY o.customer_id)
+SELECT s.customer_id, s.customer_name, a.first_order_date, a.last_order_date, coalesce(a.order_count, 0) AS order_count,
+       CAST(coalesce(a.total_spend, 0) AS DECIMAL(22,2)) AS total_spend, coalesce(a.f, 0) AS food_line_count,
+       coalesce(a.d, 0) AS drink_line_count
+FROM shoppers s LEFT JOIN a USING (customer_id)
+"""
+
+ORDER_BASKET_SUMMARY_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, created_at FROM shop_orders),
+l AS (
+  SELECT l.order_id, sum(p.unit_price) AS cost, count(*) AS n, count(*) FILTER (WHERE p.sku LIKE 'FOD-%') AS f,
+         count(*) FILTER (WHERE p.sku LIKE 'BEV-%') AS d
+  FROM order_lines l JOIN catalog_products p USING (product_id) GROUP BY l.order_id)
+SELECT o.order_id, o.customer_id, o.created_at, CAST(l.cost AS DECIMAL(20,2)) AS order_cost, l.n AS line_count,
+       l.f AS food_count, l.d AS drink_count, l.f > 0 AS is_food_order, l.d > 0 AS is_drink_order,
+       CAST(row_number() OVER (PARTITION BY o.customer_id ORDER BY o.created_at, o.order_id) AS INTEGER)
+         AS customer_order_number
+FROM o LEFT JOIN l USING (order_id)
+"""
+
+CUSTOMER_LIFETIME_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+a AS (
+  SELECT customer_id, count(DISTINCT order_id) AS n, min(created_at) AS lo, max(created_at) AS hi,
+         sum(subtotal) AS st, sum(tax_amount) AS tx, sum(total_amount) AS tt
+  FROM o GROUP BY customer_id)
+SELECT s.customer_id, s.customer_name, a.n AS order_count, a.lo AS first_ordered_at, a.hi AS last_ordered_at,
+       a.st AS lifetime_subtotal, a.tx AS lifetime_tax, a.tt AS lifetime_spend,
+       CASE WHEN a.n > 1 THEN 'returning' ELSE 'new' END AS customer_type
+FROM shoppers s LEFT JOIN a USING (customer_id)
+"""
+
+CUSTOMER_NET_VALUE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_date, total_amount FROM shop_orders
+           WHERE order_status NOT IN ('cancelled', 'refunded')),
+a AS (SELECT customer_id, min(order_date) AS lo, max(order_date) AS hi, count(*) AS n, sum(total_amount) AS t
+      FROM o GROUP BY customer_id),
+p AS (SELECT o.customer_id, sum(p.payment_amount) AS v
+      FROM order_payments p JOIN o USING (order_id) WHERE p.payment_status = 'completed' GROUP BY o.customer_id)
+SELECT s.customer_id, a.lo AS first_order_date, a.hi AS last_order_date, coalesce(a.n, 0) AS total_orders,
+       CAST(coalesce(a.t, 0) AS DECIMAL(15,2)) AS total_amount,
+       CAST(coalesce(round(a.t / a.n, 2), 0) AS DECIMAL(15,2)) AS avg_order_value,
+       CAST(coalesce(p.v, 0) AS DECIMAL(15,2)) AS lifetime_value
+FROM shoppers s LEFT JOIN a USING (customer_id) LEFT JOIN p USING (customer_id)
+"""
+
+PRODUCT_PROFIT_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM shop_orders WHERE order_status NOT IN ('cancelled', 'refunded')),
+l AS (
+  SELECT l.product_id, sum(l.quantity) AS u, sum(l.line_total) AS r, count(DISTINCT l.order_id) AS n,
+         sum(CASE WHEN p.cost IS NULL THEN 0 ELSE (l.unit_price - p.cost) * l.quantity END) AS pr
+  FROM order_lines l JOIN catalog_products p USING (product_id)
+  WHERE l.order_id IN (SELECT order_id FROM o) GROUP BY l.product_id)
+SELECT p.product_id, p.product_name, c.category_name, coalesce(l.u, 0) AS units_sold,
+       CAST(coalesce(l.r, 0) AS DECIMAL(22,2)) AS revenue, coalesce(l.n, 0) AS order_count,
+       CAST(coalesce(l.pr, 0) AS DECIMAL(22,2)) AS profit
+FROM catalog_products p LEFT JOIN l USING (product_id) LEFT JOIN product_categories c USING (category_id)
+"""
+
+ORDER_PAYMENT_STATE_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM shop_orders),
+p AS (
+  SELECT order_id, bool_or(payment_status = 'completed') AS c, bool_or(payment_status = 'failed') AS f,
+         bool_or(payment_status = 'refunded') AS r, bool_or(payment_status = 'pending') AS pe,
+         arg_max_null(payment_method, (payment_date IS NOT NULL, coalesce(payment_date, DATE '0001-01-01'), payment_id))
+           AS m,
+         max(payment_date) AS d, count(*) AS n
+  FROM order_payments GROUP BY order_id),
+l AS (SELECT order_id, count(*) AS n, sum(quantity) AS q FROM order_lines GROUP BY order_id)
+SELECT o.order_id,
+       CASE WHEN p.c THEN 'completed' WHEN p.f THEN 'failed' WHEN p.r THEN 'refunded' WHEN p.pe THEN 'pending' END
+         AS payment_status,
+       p.m AS latest_payment_method, p.d AS latest_payment_date, coalesce(p.n, 0) AS payment_count,
+       coalesce(l.n, 0) AS line_count, coalesce(l.q, 0) AS total_quantity
+FROM o LEFT JOIN p USING (order_id) LEFT JOIN l USING (order_id)
+"""
+
+DEDUPE_LATEST_SQL = """
+SELECT product_id, product_name, category_id, unit_price, updated_at, group_size FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_name, category_id ORDER BY updated_at DESC, product_id) AS rn,
+         count(*) OVER (PARTITION BY product_name, category_id) AS group_size
+  FROM catalog_products) WHERE rn = 1
+"""

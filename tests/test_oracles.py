@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from kurano.plans import mart_jobs as mj
 from kurano.plans import staging_jobs as st
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -20,6 +21,18 @@ CASES = [
     ("stage_order_lines", st.stage_order_lines, st.STAGE_ORDER_LINES_SQL),
     ("stage_payments", st.stage_payments, st.STAGE_PAYMENTS_SQL),
     ("stage_shipments", st.stage_shipments, st.STAGE_SHIPMENTS_SQL),
+    ("order_item_rollup", mj.order_item_rollup, mj.ORDER_ITEM_ROLLUP_SQL),
+    ("payment_rollup", mj.payment_rollup, mj.PAYMENT_ROLLUP_SQL),
+    ("shipment_rollup", mj.shipment_rollup, mj.SHIPMENT_ROLLUP_SQL),
+    ("fulfillment_status", mj.fulfillment_status, mj.FULFILLMENT_STATUS_SQL),
+    ("order_category_counts", mj.order_category_counts, mj.ORDER_CATEGORY_COUNTS_SQL),
+    ("customer_order_totals", mj.customer_order_totals, mj.CUSTOMER_ORDER_TOTALS_SQL),
+    ("order_basket_summary", mj.order_basket_summary, mj.ORDER_BASKET_SUMMARY_SQL),
+    ("customer_lifetime", mj.customer_lifetime, mj.CUSTOMER_LIFETIME_SQL),
+    ("customer_net_value", mj.customer_net_value, mj.CUSTOMER_NET_VALUE_SQL),
+    ("product_profit", mj.product_profit, mj.PRODUCT_PROFIT_SQL),
+    ("order_payment_state", mj.order_payment_state, mj.ORDER_PAYMENT_STATE_SQL),
+    ("dedupe_latest", mj.dedupe_latest, mj.DEDUPE_LATEST_SQL),
 ]
 
 
