@@ -184,3 +184,86 @@ def latest_run_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["F"]
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+CHECK_NOT_NULL_SQL = "SELECT order_id AS row_id, 'tax_amount' AS column_name FROM shop_orders WHERE tax_amount IS NULL"
+
+CHECK_UNIQUE_SQL = """
+SELECT order_id AS value, count(*) AS occurrences FROM shop_orders WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT order_status AS value, count(*) AS occurrences FROM shop_orders
+WHERE order_status IS NOT NULL
+  AND order_status NOT IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled', 'refunded')
+GROUP BY order_status
+"""
+
+CHECK_RELATIONSHIPS_SQL = """
+SELECT c.order_item_id AS row_id, c.order_id AS key_value FROM order_lines c
+WHERE c.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shop_orders p WHERE p.order_id = c.order_id)
+"""
+
+CHECK_RANGE_SQL = """
+SELECT product_id AS row_id, CAST(stock_quantity AS DECIMAL(38,2)) AS value FROM catalog_products
+WHERE stock_quantity < 0
+"""
+
+CHECK_ROW_FRESHNESS_SQL = """
+SELECT order_id AS row_id, loaded_at AS value FROM shop_orders
+WHERE loaded_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 24 HOUR
+"""
+
+CHECK_COMPOSITE_FK_SQL = """
+SELECT o.order_id AS row_id, o.customer_id AS key_1, o.shipping_address_id AS key_2 FROM shop_orders o
+WHERE o.customer_id IS NOT NULL AND o.shipping_address_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM shopper_addresses a
+                  WHERE a.customer_id = o.customer_id AND a.address_id = o.shipping_address_id)
+"""
+
+CHECK_UNIQUE_COMBINATION_SQL = """
+SELECT product_name, category_id, count(*) AS occurrences, list_sort(list(product_id)) AS ids
+FROM catalog_products GROUP BY product_name, category_id HAVING count(*) > 1
+"""
+
+CHECK_BUSINESS_DAYS_SQL = """
+SELECT order_id AS row_id, order_date AS value FROM shop_orders WHERE dayofweek(order_date) IN (0, 6)
+"""
+
+CHECK_PHONE_FORMAT_SQL = """
+SELECT customer_id AS row_id, phone AS value FROM shoppers
+WHERE phone IS NOT NULL
+  AND NOT regexp_full_match(phone, '(090|080|070)-[0-9]{4}-[0-9]{4}|0[0-9]{1,3}-[0-9]{4}-[0-9]{4}')
+"""
+
+CHECK_REASONABLE_AMOUNT_SQL = """
+SELECT order_id AS row_id, CAST(total_amount AS DECIMAL(38,2)) AS value FROM shop_orders
+WHERE total_amount < 0 OR total_amount > 10000000
+"""
+
+CHECK_EMAIL_DENYLIST_SQL = """
+SELECT customer_id AS row_id, email AS value FROM shoppers
+WHERE email IS NOT NULL AND lower(split_part(email, '@', 2)) IN ('spam.com', 'fake.com', 'test.test', 'tempmail.com')
+"""
+
+CHECK_TEXT_LENGTH_SQL = """
+SELECT customer_id AS row_id, email AS value, CAST(length(trim(email, ' ')) AS INTEGER) AS trimmed_length
+FROM shoppers WHERE email IS NOT NULL AND (length(trim(email, ' ')) < 5 OR length(trim(email, ' ')) > 100)
+"""
+
+CHECK_MOST_COMMON_SQL = """
+SELECT value, occurrences, rank FROM (
+  SELECT payment_method AS value, count(*) AS occurrences,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, payment_method) AS INTEGER) AS rank
+  FROM order_payments WHERE payment_method IS NOT NULL GROUP BY payment_method)
+WHERE rank <= 3 AND value NOT IN ('credit_card', 'bank_transfer', 'cash_on_delivery', 'digital_wallet')
+"""
+
+CHECK_RECENT_DATA_SQL = """
+SELECT 'shop_orders' AS table_name, latest, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS as_of FROM (
+  SELECT max(created_at) AS latest FROM shop_orders WHERE created_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00')
+WHERE latest IS NULL OR latest < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 1 DAY
+"""

@@ -116,3 +116,173 @@ def rule_status_vs_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
     return rules.rule_violation_counts(shop.orders(), shop.payments(), DEFAULT_AS_OF)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+SCORE_COMPLETENESS_SQL = """
+WITH e AS (
+  SELECT 'shoppers' AS table_name, 'email' AS column_name, count(*) AS t, count(email) AS g FROM shoppers
+  UNION ALL SELECT 'shoppers', 'phone', count(*), count(phone) FROM shoppers
+  UNION ALL SELECT 'shop_orders', 'tax_amount', count(*), count(tax_amount) FROM shop_orders
+  UNION ALL SELECT 'catalog_products', 'cost', count(*), count(cost) FROM catalog_products)
+SELECT table_name, column_name, t AS total_rows, g AS good_rows,
+       CAST(round(CAST(g AS DECIMAL(20,0)) * 100 / nullif(t, 0), 2) AS DECIMAL(5,2)) AS score,
+       CASE WHEN t > 0 AND g * 100 >= t * 95 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM e
+"""
+
+SCORE_UNIQUENESS_SQL = """
+WITH e AS (
+  SELECT 'shoppers' AS table_name, 'customer_id' AS column_name, count(customer_id) AS t,
+         count(DISTINCT customer_id) AS g FROM shoppers
+  UNION ALL SELECT 'shoppers', 'customer_name', count(customer_name), count(DISTINCT customer_name) FROM shoppers
+  UNION ALL SELECT 'shoppers', 'email', count(email), count(DISTINCT email) FROM shoppers
+  UNION ALL SELECT 'shop_orders', 'order_id', count(order_id), count(DISTINCT order_id) FROM shop_orders
+  UNION ALL SELECT 'catalog_products', 'product_id', count(product_id), count(DISTINCT product_id)
+            FROM catalog_products)
+SELECT table_name, column_name, t AS total_rows, g AS good_rows,
+       CAST(round(CAST(g AS DECIMAL(20,0)) * 100 / nullif(t, 0), 2) AS DECIMAL(5,2)) AS score,
+       CASE WHEN t > 0 AND g = t THEN 'PASS' ELSE 'FAIL' END AS status
+FROM e
+"""
+
+SCORE_VALIDITY_SQL = """
+WITH e AS (
+  SELECT 'shoppers' AS table_name, 'email' AS column_name, 'contains_at' AS rule, count(email) AS t,
+         count(*) FILTER (WHERE contains(email, '@')) AS g FROM shoppers
+  UNION ALL SELECT 'shop_orders', 'total_amount', 'positive', count(total_amount),
+         count(*) FILTER (WHERE total_amount > 0) FROM shop_orders
+  UNION ALL SELECT 'order_lines', 'quantity', 'positive', count(quantity), count(*) FILTER (WHERE quantity > 0)
+            FROM order_lines
+  UNION ALL SELECT 'catalog_products', 'unit_price', 'positive', count(unit_price),
+         count(*) FILTER (WHERE unit_price > 0) FROM catalog_products
+  UNION ALL SELECT 'shoppers', 'phone', 'phone_format', count(phone),
+         count(*) FILTER (WHERE regexp_full_match(phone,
+           '(090|080|070)-[0-9]{4}-[0-9]{4}|0[0-9]{1,3}-[0-9]{4}-[0-9]{4}')) FROM shoppers)
+SELECT table_name, column_name, rule, t AS total_rows, g AS good_rows,
+       CAST(round(CAST(g AS DECIMAL(20,0)) * 100 / nullif(t, 0), 2) AS DECIMAL(5,2)) AS score,
+       CASE WHEN t > 0 AND g * 100 >= t * 90 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM e
+"""
+
+SCORE_KEY_CONSISTENCY_SQL = """
+WITH e AS (
+  SELECT 'shop_orders' AS child_table, 'shoppers' AS parent_table, 'customer_id' AS column_name,
+         count(*) AS t, count(*) FILTER (WHERE k IN (SELECT customer_id FROM shoppers)) AS g
+  FROM (SELECT DISTINCT customer_id AS k FROM shop_orders WHERE customer_id IS NOT NULL)
+  UNION ALL
+  SELECT 'order_lines', 'catalog_products', 'product_id', count(*),
+         count(*) FILTER (WHERE k IN (SELECT product_id FROM catalog_products))
+  FROM (SELECT DISTINCT product_id AS k FROM order_lines WHERE product_id IS NOT NULL)
+  UNION ALL
+  SELECT 'order_payments', 'shop_orders', 'order_id', count(*),
+         count(*) FILTER (WHERE k IN (SELECT order_id FROM shop_orders))
+  FROM (SELECT DISTINCT order_id AS k FROM order_payments WHERE order_id IS NOT NULL))
+SELECT child_table, parent_table, column_name, t AS total_keys, g AS good_keys,
+       CAST(round(CAST(g AS DECIMAL(20,0)) * 100 / nullif(t, 0), 2) AS DECIMAL(5,2)) AS score,
+       CASE WHEN t > 0 AND g * 100 >= t * 95 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM e
+"""
+
+SCORE_AMOUNT_CONSISTENCY_SQL = """
+WITH j AS (
+  SELECT count(*) AS t, count(*) FILTER (WHERE abs(o.total_amount - p.payment_amount) <= 0.01) AS g
+  FROM shop_orders o JOIN order_payments p USING (order_id)
+  WHERE o.total_amount IS NOT NULL AND p.payment_amount IS NOT NULL)
+SELECT 'shop_orders' AS left_table, 'order_payments' AS right_table, t AS total_pairs, g AS good_pairs,
+       CAST(round(CAST(g AS DECIMAL(20,0)) * 100 / nullif(t, 0), 2) AS DECIMAL(5,2)) AS score,
+       CASE WHEN t > 0 AND g * 100 >= t * 95 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM j
+"""
+
+IMPACT_PRIORITY_SQL = """
+SELECT data_asset, key_field, business_impact, data_contamination,
+  CASE WHEN business_impact = 'HIGH' AND data_contamination = 'HIGH' THEN 'URGENT_FIX'
+       WHEN business_impact = 'HIGH' AND data_contamination = 'MEDIUM' THEN 'IMPROVE'
+       WHEN business_impact = 'MEDIUM' AND data_contamination = 'HIGH' THEN 'IMPROVE'
+       WHEN business_impact = 'HIGH' AND data_contamination = 'LOW' THEN 'MAINTAIN'
+       WHEN business_impact = 'MEDIUM' AND data_contamination = 'MEDIUM' THEN 'MONITOR'
+       WHEN business_impact = 'LOW' AND data_contamination = 'HIGH' THEN 'CONSIDER_FIX'
+       WHEN (business_impact, data_contamination) IN (('MEDIUM', 'LOW'), ('LOW', 'MEDIUM'), ('LOW', 'LOW'))
+         THEN 'MONITOR' END AS action,
+  CAST(CASE WHEN business_impact = 'HIGH' AND data_contamination = 'HIGH' THEN 1
+       WHEN business_impact = 'HIGH' AND data_contamination = 'MEDIUM' THEN 2
+       WHEN business_impact = 'MEDIUM' AND data_contamination = 'HIGH' THEN 3
+       WHEN business_impact = 'HIGH' AND data_contamination = 'LOW' THEN 4
+       WHEN business_impact = 'MEDIUM' AND data_contamination = 'MEDIUM' THEN 5
+       WHEN business_impact = 'LOW' AND data_contamination = 'HIGH' THEN 6
+       WHEN (business_impact, data_contamination) IN (('MEDIUM', 'LOW'), ('LOW', 'MEDIUM'), ('LOW', 'LOW'))
+         THEN 6 END AS INTEGER) AS action_priority,
+  priority_rank
+FROM quality_impact
+"""
+
+RULE_NON_NEGATIVE_SQL = """
+SELECT DISTINCT order_id, subtotal, tax_amount, shipping_fee, total_amount FROM shop_orders
+WHERE subtotal < 0 OR tax_amount < 0 OR shipping_fee < 0 OR total_amount < 0
+"""
+
+RULE_HEADER_VS_LINES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, subtotal FROM shop_orders WHERE total_amount > 0),
+l AS (SELECT order_id, sum(line_total) AS t FROM order_lines
+      WHERE quantity > 0 AND unit_price > 0 AND line_total = quantity * unit_price GROUP BY order_id)
+SELECT o.order_id, o.subtotal, l.t AS lines_total, o.subtotal - l.t AS difference
+FROM o JOIN l USING (order_id) WHERE abs(o.subtotal - l.t) > 0.01
+"""
+
+RULE_LINE_TOTAL_SQL = """
+SELECT order_item_id, quantity, unit_price, line_total, quantity * unit_price AS expected FROM order_lines
+WHERE abs(line_total - quantity * unit_price) > 0.01
+"""
+
+RULE_MARGIN_SQL = """
+WITH m AS (
+  SELECT product_id, unit_price, cost,
+         CAST(CASE WHEN unit_price > 0 AND cost > 0 THEN round((unit_price - cost) * 100 / unit_price, 2)
+                   WHEN (cost IS NULL OR cost = 0) AND unit_price > 0 THEN 100
+                   WHEN (unit_price IS NULL OR unit_price = 0) AND cost > 0 THEN -100 END AS DECIMAL(10,2)) AS pm
+  FROM catalog_products)
+SELECT * FROM (
+  SELECT product_id, unit_price, cost, pm AS profit_margin,
+         CASE WHEN unit_price = 0 AND pm IS NOT NULL AND pm <> -100 THEN 'ZERO_PRICE_ERROR'
+              WHEN unit_price > 0 AND cost > 0 AND abs(pm - (unit_price - cost) * 100 / unit_price) > 0.01
+                THEN 'CALCULATION_ERROR' END AS error_type
+  FROM m) WHERE error_type IS NOT NULL
+"""
+
+RULE_PAYMENT_MATCH_SQL = """
+WITH o AS (SELECT DISTINCT order_id, total_amount FROM shop_orders
+           WHERE total_amount > 0 AND order_status NOT IN ('cancelled', 'refunded')),
+p AS (SELECT order_id, sum(payment_amount) AS s FROM order_payments WHERE payment_status = 'completed'
+      GROUP BY order_id)
+SELECT o.order_id, o.total_amount, CAST(coalesce(p.s, 0) AS DECIMAL(22,2)) AS paid,
+       o.total_amount - coalesce(p.s, 0) AS difference,
+       CASE WHEN p.s IS NULL THEN 'NO_PAYMENT' WHEN coalesce(p.s, 0) < o.total_amount THEN 'UNDERPAID'
+            ELSE 'OVERPAID' END AS issue
+FROM o LEFT JOIN p USING (order_id) WHERE abs(o.total_amount - coalesce(p.s, 0)) > 0.01
+"""
+
+RULE_STATUS_VS_PAYMENT_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_status, total_amount FROM shop_orders),
+p AS (SELECT order_id, sum(payment_amount) AS paid, count(*) AS n FROM order_payments GROUP BY order_id),
+j AS (
+  SELECT o.order_id, o.order_status, o.total_amount, p.paid, coalesce(p.n, 0) AS payment_count,
+    CASE WHEN o.order_status IN ('shipped', 'delivered') AND coalesce(p.n, 0) > 0
+              AND abs(p.paid - o.total_amount) > 1 THEN 'payment_amount_mismatch'
+         WHEN o.order_status IN ('shipped', 'delivered') AND coalesce(p.n, 0) = 0 THEN 'missing_payment'
+         WHEN o.order_status IN ('pending', 'processing') AND p.paid > o.total_amount THEN 'overpayment'
+         WHEN o.order_status = 'cancelled' AND p.paid > 0 THEN 'payment_for_cancelled_order' END AS violation
+  FROM o LEFT JOIN p USING (order_id))
+SELECT * FROM j WHERE violation IS NOT NULL
+"""
+
+RULE_VIOLATION_COUNTS_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date, total_amount FROM shop_orders)
+SELECT 'negative_total' AS rule, (SELECT count(*) FROM o WHERE total_amount < 0) AS violations
+UNION ALL SELECT 'future_order', (SELECT count(*) FROM o WHERE order_date > DATE '2026-01-01')
+UNION ALL SELECT 'payment_mismatch', (SELECT count(*) FROM order_payments p JOIN o USING (order_id)
+                                      WHERE p.payment_status = 'completed'
+                                        AND abs(p.payment_amount - o.total_amount) > 0.01)
+UNION ALL SELECT 'huge_total', (SELECT count(*) FROM o WHERE total_amount > 1000000)
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from kurano.plans import check_jobs as cj
 from kurano.plans import mart_jobs as mj
+from kurano.plans import quality_jobs as qj
 from kurano.plans import staging_jobs as st
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -33,6 +35,34 @@ CASES = [
     ("product_profit", mj.product_profit, mj.PRODUCT_PROFIT_SQL),
     ("order_payment_state", mj.order_payment_state, mj.ORDER_PAYMENT_STATE_SQL),
     ("dedupe_latest", mj.dedupe_latest, mj.DEDUPE_LATEST_SQL),
+    ("check_not_null", cj.check_not_null, cj.CHECK_NOT_NULL_SQL),
+    ("check_unique", cj.check_unique, cj.CHECK_UNIQUE_SQL),
+    ("check_accepted_values", cj.check_accepted_values, cj.CHECK_ACCEPTED_VALUES_SQL),
+    ("check_relationships", cj.check_relationships, cj.CHECK_RELATIONSHIPS_SQL),
+    ("check_range", cj.check_range, cj.CHECK_RANGE_SQL),
+    ("check_row_freshness", cj.check_row_freshness, cj.CHECK_ROW_FRESHNESS_SQL),
+    ("check_composite_fk", cj.check_composite_fk, cj.CHECK_COMPOSITE_FK_SQL),
+    ("check_unique_combination", cj.check_unique_combination, cj.CHECK_UNIQUE_COMBINATION_SQL),
+    ("check_business_days", cj.check_business_days, cj.CHECK_BUSINESS_DAYS_SQL),
+    ("check_phone_format", cj.check_phone_format, cj.CHECK_PHONE_FORMAT_SQL),
+    ("check_reasonable_amount", cj.check_reasonable_amount, cj.CHECK_REASONABLE_AMOUNT_SQL),
+    ("check_email_denylist", cj.check_email_denylist, cj.CHECK_EMAIL_DENYLIST_SQL),
+    ("check_text_length", cj.check_text_length, cj.CHECK_TEXT_LENGTH_SQL),
+    ("check_most_common", cj.check_most_common, cj.CHECK_MOST_COMMON_SQL),
+    ("check_recent_data", cj.check_recent_data, cj.CHECK_RECENT_DATA_SQL),
+    ("score_completeness", qj.score_completeness, qj.SCORE_COMPLETENESS_SQL),
+    ("score_uniqueness", qj.score_uniqueness, qj.SCORE_UNIQUENESS_SQL),
+    ("score_validity", qj.score_validity, qj.SCORE_VALIDITY_SQL),
+    ("score_key_consistency", qj.score_key_consistency, qj.SCORE_KEY_CONSISTENCY_SQL),
+    ("score_amount_consistency", qj.score_amount_consistency, qj.SCORE_AMOUNT_CONSISTENCY_SQL),
+    ("impact_priority", qj.impact_priority, qj.IMPACT_PRIORITY_SQL),
+    ("rule_non_negative", qj.rule_non_negative, qj.RULE_NON_NEGATIVE_SQL),
+    ("rule_header_vs_lines", qj.rule_header_vs_lines, qj.RULE_HEADER_VS_LINES_SQL),
+    ("rule_line_total", qj.rule_line_total, qj.RULE_LINE_TOTAL_SQL),
+    ("rule_margin", qj.rule_margin, qj.RULE_MARGIN_SQL),
+    ("rule_payment_match", qj.rule_payment_match, qj.RULE_PAYMENT_MATCH_SQL),
+    ("rule_status_vs_payment", qj.rule_status_vs_payment, qj.RULE_STATUS_VS_PAYMENT_SQL),
+    ("rule_violation_counts", qj.rule_violation_counts, qj.RULE_VIOLATION_COUNTS_SQL),
 ]
 
 
