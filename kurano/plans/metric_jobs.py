@@ -85,3 +85,69 @@ def metric_chart_query(spark: SparkSession, tables_dir: str, min_customers: int
 
 
 __all__ = ["GrainError", "ORDER"]
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_VALID_ORDERS = "SELECT DISTINCT order_id, customer_id, order_date, total_amount FROM shop_orders WHERE total_amount > 0"
+
+_CUSTOMER_PLACE = """
+  SELECT s.customer_id, a.region AS customer_region, a.prefecture FROM shoppers s
+  LEFT JOIN (
+    SELECT customer_id, prefecture, CASE
+      WHEN prefecture = '北海道' THEN '北海道'
+      WHEN prefecture IN ('青森県','岩手県','宮城県','秋田県','山形県','福島県') THEN '東北'
+      WHEN prefecture IN ('茨城県','栃木県','群馬県','埼玉県','千葉県','東京都','神奈川県') THEN '関東'
+      WHEN prefecture IN ('新潟県','富山県','石川県','福井県','山梨県','長野県','岐阜県','静岡県','愛知県') THEN '中部'
+      WHEN prefecture IN ('三重県','滋賀県','京都府','大阪府','兵庫県','奈良県','和歌山県') THEN '関西'
+      WHEN prefecture IN ('鳥取県','島根県','岡山県','広島県','山口県') THEN '中国'
+      WHEN prefecture IN ('徳島県','香川県','愛媛県','高知県') THEN '四国'
+      WHEN prefecture IN ('福岡県','佐賀県','長崎県','熊本県','大分県','宮崎県','鹿児島県','沖縄県') THEN '九州・沖縄'
+      ELSE 'その他' END AS region
+    FROM shopper_addresses
+    WHERE address_id IN (SELECT min(address_id) FROM shopper_addresses WHERE is_default GROUP BY customer_id)) a
+  USING (customer_id)
+  WHERE NOT (s.customer_name IS NULL OR trim(s.customer_name, ' ') = '' OR s.email IS NULL
+             OR trim(s.email, ' ') = '' OR NOT contains(s.email, '@'))
+"""
+
+METRIC_BY_TIME_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS metric_time, sum(total_amount) AS revenue,
+       count(order_id) AS order_count
+FROM ({_VALID_ORDERS}) GROUP BY 1
+"""
+
+METRIC_BY_ENTITY_SQL = f"""
+SELECT c.customer_region, CAST(date_trunc('month', o.order_date) AS DATE) AS metric_time,
+       sum(o.total_amount) AS revenue, count(o.order_id) AS order_count
+FROM ({_VALID_ORDERS}) o LEFT JOIN ({_CUSTOMER_PLACE}) c USING (customer_id) GROUP BY 1, 2
+"""
+
+METRIC_FILTERED_TOP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank, customer_id, revenue,
+       order_count FROM (
+  SELECT o.customer_id, sum(o.total_amount) AS revenue, count(o.order_id) AS order_count
+  FROM ({_VALID_ORDERS}) o LEFT JOIN ({_CUSTOMER_PLACE}) c USING (customer_id)
+  WHERE c.customer_region = '関東' GROUP BY 1)
+ORDER BY revenue DESC, customer_id LIMIT 10
+"""
+
+METRIC_RATIO_SQL = f"""
+SELECT metric_time, revenue, order_count, CAST(revenue AS DOUBLE) / nullif(order_count, 0) AS average_order_value
+FROM ({METRIC_BY_TIME_SQL})
+"""
+
+METRIC_DERIVED_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS metric_time, sum(total_amount) AS revenue,
+       count(DISTINCT customer_id) AS customer_count,
+       CAST(sum(total_amount) AS DOUBLE) / nullif(count(DISTINCT customer_id), 0) AS revenue_per_customer
+FROM ({_VALID_ORDERS}) GROUP BY 1
+"""
+
+METRIC_CHART_QUERY_SQL = f"""
+SELECT c.prefecture, sum(o.total_amount) AS revenue, max(o.total_amount) AS max_order,
+       count(DISTINCT o.customer_id) AS customers
+FROM ({_VALID_ORDERS}) o LEFT JOIN ({_CUSTOMER_PLACE}) c USING (customer_id)
+GROUP BY 1 HAVING count(DISTINCT o.customer_id) >= 5
+ORDER BY revenue DESC, c.prefecture NULLS LAST LIMIT 10
+"""

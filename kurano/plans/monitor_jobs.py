@@ -131,3 +131,135 @@ def column_profile_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitors.dimension_anomaly(spark, Shop(spark, tables_dir).orders(), "order_status", DEFAULT_AS_OF)
+
+
+# Reference SQL (DuckDB, tables as views under their names). Instants are
+# compared in UTC: timezone('UTC', ts) is the naive UTC time of an instant.
+
+SOURCE_FRESHNESS_SQL = """
+WITH s AS (
+  SELECT 'shop_orders' AS source, timezone('UTC', max(loaded_at)) AS m FROM shop_orders
+  UNION ALL SELECT 'landed_orders', timezone('UTC', max(make_timestamp(loaded_at_ms * 1000))) FROM landed_orders)
+SELECT source, m AS max_loaded_at,
+       (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(m)) / 3.6e9 AS age_hours,
+       CASE WHEN m IS NULL OR (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(m)) / 3.6e9 > 4 THEN 'error'
+            WHEN (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(m)) / 3.6e9 > 2 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM s
+"""
+
+STALENESS_HOURS_SQL = """
+SELECT * FROM (
+  SELECT 'shop_orders' AS table_name, max(created_at) AS max_value,
+         (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(timezone('UTC', max(created_at)))) / 3.6e9
+           AS hours_since
+  FROM shop_orders) WHERE hours_since > 24
+"""
+
+ZSCORE_OUTLIERS_SQL = """
+WITH s AS (SELECT avg(CAST(unit_price AS DOUBLE)) AS m, stddev_samp(CAST(unit_price AS DOUBLE)) AS sd
+           FROM catalog_products)
+SELECT product_id AS row_id, CAST(unit_price AS DOUBLE) AS value, s.m AS mean, s.sd AS stddev,
+       (CAST(unit_price AS DOUBLE) - s.m) / s.sd AS z_score
+FROM catalog_products, s
+WHERE unit_price IS NOT NULL AND s.sd IS NOT NULL AND s.sd <> 0 AND abs((CAST(unit_price AS DOUBLE) - s.m) / s.sd) > 3
+"""
+
+DAY_OVER_DAY_ANOMALY_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, sum(total_amount) AS s
+           FROM shop_orders GROUP BY 1),
+l AS (SELECT day, s, lag(s) OVER (ORDER BY day) AS p FROM d)
+SELECT day, s AS daily_sum, p AS prev_sum, (CAST(s AS DOUBLE) - CAST(p AS DOUBLE)) / CAST(p AS DOUBLE) * 100
+  AS pct_change
+FROM l WHERE p > 0 AND abs((CAST(s AS DOUBLE) - CAST(p AS DOUBLE)) / CAST(p AS DOUBLE) * 100) > 50
+"""
+
+WEEKDAY_ANOMALY_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, sum(total_amount) AS s
+           FROM shop_orders GROUP BY 1),
+w AS (SELECT day, CAST(dayofweek(day) AS INTEGER) AS day_of_week, s,
+             avg(CAST(s AS DOUBLE)) OVER (PARTITION BY dayofweek(day)) AS m,
+             stddev_samp(CAST(s AS DOUBLE)) OVER (PARTITION BY dayofweek(day)) AS sd FROM d)
+SELECT day, day_of_week, s AS daily_sum, m AS weekday_mean, sd AS weekday_stddev FROM w
+WHERE sd > 0 AND abs(CAST(s AS DOUBLE) - m) > 2 * sd
+"""
+
+MONTHLY_SEASONAL_ANOMALY_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date, total_amount FROM shop_orders),
+m AS (SELECT date_trunc('month', order_date) AS m, sum(total_amount) AS s FROM o
+      WHERE date_trunc('month', order_date) IN (DATE '2025-12-01', DATE '2024-12-01', DATE '2023-12-01')
+      GROUP BY 1),
+a AS (SELECT CAST(coalesce(sum(s) FILTER (WHERE m = DATE '2025-12-01'), 0) AS DECIMAL(22,2)) AS cur,
+             avg(CAST(s AS DOUBLE)) FILTER (WHERE m <> DATE '2025-12-01') AS bm,
+             stddev_samp(CAST(s AS DOUBLE)) FILTER (WHERE m <> DATE '2025-12-01') AS bs,
+             count(*) FILTER (WHERE m <> DATE '2025-12-01') AS n FROM m)
+SELECT '2025-12' AS month, cur AS current_sales, bm AS baseline_mean, bs AS baseline_stddev,
+       CASE WHEN n >= 2 AND bs <> 0 THEN (CAST(cur AS DOUBLE) - bm) / bs END AS z_score,
+       CASE WHEN n >= 2 AND bs <> 0 AND (CAST(cur AS DOUBLE) - bm) / bs > 3 THEN 'high'
+            WHEN n >= 2 AND bs <> 0 AND (CAST(cur AS DOUBLE) - bm) / bs < -3 THEN 'low' ELSE 'normal' END AS flag
+FROM a
+"""
+
+NIGHT_SHARE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, created_at, total_amount FROM shop_orders),
+a AS (SELECT count(*) FILTER (WHERE hour(timezone('UTC', created_at)) BETWEEN 2 AND 6) AS nc,
+             sum(total_amount) FILTER (WHERE hour(timezone('UTC', created_at)) BETWEEN 2 AND 6) AS ns,
+             count(*) AS tc FROM o)
+SELECT nc AS night_count, CAST(coalesce(ns, 0) AS DECIMAL(22,2)) AS night_sales, tc AS total_count,
+       round(nc * 100.0 / tc, 2) AS night_share
+FROM a WHERE nc > tc * 0.10
+"""
+
+VOLUME_DROP_SPIKE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, created_at FROM shop_orders),
+d AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS n FROM o
+      WHERE CAST(timezone('UTC', created_at) AS DATE) >= DATE '2026-01-01' - INTERVAL 7 DAY
+        AND CAST(timezone('UTC', created_at) AS DATE) < DATE '2026-01-01' GROUP BY 1),
+b AS (SELECT day, n, avg(CAST(n AS DOUBLE)) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS bl
+      FROM d)
+SELECT day, n AS order_count, bl AS baseline,
+       CASE WHEN n < 0.5 * bl THEN 'drop' WHEN n > 2 * bl THEN 'spike' ELSE 'normal' END AS status
+FROM b
+"""
+
+EVENT_LAG_ANOMALY_SQL = """
+WITH o AS (SELECT DISTINCT order_id, created_at, loaded_at FROM shop_orders),
+d AS (SELECT date_trunc('day', timezone('UTC', created_at)) AS b,
+             max(epoch_us(loaded_at) - epoch_us(created_at)) / 1e6 AS v
+      FROM o WHERE timezone('UTC', created_at) >= TIMESTAMP '2025-12-16 00:00:00'
+               AND timezone('UTC', created_at) < TIMESTAMP '2026-01-01 00:00:00' GROUP BY 1),
+s AS (SELECT avg(v) AS m, stddev_samp(v) AS sd FROM d WHERE b < TIMESTAMP '2025-12-30 00:00:00')
+SELECT b AS bucket_start, v AS max_lag_seconds, m AS training_mean, sd AS training_stddev,
+       CASE WHEN sd <> 0 THEN (v - m) / sd END AS z_score,
+       coalesce(abs(CASE WHEN sd <> 0 THEN (v - m) / sd END) > 3, false) AS is_anomaly
+FROM d, s WHERE b >= TIMESTAMP '2025-12-30 00:00:00'
+"""
+
+VOLUME_BASELINE_ANOMALY_SQL = """
+WITH o AS (SELECT DISTINCT order_id, created_at FROM shop_orders),
+spine AS (SELECT unnest(generate_series(TIMESTAMP '2025-12-16', TIMESTAMP '2025-12-31', INTERVAL 1 DAY)) AS b),
+c AS (SELECT date_trunc('day', timezone('UTC', created_at)) AS b, count(*) AS n FROM o GROUP BY 1),
+d AS (SELECT spine.b, coalesce(c.n, 0) AS n FROM spine LEFT JOIN c USING (b)),
+s AS (SELECT avg(n) AS m, stddev_samp(n) AS sd FROM d WHERE b < TIMESTAMP '2025-12-30 00:00:00')
+SELECT b AS bucket_start, n AS row_count, m AS training_mean, sd AS training_stddev,
+       CASE WHEN sd <> 0 THEN (n - m) / sd END AS z_score,
+       coalesce(abs(CASE WHEN sd <> 0 THEN (n - m) / sd END) > 3, false) AS is_anomaly
+FROM d, s WHERE b >= TIMESTAMP '2025-12-30 00:00:00'
+"""
+
+DIMENSION_ANOMALY_SQL = """
+WITH o AS (SELECT DISTINCT order_id, created_at, order_status FROM shop_orders
+           WHERE timezone('UTC', created_at) >= TIMESTAMP '2025-12-16'
+             AND timezone('UTC', created_at) < TIMESTAMP '2026-01-01'),
+spine AS (SELECT unnest(generate_series(TIMESTAMP '2025-12-16', TIMESTAMP '2025-12-31', INTERVAL 1 DAY)) AS b),
+v AS (SELECT DISTINCT order_status AS dv FROM o),
+c AS (SELECT order_status AS dv, date_trunc('day', timezone('UTC', created_at)) AS b, count(*) AS n
+      FROM o GROUP BY 1, 2),
+d AS (SELECT v.dv, spine.b, coalesce(c.n, 0) AS n FROM spine CROSS JOIN v
+      LEFT JOIN c ON c.b = spine.b AND c.dv IS NOT DISTINCT FROM v.dv),
+s AS (SELECT dv, avg(n) AS m, stddev_samp(n) AS sd FROM d WHERE b < TIMESTAMP '2025-12-30' GROUP BY dv)
+SELECT d.dv AS dimension_value, d.b AS bucket_start, d.n AS row_count, s.m AS training_mean,
+       s.sd AS training_stddev, CASE WHEN s.sd <> 0 THEN (d.n - s.m) / s.sd END AS z_score,
+       coalesce(abs(CASE WHEN s.sd <> 0 THEN (d.n - s.m) / s.sd END) > 3, false) AS is_anomaly
+FROM d LEFT JOIN s ON s.dv IS NOT DISTINCT FROM d.dv WHERE d.b >= TIMESTAMP '2025-12-30'
+"""

@@ -7,6 +7,8 @@ import pytest
 
 from kurano.plans import check_jobs as cj
 from kurano.plans import mart_jobs as mj
+from kurano.plans import metric_jobs as kj
+from kurano.plans import monitor_jobs as oj
 from kurano.plans import quality_jobs as qj
 from kurano.plans import staging_jobs as st
 from tests.compare import assert_same
@@ -63,6 +65,23 @@ CASES = [
     ("rule_payment_match", qj.rule_payment_match, qj.RULE_PAYMENT_MATCH_SQL),
     ("rule_status_vs_payment", qj.rule_status_vs_payment, qj.RULE_STATUS_VS_PAYMENT_SQL),
     ("rule_violation_counts", qj.rule_violation_counts, qj.RULE_VIOLATION_COUNTS_SQL),
+    ("source_freshness", oj.source_freshness, oj.SOURCE_FRESHNESS_SQL),
+    ("staleness_hours", oj.staleness_hours, oj.STALENESS_HOURS_SQL),
+    ("zscore_outliers", oj.zscore_outliers, oj.ZSCORE_OUTLIERS_SQL),
+    ("day_over_day_anomaly", oj.day_over_day_anomaly, oj.DAY_OVER_DAY_ANOMALY_SQL),
+    ("weekday_anomaly", oj.weekday_anomaly, oj.WEEKDAY_ANOMALY_SQL),
+    ("monthly_seasonal_anomaly", oj.monthly_seasonal_anomaly, oj.MONTHLY_SEASONAL_ANOMALY_SQL),
+    ("night_share", oj.night_share, oj.NIGHT_SHARE_SQL),
+    ("volume_drop_spike", oj.volume_drop_spike, oj.VOLUME_DROP_SPIKE_SQL),
+    ("event_lag_anomaly", oj.event_lag_anomaly, oj.EVENT_LAG_ANOMALY_SQL),
+    ("volume_baseline_anomaly", oj.volume_baseline_anomaly, oj.VOLUME_BASELINE_ANOMALY_SQL),
+    ("dimension_anomaly", oj.dimension_anomaly, oj.DIMENSION_ANOMALY_SQL),
+    ("metric_by_time", kj.metric_by_time, kj.METRIC_BY_TIME_SQL),
+    ("metric_by_entity", kj.metric_by_entity, kj.METRIC_BY_ENTITY_SQL),
+    ("metric_filtered_top", kj.metric_filtered_top, kj.METRIC_FILTERED_TOP_SQL),
+    ("metric_ratio", kj.metric_ratio, kj.METRIC_RATIO_SQL),
+    ("metric_derived", kj.metric_derived, kj.METRIC_DERIVED_SQL),
+    ("metric_chart_query", kj.metric_chart_query, kj.METRIC_CHART_QUERY_SQL),
 ]
 
 
