@@ -218,3 +218,87 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["unit_price"], "updated_at", F.lit(DEFAULT_AS_OF_TS).cast("timestamp"),
         delete_when=F.btrim(F.col("product_name"), F.lit(" ")) == "")
     return out
+
+
+# Reference SQL (DuckDB, tables as views under their names). W is the ASCII
+# white space trimmed from landed text; RE the accepted ISO instant.
+
+_W = "(' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
+_RE = r"'^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,9}))?(Z|([+-])([0-9]{2}):([0-9]{2}))?$'"
+
+LANDED_ORDERS_LOAD_SQL = f"""
+WITH raw AS (SELECT DISTINCT * FROM landed_orders),
+t AS (
+  SELECT *, trim(id, {_W}) AS t_id, trim(customer, {_W}) AS t_c, trim(ordered_at, {_W}) AS t_at,
+         trim(subtotal, {_W}) AS t_s, trim(tax_paid, {_W}) AS t_x, trim(order_total, {_W}) AS t_o,
+         trim(coupon_discount, {_W}) AS t_cp
+  FROM raw),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t_id, '[0-9]+') THEN try_cast(t_id AS BIGINT) END AS order_id,
+    CASE WHEN regexp_full_match(t_c, '[0-9]+') THEN try_cast(t_c AS BIGINT) END AS customer_id,
+    CASE WHEN regexp_matches(t_at, {_RE}) THEN
+      try_strptime(regexp_extract(t_at, {_RE}, 1) || ' ' || regexp_extract(t_at, {_RE}, 2), '%Y-%m-%d %H:%M:%S')
+      + to_microseconds(CASE WHEN regexp_extract(t_at, {_RE}, 4) = '' THEN 0
+                             ELSE CAST(substr(rpad(regexp_extract(t_at, {_RE}, 4), 6, '0'), 1, 6) AS BIGINT) END)
+      - to_seconds(CASE WHEN regexp_extract(t_at, {_RE}, 6) = '' THEN 0
+                        ELSE (CASE WHEN regexp_extract(t_at, {_RE}, 6) = '-' THEN -1 ELSE 1 END)
+                             * (CAST(regexp_extract(t_at, {_RE}, 7) AS BIGINT) * 3600
+                                + CAST(regexp_extract(t_at, {_RE}, 8) AS BIGINT) * 60) END)
+    END AS ts,
+    CASE WHEN regexp_full_match(t_s, '[+-]?[0-9]+') THEN try_cast(t_s AS BIGINT) END AS v_s,
+    CASE WHEN regexp_full_match(t_x, '[+-]?[0-9]+') THEN try_cast(t_x AS BIGINT) END AS v_x,
+    CASE WHEN regexp_full_match(t_o, '[+-]?[0-9]+') THEN try_cast(t_o AS BIGINT) END AS v_o,
+    CASE WHEN regexp_full_match(t_cp, '[0-9]+') THEN try_cast(t_cp AS BIGINT) END AS v_cp,
+    coupon_discount IS NULL OR t_cp = '' OR regexp_full_match(t_cp, '[0-9]+') AS cp_ok
+  FROM t),
+v AS (
+  SELECT * FROM p
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND ts IS NOT NULL AND v_s IS NOT NULL
+    AND v_x IS NOT NULL AND v_o IS NOT NULL AND cp_ok
+    AND NOT coalesce(regexp_full_match(t_cp, '[0-9]+') AND v_cp IS NULL, false)),
+w AS (SELECT *, max(loaded_at_ms) OVER (PARTITION BY order_id) AS mx FROM v),
+x AS (SELECT *, count(*) OVER (PARTITION BY order_id) AS n FROM w WHERE loaded_at_ms = mx)
+SELECT order_id, customer_id, ts AS ordered_at, store_id, v_s AS subtotal, v_x AS tax_paid, v_o AS order_total,
+       v_cp AS coupon_discount, load_batch, make_timestamp(loaded_at_ms * 1000) AS loaded_at
+FROM x WHERE n = 1
+"""
+
+ORDERS_INCREMENTAL_APPEND_SQL = f"""
+WITH v AS ({LANDED_ORDERS_LOAD_SQL}),
+a1 AS (SELECT * FROM v WHERE load_batch = 1),
+h1 AS (SELECT max(ordered_at) AS h FROM a1),
+a2 AS (SELECT v.* FROM v, h1 WHERE load_batch = 2 AND (h1.h IS NULL OR ordered_at > h1.h)),
+h2 AS (SELECT greatest((SELECT h FROM h1), (SELECT max(ordered_at) FROM a2)) AS h),
+a3 AS (SELECT v.* FROM v, h2 WHERE load_batch = 3 AND (h2.h IS NULL OR ordered_at > h2.h)),
+h3 AS (SELECT greatest((SELECT h FROM h2), (SELECT max(ordered_at) FROM a3)) AS h),
+a4 AS (SELECT v.* FROM v, h3 WHERE load_batch = 4 AND (h3.h IS NULL OR ordered_at > h3.h))
+SELECT order_id, customer_id, ordered_at, store_id, subtotal, tax_paid, order_total, coupon_discount, load_batch
+FROM (SELECT * FROM a1 UNION ALL SELECT * FROM a2 UNION ALL SELECT * FROM a3 UNION ALL SELECT * FROM a4)
+"""
+
+CUSTOMER_RFM_QUINTILES_SQL = f"""
+WITH o AS ({ORDERS_INCREMENTAL_APPEND_SQL}),
+c AS (SELECT customer_id,
+             CAST(date_diff('day', CAST(max(ordered_at) AS DATE), (SELECT CAST(max(ordered_at) AS DATE) FROM o))
+                  AS INTEGER) AS recency,
+             count(*) AS frequency, sum(order_total) AS monetary
+      FROM o GROUP BY customer_id)
+SELECT customer_id, recency, frequency, monetary,
+       CAST(ntile(5) OVER (ORDER BY recency DESC, customer_id) AS INTEGER) AS r_score,
+       CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+       CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score
+FROM c
+"""
+
+ORDERS_DAY_PARTITIONED_WRITE_SQL = f"""
+SELECT CAST(ordered_at AS DATE) AS order_day, count(*) AS row_count, min(ordered_at) AS min_ordered_at,
+       max(ordered_at) AS max_ordered_at, sum(order_total) AS order_total_sum
+FROM ({LANDED_ORDERS_LOAD_SQL}) GROUP BY 1
+"""
+
+APPLY_CORRECTIONS_SQL = """
+SELECT product_id, product_name, CASE WHEN unit_price < 0 THEN -unit_price ELSE unit_price END AS unit_price, cost,
+       CASE WHEN unit_price < 0 THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE updated_at END AS updated_at
+FROM catalog_products WHERE product_name IS NULL OR trim(product_name, ' ') <> ''
+"""

@@ -9,6 +9,7 @@ from kurano.operators import quality, rules
 from kurano.operators.checks import PHONE_PATTERN
 from kurano.operators.quality import Validity
 from kurano.plans.shop import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, Shop
+from kurano.plans.feed_jobs import LANDED_ORDERS_LOAD_SQL
 from kurano.sources.landed import split_landed
 
 COMPLETENESS = [("shoppers", "email"), ("shoppers", "phone"), ("shop_orders", "tax_amount"),
@@ -286,3 +287,21 @@ UNION ALL SELECT 'payment_mismatch', (SELECT count(*) FROM order_payments p JOIN
                                         AND abs(p.payment_amount - o.total_amount) > 0.01)
 UNION ALL SELECT 'huge_total', (SELECT count(*) FROM o WHERE total_amount > 1000000)
 """
+
+RULE_AGE_SQL = """
+SELECT * FROM (
+  SELECT customer_id, birth_date,
+         CAST(2026 - year(birth_date)
+              - CASE WHEN 1 < month(birth_date) OR (1 = month(birth_date) AND 1 < day(birth_date)) THEN 1 ELSE 0 END
+              AS INTEGER) AS age,
+         CAST(2026 - year(birth_date) - CASE WHEN 1 < dayofyear(birth_date) THEN 1 ELSE 0 END AS INTEGER)
+           AS recomputed_age
+  FROM shoppers WHERE birth_date IS NOT NULL) WHERE abs(age - recomputed_age) > 1
+"""
+
+RULE_TOTAL_IDENTITY_SQL = f"""
+WITH v AS ({LANDED_ORDERS_LOAD_SQL}),
+b AS (SELECT order_id, customer_id, subtotal, tax_paid, order_total, order_total - (subtotal + tax_paid) AS difference
+      FROM v WHERE order_total <> subtotal + tax_paid)
+SELECT b.*, count(*) OVER (PARTITION BY customer_id) AS customer_mismatch_count FROM b
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from kurano.plans import check_jobs as cj
+from kurano.plans import feed_jobs as fj
 from kurano.plans import mart_jobs as mj
 from kurano.plans import metric_jobs as kj
 from kurano.plans import monitor_jobs as oj
@@ -82,6 +83,13 @@ CASES = [
     ("metric_ratio", kj.metric_ratio, kj.METRIC_RATIO_SQL),
     ("metric_derived", kj.metric_derived, kj.METRIC_DERIVED_SQL),
     ("metric_chart_query", kj.metric_chart_query, kj.METRIC_CHART_QUERY_SQL),
+    ("landed_orders_load", fj.landed_orders_load, fj.LANDED_ORDERS_LOAD_SQL),
+    ("orders_incremental_append", fj.orders_incremental_append, fj.ORDERS_INCREMENTAL_APPEND_SQL),
+    ("customer_rfm_quintiles", fj.customer_rfm_quintiles, fj.CUSTOMER_RFM_QUINTILES_SQL),
+    ("orders_day_partitioned_write", fj.orders_day_partitioned_write, fj.ORDERS_DAY_PARTITIONED_WRITE_SQL),
+    ("apply_corrections", fj.apply_corrections, fj.APPLY_CORRECTIONS_SQL),
+    ("rule_age", qj.rule_age, qj.RULE_AGE_SQL),
+    ("rule_total_identity", qj.rule_total_identity, qj.RULE_TOTAL_IDENTITY_SQL),
 ]
 
 
