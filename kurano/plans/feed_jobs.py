@@ -71,29 +71,39 @@ class Feed:
     def orders_path(self) -> str:
         return f"{self.area}/orders"
 
-    def applied_batches(self) -> set[int]:
-        log = f"{self.area}/orders_applied"
-        if not _exists(self.spark, log):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(log).collect()}
+    @property
+    def applied_path(self) -> str:
+        return f"{self.area}/orders_applied"
+
+    def applied(self) -> dict[int, object]:
+        """Applied batch ids with the table's high-water mark after each.
+
+        The mark is kept beside the table, so a run never scans the whole
+        table to find it."""
+        if not _exists(self.spark, self.applied_path):
+            return {}
+        return {r["batch_id"]: r["high_water"] for r in self.spark.read.parquet(self.applied_path).collect()}
 
     def append_batch(self, b: int) -> None:
         """Append batch ``b``: everything on a first run, else only orders
         strictly newer than the table's latest ``ordered_at``. A new column
         (the coupon) is added without backfilling older rows. Re-applying a
         recorded batch appends nothing."""
-        if b in self.applied_batches():
+        applied = self.applied()
+        if b in applied:
             return
+        marks = [m for m in applied.values() if m is not None]
+        high_water = max(marks) if marks else None
         raw_b = self.shop.landed().filter(F.col("load_batch") == b)
         has_coupon = raw_b.filter(F.col("coupon_discount").isNotNull()).limit(1).count() > 0
         cols = [c for c in APPEND_COLUMNS if has_coupon or c != "coupon_discount"]
         rows = self.load().filter(F.col("load_batch") == b).select(*cols)
-        high_water = None
-        if _exists(self.spark, self.orders_path):
-            high_water = self.orders_table().agg(F.max("ordered_at")).first()[0]
         new = history.append_newer(high_water, rows, "ordered_at")
         partitioned.write_by_day(new, self.orders_path, "ordered_at", mode="append")
-        self.spark.createDataFrame([(b,)], "batch_id int").write.mode("append").parquet(f"{self.area}/orders_applied")
+        newest = new.agg(F.max("ordered_at")).first()[0]
+        mark = max([m for m in [high_water, newest] if m is not None], default=None)
+        self.spark.createDataFrame([(b, mark)], "batch_id int, high_water timestamp").write.mode("append").parquet(
+            self.applied_path)
 
     def orders_table(self) -> DataFrame:
         return self.spark.read.schema(ORDERS_TABLE_SCHEMA).parquet(self.orders_path)
