@@ -45,13 +45,20 @@ def day_of_week_sun0(d: Column) -> Column:
     return F.dayofweek(d) - 1
 
 
-def completed_years(birth: Column, as_of: Column) -> Column:
-    """Whole years from ``birth`` to ``as_of``; a 29 February birthday is reached on 1 March."""
-    years = F.year(as_of) - F.year(birth)
-    before = (F.month(as_of) < F.month(birth)) | (
-        (F.month(as_of) == F.month(birth)) & (F.dayofmonth(as_of) < F.dayofmonth(birth))
+def _whole_years(start: Column, end: Column) -> Column:
+    years = F.year(end) - F.year(start)
+    before = (F.month(end) < F.month(start)) | (
+        (F.month(end) == F.month(start)) & (F.dayofmonth(end) < F.dayofmonth(start))
     )
-    return (years - F.when(before, 1).otherwise(0)).cast("int")
+    return years - F.when(before, 1).otherwise(0)
+
+
+def completed_years(birth: Column, as_of: Column) -> Column:
+    """Whole years from ``birth`` to ``as_of``; a 29 February birthday is
+    reached on 1 March. A birth date after ``as_of`` gives the whole years the
+    other way round, negated (truncation toward zero, like the year part of
+    an interval): a day later is 0, a year and a day later -1."""
+    return F.when(birth <= as_of, _whole_years(birth, as_of)).otherwise(-_whole_years(as_of, birth)).cast("int")
 
 
 def utc_date(ts: Column) -> Column:

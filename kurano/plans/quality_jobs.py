@@ -290,10 +290,7 @@ UNION ALL SELECT 'huge_total', (SELECT count(*) FROM o WHERE total_amount > 1000
 
 RULE_AGE_SQL = """
 SELECT * FROM (
-  SELECT customer_id, birth_date,
-         CAST(2026 - year(birth_date)
-              - CASE WHEN 1 < month(birth_date) OR (1 = month(birth_date) AND 1 < day(birth_date)) THEN 1 ELSE 0 END
-              AS INTEGER) AS age,
+  SELECT customer_id, birth_date, CAST(extract(year FROM age(DATE '2026-01-01', birth_date)) AS INTEGER) AS age,
          CAST(2026 - year(birth_date) - CASE WHEN 1 < dayofyear(birth_date) THEN 1 ELSE 0 END AS INTEGER)
            AS recomputed_age
   FROM shoppers WHERE birth_date IS NOT NULL) WHERE abs(age - recomputed_age) > 1

@@ -65,11 +65,7 @@ FROM shoppers
 """
 
 CUSTOMER_AGE_SQL = """
-SELECT customer_id, birth_date,
-       CAST(year(DATE '2026-01-01') - year(birth_date)
-            - CASE WHEN month(DATE '2026-01-01') < month(birth_date)
-                     OR (month(DATE '2026-01-01') = month(birth_date) AND day(DATE '2026-01-01') < day(birth_date))
-                   THEN 1 ELSE 0 END AS INTEGER) AS age
+SELECT customer_id, birth_date, CAST(extract(year FROM age(DATE '2026-01-01', birth_date)) AS INTEGER) AS age
 FROM shoppers
 """
 
