@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kurano.sources.landed import LANDED_SCHEMA, split_landed
 
 # CSV dialect of the landed files: header line, '"' quotes, backslash escape;
-# white space inside fields is data, and an empty quoted field is an empty string.
+# white space inside fields is data; NULL is written \N and an empty string
+# as an empty quoted field, so the two stay apart.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -16,7 +17,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
 }
 
