@@ -267,3 +267,29 @@ SELECT 'shop_orders' AS table_name, latest, TIMESTAMPTZ '2026-01-01 00:00:00+00'
   SELECT max(created_at) AS latest FROM shop_orders WHERE created_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00')
 WHERE latest IS NULL OR latest < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 1 DAY
 """
+
+CHECK_PERCENTAGE_SQL = """
+SELECT * FROM (
+  SELECT product_id,
+         CAST(CASE WHEN unit_price > 0 AND cost > 0 THEN round((unit_price - cost) * 100 / unit_price, 2)
+                   WHEN (cost IS NULL OR cost = 0) AND unit_price > 0 THEN 100
+                   WHEN (unit_price IS NULL OR unit_price = 0) AND cost > 0 THEN -100 END AS DECIMAL(10,2))
+           AS profit_margin
+  FROM catalog_products) WHERE profit_margin < 0 OR profit_margin > 100
+"""
+
+CHECK_COLUMN_STATS_SQL = """
+WITH m AS (
+  SELECT CAST(CASE WHEN unit_price > 0 AND cost > 0 THEN round((unit_price - cost) * 100 / unit_price, 2)
+                   WHEN (cost IS NULL OR cost = 0) AND unit_price > 0 THEN 100
+                   WHEN (unit_price IS NULL OR unit_price = 0) AND cost > 0 THEN -100 END AS DECIMAL(10,2)) AS pm
+  FROM catalog_products),
+s AS (
+  SELECT 'order_lines' AS table_name, 'quantity' AS column_name, 'mean' AS statistic,
+         avg(CAST(quantity AS DOUBLE)) AS observed, 1.0 AS min_value, 3.0 AS max_value FROM order_lines
+  UNION ALL SELECT 'order_lines', 'quantity', 'stddev', stddev_samp(CAST(quantity AS DOUBLE)), 0.0, 3.0
+            FROM order_lines
+  UNION ALL SELECT 'profit_margin', 'profit_margin', 'median', quantile_cont(CAST(pm AS DOUBLE), 0.5), 10.0, 70.0
+            FROM m)
+SELECT * FROM s WHERE observed IS NULL OR observed < min_value OR observed > max_value
+"""

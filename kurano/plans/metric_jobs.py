@@ -151,3 +151,14 @@ FROM ({_VALID_ORDERS}) o LEFT JOIN ({_CUSTOMER_PLACE}) c USING (customer_id)
 GROUP BY 1 HAVING count(DISTINCT o.customer_id) >= 5
 ORDER BY revenue DESC, c.prefecture NULLS LAST LIMIT 10
 """
+
+METRIC_LINE_GRAIN_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM shop_orders WHERE total_amount > 0),
+l AS (SELECT * FROM order_lines WHERE quantity > 0 AND unit_price > 0 AND line_total = quantity * unit_price
+      AND order_id IN (SELECT order_id FROM o)),
+p AS (SELECT p.product_id, k.category_name FROM catalog_products p
+      LEFT JOIN product_categories k USING (category_id)
+      WHERE NOT (p.product_name IS NULL OR trim(p.product_name, ' ') = '') AND p.unit_price > 0)
+SELECT p.category_name, sum(l.line_total) AS item_revenue, sum(l.quantity) AS items_sold
+FROM l LEFT JOIN p USING (product_id) GROUP BY 1
+"""

@@ -263,3 +263,22 @@ SELECT d.dv AS dimension_value, d.b AS bucket_start, d.n AS row_count, s.m AS tr
        coalesce(abs(CASE WHEN s.sd <> 0 THEN (d.n - s.m) / s.sd END) > 3, false) AS is_anomaly
 FROM d LEFT JOIN s ON s.dv IS NOT DISTINCT FROM d.dv WHERE d.b >= TIMESTAMP '2025-12-30'
 """
+
+NULL_RATE_SQL = """
+WITH c AS (
+  SELECT 'shoppers' AS table_name, column_name, (SELECT count(*) FROM shoppers) AS total_rows, null_count
+  FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM shoppers) ON COLUMNS(*)
+        INTO NAME column_name VALUE null_count)
+  UNION ALL
+  SELECT 'shop_orders', column_name, (SELECT count(*) FROM shop_orders), null_count
+  FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM shop_orders) ON COLUMNS(*)
+        INTO NAME column_name VALUE null_count)
+  UNION ALL
+  SELECT 'order_payments', column_name, (SELECT count(*) FROM order_payments), null_count
+  FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM order_payments) ON COLUMNS(*)
+        INTO NAME column_name VALUE null_count))
+SELECT table_name, column_name, total_rows, null_count, round(null_count * 100.0 / total_rows, 2) AS null_pct,
+       CASE WHEN null_count * 100.0 / total_rows > 10 THEN 'critical'
+            WHEN null_count * 100.0 / total_rows > 5 THEN 'warning' ELSE 'ok' END AS level
+FROM c
+"""

@@ -114,3 +114,72 @@ def order_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_state_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Star(spark, tables_dir).current_state_star()
 
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_STAGED_SHOPPERS = """
+  SELECT customer_id, trim(customer_name, ' ') AS customer_name, lower(trim(email, ' ')) AS email,
+         status AS customer_status
+  FROM shoppers
+  WHERE NOT (customer_name IS NULL OR trim(customer_name, ' ') = '' OR email IS NULL OR trim(email, ' ') = ''
+             OR NOT contains(email, '@'))
+"""
+
+_REGION = """CASE
+    WHEN prefecture = '北海道' THEN '北海道'
+    WHEN prefecture IN ('青森県','岩手県','宮城県','秋田県','山形県','福島県') THEN '東北'
+    WHEN prefecture IN ('茨城県','栃木県','群馬県','埼玉県','千葉県','東京都','神奈川県') THEN '関東'
+    WHEN prefecture IN ('新潟県','富山県','石川県','福井県','山梨県','長野県','岐阜県','静岡県','愛知県') THEN '中部'
+    WHEN prefecture IN ('三重県','滋賀県','京都府','大阪府','兵庫県','奈良県','和歌山県') THEN '関西'
+    WHEN prefecture IN ('鳥取県','島根県','岡山県','広島県','山口県') THEN '中国'
+    WHEN prefecture IN ('徳島県','香川県','愛媛県','高知県') THEN '四国'
+    WHEN prefecture IN ('福岡県','佐賀県','長崎県','熊本県','大分県','宮崎県','鹿児島県','沖縄県') THEN '九州・沖縄'
+    ELSE 'その他' END"""
+
+CUSTOMER_WITH_ADDRESS_SQL = f"""
+WITH a AS (
+  SELECT address_id, customer_id, postal_code, prefecture, {_REGION} AS region,
+         prefecture || ' ' || city || ' ' || address_line1 || ' ' || coalesce(address_line2, '') AS full_address
+  FROM shopper_addresses
+  WHERE is_default AND coalesce(regexp_full_match(postal_code, '[0-9]{{3}}-?[0-9]{{4}}'), false)
+    AND trim(address_line1, ' ') <> '' AND {_REGION} <> 'その他'),
+f AS (SELECT * FROM a WHERE address_id IN (SELECT min(address_id) FROM a GROUP BY customer_id))
+SELECT c.customer_id, c.customer_name, c.email, c.customer_status, f.address_id, f.postal_code, f.prefecture,
+       f.region, f.full_address, f.address_id IS NOT NULL AS has_default_address
+FROM ({_STAGED_SHOPPERS}) c LEFT JOIN f USING (customer_id)
+"""
+
+PRODUCT_FLATTEN_SQL = """
+SELECT p.product_id, p.product_name, p.unit_price, p.category_id, c.category_name, c.category_code, p.supplier_id,
+       s.supplier_name, s.supplier_code, c.category_id IS NOT NULL AND s.supplier_id IS NOT NULL
+         AS has_valid_references
+FROM catalog_products p LEFT JOIN product_categories c USING (category_id) LEFT JOIN merchants s USING (supplier_id)
+"""
+
+CATEGORY_PATH_SQL = """
+WITH RECURSIVE paths (category_id, category_path, depth, root_category_id) AS (
+  SELECT category_id, category_code, 0, category_id FROM product_categories WHERE parent_category_id IS NULL
+  UNION ALL
+  SELECT c.category_id, p.category_path || '.' || c.category_code, p.depth + 1, p.root_category_id
+  FROM product_categories c JOIN paths p ON c.parent_category_id = p.category_id)
+SELECT c.category_id, c.category_code, c.parent_category_id, p.category_path, CAST(p.depth AS INTEGER) AS depth,
+       p.root_category_id
+FROM product_categories c LEFT JOIN paths p USING (category_id)
+"""
+
+CURRENT_STATE_STAR_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_date, customer_id, order_status, total_amount FROM shop_orders
+           WHERE total_amount > 0),
+l AS (SELECT * FROM order_lines WHERE quantity > 0 AND unit_price > 0 AND line_total = quantity * unit_price),
+a AS (SELECT customer_id, {_REGION} AS region FROM shopper_addresses
+      WHERE address_id IN (SELECT min(address_id) FROM shopper_addresses WHERE is_default GROUP BY customer_id)),
+c AS (SELECT s.customer_id, a.region FROM ({_STAGED_SHOPPERS}) s LEFT JOIN a USING (customer_id)),
+p AS (SELECT p.product_id, k.category_name FROM catalog_products p
+      LEFT JOIN product_categories k USING (category_id)
+      WHERE NOT (p.product_name IS NULL OR trim(p.product_name, ' ') = '') AND p.unit_price > 0)
+SELECT l.order_item_id, l.order_id, o.order_date, o.customer_id, c.region AS customer_region, l.product_id,
+       p.category_name, o.order_status, l.quantity, l.line_total, o.total_amount AS order_total
+FROM l JOIN o USING (order_id) LEFT JOIN c ON c.customer_id = o.customer_id
+LEFT JOIN p ON p.product_id = l.product_id
+"""

@@ -12,6 +12,7 @@ from kurano.plans import metric_jobs as kj
 from kurano.plans import monitor_jobs as oj
 from kurano.plans import quality_jobs as qj
 from kurano.plans import staging_jobs as st
+from kurano.plans import star_jobs as sj
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -90,6 +91,14 @@ CASES = [
     ("apply_corrections", fj.apply_corrections, fj.APPLY_CORRECTIONS_SQL),
     ("rule_age", qj.rule_age, qj.RULE_AGE_SQL),
     ("rule_total_identity", qj.rule_total_identity, qj.RULE_TOTAL_IDENTITY_SQL),
+    ("customer_with_address", sj.customer_with_address, sj.CUSTOMER_WITH_ADDRESS_SQL),
+    ("product_flatten", sj.product_flatten, sj.PRODUCT_FLATTEN_SQL),
+    ("category_path", sj.category_path, sj.CATEGORY_PATH_SQL),
+    ("current_state_star", sj.current_state_star, sj.CURRENT_STATE_STAR_SQL),
+    ("metric_line_grain", kj.metric_line_grain, kj.METRIC_LINE_GRAIN_SQL),
+    ("check_percentage", cj.check_percentage, cj.CHECK_PERCENTAGE_SQL),
+    ("check_column_stats", cj.check_column_stats, cj.CHECK_COLUMN_STATS_SQL),
+    ("null_rate", oj.null_rate, oj.NULL_RATE_SQL),
 ]
 
 
