@@ -282,11 +282,24 @@ def product_sales_lifecycle(valid_products: DataFrame, item_facts: DataFrame, as
         F.when(days <= 30, "Active").when(days <= 90, "Declining").when(days <= 180, "At Risk").otherwise("Inactive"),
     )
     key = F.col("product_id").asc()
-    ranked = ranking.sequence_number(base, [F.col("sales").desc(), key], name="sales_rank")
+    # One ascending numbering by (sales, id) gives the sales rank, both
+    # percent ranks and the ABC class: with r the first row number of a sales
+    # value, c its number of rows and n all rows, (r - 1) products sell less
+    # and (n - r - c + 1) sell more.
+    ranked = ranking.sequence_number(base, [F.col("sales").asc(), key], name="_rn")
+    ties = ranked.groupBy(F.col("sales").alias("_s")).agg(F.min("_rn").alias("_r"), F.count("*").alias("_c"))
+    ranked = ranked.join(ties, F.col("sales") == F.col("_s"), "inner").drop("_s")
+    total = ranked.agg(F.count("*").alias("_n"))
+    ranked = ranked.crossJoin(F.broadcast(total))
+    more = F.col("_n") - F.col("_r") - F.col("_c") + 1
+    denom = (F.col("_n") - 1).cast("double")
+    ranked = ranked.withColumns({
+        "sales_rank": (more + (F.col("_rn") - F.col("_r")) + 1).cast("int"),
+        "sales_percent_rank": F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise((F.col("_r") - 1) / denom),
+        "_desc_rank": F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(more / denom),
+    })
     ranked = ranking.sequence_number(ranked, [F.col("units_sold").desc(), key], name="units_rank")
     ranked = ranking.sequence_number(ranked, [F.col("customer_count").desc(), key], name="customer_rank")
-    ranked = ranking.percent_rank(ranked, "sales", "product_id", True, "sales_percent_rank")
-    ranked = ranking.percent_rank(ranked, "sales", "product_id", False, "_desc_rank")
     abc = band(F.col("_desc_rank"), [("<=", 0.2, "A"), ("<=", 0.5, "B")], "C")
     return ranked.select(
         "product_id", "order_count", "customer_count", "units_sold", "sales", "first_sale_date", "last_sale_date",

@@ -19,14 +19,20 @@ def batch_ids(batches: DataFrame, column: str = "batch_id") -> list[int]:
     return sorted(r[0] for r in batches.select(column).distinct().collect())
 
 
+def extract_times(batches: DataFrame) -> list[tuple[int, object]]:
+    """(batch id, extraction time) of every extract in order: one small
+    aggregate, collected once (a handful of rows, not data)."""
+    rows = batches.groupBy("batch_id").agg(F.min("extracted_at").alias("t")).orderBy("batch_id").collect()
+    return [(r["batch_id"], r["t"]) for r in rows]
+
+
 def apply_extracts(spark: SparkSession, batches: DataFrame, out_dir: str) -> DataFrame:
     """Apply each extract in order and write the history after each one to
     ``out_dir/batch=<n>``; the next batch reads the written table, so lineage
     stays one batch long and a lost executor costs at most one batch."""
     state = None
-    for b in batch_ids(batches):
+    for b, extracted in extract_times(batches):
         batch = distinct_by_key(batches.filter(F.col("batch_id") == b), ["batch_id", "customer_id"])
-        extracted = batch.agg(F.min("extracted_at")).first()[0]
         nxt = history.scd2_apply(state, batch, F.lit(extracted).cast("timestamp"), "customer_id", TRACKED)
         path = f"{out_dir}/batch={b}"
         nxt.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(path)

@@ -45,15 +45,22 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster; a local one only if none is set."""
+    """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
+
+    Only when the session names none (a local session) is a folder created
+    and registered as the context's checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="kurano-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kurano-"))
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def work_area(spark: SparkSession, name: str) -> str:
