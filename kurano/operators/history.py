@@ -166,6 +166,12 @@ def append_newer(target_max: object, batch: DataFrame, ts: str) -> DataFrame:
     return batch.filter(F.col(ts) > F.lit(target_max))
 
 
+def evolve_union(existing: DataFrame, batch: DataFrame) -> DataFrame:
+    """Append with additive schema evolution: new columns are added, existing
+    rows read NULL there and are not backfilled."""
+    return existing.unionByName(batch, allowMissingColumns=True)
+
+
 def apply_corrections(
     target: DataFrame,
     patch: DataFrame,

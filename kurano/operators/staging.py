@@ -243,3 +243,23 @@ def stage_shipments(shipments: DataFrame) -> DataFrame:
         (actual > est).alias("is_delayed"),
         (~F.coalesce(invalid, F.lit(False))).alias("is_valid_record"),
     )
+
+
+def type_flags(product_type: Column) -> tuple[Column, Column]:
+    """Never-NULL food and drink flags from a product type."""
+    return product_type.eqNullSafe(F.lit("jaffle")), product_type.eqNullSafe(F.lit("beverage"))
+
+
+def derived_order_fields(orders: DataFrame, id_column: str = "order_id", date_column: str = "order_date",
+                         width: int = 6) -> DataFrame:
+    """Total = subtotal + tax + shipping, and the order number
+    ``ORD-yyyymmdd-`` followed by the id padded to ``width`` digits."""
+    total = F.col("subtotal") + F.col("tax_amount") + F.col("shipping_fee")
+    number = F.concat(F.lit("ORD-"), F.date_format(F.col(date_column), "yyyyMMdd"), F.lit("-"),
+                      F.lpad(F.col(id_column).cast("string"), width, "0"))
+    return orders.withColumns({"computed_total": total, "computed_order_number": number})
+
+
+def current_valid_slice(staged: DataFrame, updated_at: str = "updated_at") -> DataFrame:
+    """Valid rows with the update time as a naive UTC timestamp, ready for history."""
+    return staged.filter("is_valid_record").withColumn(updated_at, F.col(updated_at).cast("timestamp_ntz"))

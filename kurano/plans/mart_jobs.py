@@ -50,12 +50,12 @@ def customer_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_net_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return marts.customer_net_value(shop.shoppers(), shop.orders(), shop.payments())
+    return marts.customer_net_value(shop.shoppers(), shop.open_orders(), shop.payments())
 
 
 def product_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return marts.product_profit(shop.products(), shop.categories(), shop.lines(), shop.orders())
+    return marts.product_profit(shop.products(), shop.categories(), shop.lines(), shop.open_orders())
 
 
 def order_payment_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def rule_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_payment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return rules.rule_payment_match(shop.orders(), shop.payments())
+    return rules.rule_payment_match(shop.open_orders(), shop.payments())
 
 
 def rule_status_vs_payment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,9 +61,18 @@ class Shop:
     def raw_orders(self) -> DataFrame:
         return self.table("shop_orders")
 
-    def orders(self) -> DataFrame:
-        """Distinct order headers (copies share an order_id)."""
-        return distinct_by_key(self.raw_orders().select(*ORDER_COLUMNS), "order_id")
+    def orders(self, where=None) -> DataFrame:
+        """Distinct order headers (copies share an order_id). A row filter
+        given here is applied before the de-duplication, where it reaches the
+        Parquet scan; copies are identical, so the result is the same."""
+        raw = self.raw_orders().select(*ORDER_COLUMNS)
+        if where is not None:
+            raw = raw.filter(where)
+        return distinct_by_key(raw, "order_id")
+
+    def open_orders(self) -> DataFrame:
+        """Distinct headers whose status is not exactly cancelled or refunded."""
+        return self.orders(~F.col("order_status").isin("cancelled", "refunded"))
 
     def lines(self) -> DataFrame:
         return self.table("order_lines")
@@ -101,4 +110,4 @@ class Shop:
 
     def valid_orders(self) -> DataFrame:
         """Distinct headers with a positive total, all header columns kept."""
-        return self.orders().filter(F.col("total_amount") > 0)
+        return self.orders(F.col("total_amount") > 0)
