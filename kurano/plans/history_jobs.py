@@ -51,3 +51,65 @@ def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     h = customer_history(spark, tables_dir)
     return history.current_versions(h).select(
         F.col("version_key").alias("customer_key"), "customer_id", "customer_name", "email", "status", "valid_from")
+
+
+# Reference SQL (DuckDB, tables as views under their names). The history
+# after extract k is built from the state after k - 1 by the same rules; the
+# four monthly extracts are chained explicitly.
+
+_OPEN_END = "TIMESTAMP '9999-12-31 00:00:00'"
+
+_FIRST_STATE = f"""
+  SELECT customer_id, customer_name, email, phone, status, registration_date,
+         timezone('UTC', updated_at) AS valid_from, {_OPEN_END} AS valid_to
+  FROM b1
+"""
+
+
+def _next_state(prev: str, batch: str, extracted: str) -> str:
+    return f"""
+  SELECT customer_id, customer_name, email, phone, status, registration_date, valid_from, valid_to
+  FROM {prev} WHERE valid_to <> {_OPEN_END}
+  UNION ALL
+  SELECT o.customer_id, o.customer_name, o.email, o.phone, o.status, o.registration_date, o.valid_from,
+         CASE WHEN b.customer_id IS NULL THEN {extracted}
+              WHEN timezone('UTC', b.updated_at) > o.valid_from THEN timezone('UTC', b.updated_at)
+              ELSE o.valid_to END
+  FROM (SELECT * FROM {prev} WHERE valid_to = {_OPEN_END}) o LEFT JOIN {batch} b USING (customer_id)
+  UNION ALL
+  SELECT b.customer_id, b.customer_name, b.email, b.phone, b.status, b.registration_date,
+         CASE WHEN o.customer_id IS NOT NULL THEN timezone('UTC', b.updated_at)
+              WHEN b.customer_id IN (SELECT customer_id FROM {prev})
+                THEN greatest(timezone('UTC', b.updated_at), {extracted})
+              ELSE timezone('UTC', b.updated_at) END,
+         {_OPEN_END}
+  FROM {batch} b LEFT JOIN (SELECT * FROM {prev} WHERE valid_to = {_OPEN_END}) o USING (customer_id)
+  WHERE o.customer_id IS NULL OR timezone('UTC', b.updated_at) > o.valid_from
+"""
+
+
+def _extracted(k: int) -> str:
+    return f"(SELECT timezone('UTC', min(extracted_at)) FROM shopper_batches WHERE batch_id = {k})"
+
+
+HISTORY_STATE_SQL = f"""
+WITH b1 AS (SELECT DISTINCT * FROM shopper_batches WHERE batch_id = 1),
+b2 AS (SELECT DISTINCT * FROM shopper_batches WHERE batch_id = 2),
+b3 AS (SELECT DISTINCT * FROM shopper_batches WHERE batch_id = 3),
+b4 AS (SELECT DISTINCT * FROM shopper_batches WHERE batch_id = 4),
+s1 AS ({_FIRST_STATE}),
+s2 AS ({_next_state("s1", "b2", _extracted(2))}),
+s3 AS ({_next_state("s2", "b3", _extracted(3))}),
+s4 AS ({_next_state("s3", "b4", _extracted(4))})
+SELECT md5(CAST(customer_id AS VARCHAR) || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f')) AS version_key,
+       customer_id, customer_name, email, phone, status, registration_date, valid_from, valid_to,
+       valid_to = {_OPEN_END} AS is_current
+FROM s4
+"""
+
+CUSTOMER_HISTORY_SNAPSHOT_SQL = HISTORY_STATE_SQL
+
+CURRENT_CUSTOMERS_SQL = f"""
+SELECT version_key AS customer_key, customer_id, customer_name, email, status, valid_from
+FROM ({HISTORY_STATE_SQL}) WHERE is_current
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kurano.operators import history, marts, rollups
 from kurano.plans.shop import DEFAULT_AS_OF, Shop
-from kurano.plans.star_jobs import Star
+from kurano.plans.star_jobs import _ORDER_FACT_BODY, Star
 
 
 def order_item_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,3 +264,91 @@ SELECT product_id, product_name, category_id, unit_price, updated_at, group_size
          count(*) OVER (PARTITION BY product_name, category_id) AS group_size
   FROM catalog_products) WHERE rn = 1
 """
+
+# Marts over the star (the star SQL builds the history and the facts).
+
+_DAILY = f"""
+{_ORDER_FACT_BODY},
+d AS (SELECT order_date, count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count,
+             sum(total_amount) AS total_sales, sum(subtotal) AS subtotal_sum, sum(tax_amount) AS tax_sum,
+             sum(shipping_fee) AS shipping_sum FROM fact GROUP BY order_date),
+di AS (SELECT order_date, count(DISTINCT product_id) AS product_count, sum(quantity) AS units_sold,
+              sum(line_total) AS line_sales FROM items GROUP BY order_date),
+daily AS (
+  SELECT d.order_date, d.order_count, d.customer_count, coalesce(di.product_count, 0) AS product_count,
+         d.total_sales, CAST(round(d.total_sales / d.order_count, 2) AS DECIMAL(22,2)) AS avg_order_value,
+         d.subtotal_sum, d.tax_sum, d.shipping_sum, coalesce(di.units_sold, 0) AS units_sold,
+         CAST(coalesce(di.line_sales, 0) AS DECIMAL(22,2)) AS line_sales,
+         CAST(dayofweek(d.order_date) AS INTEGER) AS day_of_week, dayofweek(d.order_date) IN (0, 6) AS is_weekend
+  FROM d LEFT JOIN di USING (order_date))
+"""
+
+DAILY_SALES_SQL = f"WITH {_DAILY} SELECT * FROM daily"
+
+SALES_TREND_SQL = f"""
+WITH {_DAILY}
+SELECT order_date, total_sales, lag(total_sales) OVER w AS prev_sales,
+       total_sales - lag(total_sales) OVER w AS sales_change,
+       avg(CAST(total_sales AS DOUBLE)) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7,
+       avg(CAST(total_sales AS DOUBLE)) OVER (w ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30
+FROM daily WINDOW w AS (ORDER BY order_date)
+"""
+
+SALES_TREND_CALENDAR_SQL = f"""
+WITH {_DAILY},
+cal AS (SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2030-12-30', INTERVAL 1 DAY)) AS DATE) AS date),
+z AS (SELECT cal.date, CAST(coalesce(daily.total_sales, 0) AS DECIMAL(22,2)) AS total_sales
+      FROM cal LEFT JOIN daily ON daily.order_date = cal.date)
+SELECT date, total_sales,
+       avg(CAST(total_sales AS DOUBLE)) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS ma7_calendar,
+       avg(CAST(total_sales AS DOUBLE)) OVER (ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+         AS ma30_calendar
+FROM z
+"""
+
+PRODUCT_SALES_LIFECYCLE_SQL = f"""
+WITH {_ORDER_FACT_BODY},
+a AS (SELECT product_id, count(DISTINCT order_id) AS oc, count(DISTINCT customer_id) AS cc, sum(quantity) AS u,
+             sum(line_total) AS s, min(order_date) AS lo, max(order_date) AS hi FROM items GROUP BY product_id),
+b AS (SELECT vp.product_id, coalesce(a.oc, 0) AS order_count, coalesce(a.cc, 0) AS customer_count,
+             coalesce(a.u, 0) AS units_sold, CAST(coalesce(a.s, 0) AS DECIMAL(22,2)) AS sales, a.lo AS first_sale_date,
+             a.hi AS last_sale_date, CAST(date_diff('day', a.hi, DATE '2026-01-01') AS INTEGER) AS days_since_last_sale
+      FROM vp LEFT JOIN a USING (product_id))
+SELECT product_id, order_count, customer_count, units_sold, sales, first_sale_date, last_sale_date,
+       days_since_last_sale,
+       CASE WHEN days_since_last_sale <= 30 THEN 'Active' WHEN days_since_last_sale <= 90 THEN 'Declining'
+            WHEN days_since_last_sale <= 180 THEN 'At Risk' ELSE 'Inactive' END AS lifecycle,
+       CAST(row_number() OVER (ORDER BY sales DESC, product_id) AS INTEGER) AS sales_rank,
+       CAST(row_number() OVER (ORDER BY units_sold DESC, product_id) AS INTEGER) AS units_rank,
+       CAST(row_number() OVER (ORDER BY customer_count DESC, product_id) AS INTEGER) AS customer_rank,
+       percent_rank() OVER (ORDER BY sales) AS sales_percent_rank,
+       CASE WHEN percent_rank() OVER (ORDER BY sales DESC) <= 0.2 THEN 'A'
+            WHEN percent_rank() OVER (ORDER BY sales DESC) <= 0.5 THEN 'B' ELSE 'C' END AS abc_class
+FROM b
+"""
+
+RFM_SEGMENTS_SQL = f"""
+WITH {_ORDER_FACT_BODY},
+a AS (SELECT customer_id, count(*) AS n, sum(total_amount) AS t, max(order_date) AS last FROM fact GROUP BY 1),
+c AS (SELECT v.customer_id, coalesce(a.n, 0) AS order_count, CAST(coalesce(a.t, 0) AS DECIMAL(22,2)) AS total_spend,
+             a.last AS last_order_date, CAST(date_diff('day', a.last, DATE '2026-01-01') AS INTEGER) AS recency_days
+      FROM v LEFT JOIN a USING (customer_id) WHERE v.is_current),
+scored AS (SELECT *,
+        CAST(CASE WHEN recency_days <= 30 THEN 5 WHEN recency_days <= 60 THEN 4 WHEN recency_days <= 90 THEN 3
+                  WHEN recency_days <= 180 THEN 2 ELSE 1 END AS INTEGER) AS r_score,
+        CAST(CASE WHEN order_count >= 10 THEN 5 WHEN order_count >= 5 THEN 4 WHEN order_count >= 3 THEN 3
+                  WHEN order_count >= 2 THEN 2 ELSE 1 END AS INTEGER) AS f_score,
+        CAST(CASE WHEN total_spend >= 100000 THEN 5 WHEN total_spend >= 50000 THEN 4 WHEN total_spend >= 20000 THEN 3
+                  WHEN total_spend >= 10000 THEN 2 ELSE 1 END AS INTEGER) AS m_score
+      FROM c)
+SELECT customer_id, order_count, total_spend, last_order_date, recency_days, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_code,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
+            WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
+            WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+            WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost Customers' ELSE 'Potential Loyalists' END AS segment,
+       CASE WHEN total_spend >= 100000 THEN 'High Value' WHEN total_spend >= 50000 THEN 'Medium Value'
+            ELSE 'Low Value' END AS value_segment
+FROM scored
+"""

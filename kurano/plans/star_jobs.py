@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurano.operators import dimensions, rollups, staging
-from kurano.plans.history_jobs import customer_history
+from kurano.plans.history_jobs import HISTORY_STATE_SQL, customer_history
 from kurano.plans.shop import CALENDAR_END, CALENDAR_START, Shop
 
 ORDER_FACT_COLUMNS = [
@@ -183,3 +183,90 @@ SELECT l.order_item_id, l.order_id, o.order_date, o.customer_id, c.region AS cus
 FROM l JOIN o USING (order_id) LEFT JOIN c ON c.customer_id = o.customer_id
 LEFT JOIN p ON p.product_id = l.product_id
 """
+
+# The star over the type-2 history (HISTORY_STATE_SQL builds the versions).
+
+ORDER_CUSTOMER_AS_OF_SQL = f"""
+WITH v AS ({HISTORY_STATE_SQL}),
+o AS (SELECT DISTINCT order_id, customer_id, order_date FROM shop_orders)
+SELECT o.order_id, o.customer_id, o.order_date, v.version_key, v.customer_name, v.status AS customer_status,
+       v.valid_from
+FROM o LEFT JOIN v ON v.customer_id = o.customer_id AND o.order_date >= CAST(v.valid_from AS DATE)
+                  AND o.order_date < CAST(v.valid_to AS DATE)
+"""
+
+_ORDER_FACT_BODY = f"""
+v AS ({HISTORY_STATE_SQL}),
+o AS (SELECT DISTINCT order_id, customer_id, order_date, order_status, subtotal, tax_amount, shipping_fee,
+                  total_amount FROM shop_orders
+      WHERE total_amount > 0 AND order_date >= DATE '2020-01-01' AND order_date < DATE '2030-12-31'),
+l AS (SELECT order_id, count(*) AS n, sum(quantity) AS q, sum(line_total) AS t FROM order_lines
+      WHERE quantity > 0 AND unit_price > 0 AND line_total = quantity * unit_price GROUP BY order_id),
+p AS (SELECT order_id, sum(payment_amount) AS paid, bool_or(payment_status = 'completed') AS c,
+             bool_or(payment_status = 'failed') AS f FROM order_payments
+      WHERE NOT (payment_amount < 0 OR (payment_status = 'completed' AND payment_date IS NULL)) GROUP BY order_id),
+s AS (SELECT order_id, count(*) AS n, max(actual_delivery_date) AS d, bool_or(shipment_status = 'delivered') AS dl,
+             bool_or(shipment_status = 'returned') AS rt,
+             bool_or(coalesce(actual_delivery_date > estimated_delivery_date, false)) AS dy
+      FROM order_shipments WHERE NOT ((shipment_status = 'delivered' AND actual_delivery_date IS NULL)
+                                      OR coalesce(shipped_date > actual_delivery_date, false)) GROUP BY order_id),
+fact AS (
+  SELECT o.order_id, o.customer_id, v.version_key AS customer_version_key,
+         CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS date_key, o.order_status, o.subtotal, o.tax_amount,
+         o.shipping_fee, o.total_amount, coalesce(l.n, 0) AS line_count, coalesce(l.q, 0) AS total_quantity,
+         CAST(coalesce(l.t, 0) AS DECIMAL(22,2)) AS line_sales,
+         CAST(coalesce(p.paid, 0) AS DECIMAL(22,2)) AS payment_total,
+         coalesce(p.f, false) AS has_failed_payment, coalesce(s.n, 0) AS shipment_count,
+         coalesce(s.rt, false) AS has_returned_shipment, coalesce(s.dy, false) AS has_delayed_shipment,
+         CASE WHEN coalesce(s.rt, false) THEN 'returned'
+              WHEN coalesce(s.dl, false) AND coalesce(p.c, false) THEN 'completed'
+              WHEN coalesce(s.dl, false) THEN 'delivered_without_payment'
+              WHEN coalesce(p.c, false) THEN 'paid_not_shipped'
+              WHEN coalesce(p.f, false) THEN 'payment_failed' ELSE 'pending' END AS fulfillment_status,
+         CAST(date_diff('day', o.order_date, s.d) AS INTEGER) AS order_to_delivery_days, o.order_date
+  FROM o LEFT JOIN l USING (order_id) LEFT JOIN p USING (order_id) LEFT JOIN s USING (order_id)
+  LEFT JOIN v ON v.customer_id = o.customer_id AND o.order_date >= CAST(v.valid_from AS DATE)
+            AND o.order_date < CAST(v.valid_to AS DATE)),
+vp AS (SELECT product_id FROM catalog_products
+       WHERE NOT (product_name IS NULL OR trim(product_name, ' ') = '') AND unit_price > 0),
+items AS (
+  SELECT l.order_item_id, l.order_id, l.product_id, vp.product_id AS product_key, f.customer_id,
+         f.customer_version_key, f.order_date, f.date_key, l.quantity, l.unit_price, l.line_total
+  FROM order_lines l JOIN fact f USING (order_id) LEFT JOIN vp ON vp.product_id = l.product_id
+  WHERE l.quantity > 0 AND l.unit_price > 0 AND l.line_total = l.quantity * l.unit_price)
+"""
+
+ORDER_FACT_SQL = f"""
+WITH {_ORDER_FACT_BODY}
+SELECT order_id, customer_id, customer_version_key, date_key, order_status, subtotal, tax_amount, shipping_fee,
+       total_amount, line_count, total_quantity, line_sales, payment_total, has_failed_payment, shipment_count,
+       has_returned_shipment, has_delayed_shipment, fulfillment_status, order_to_delivery_days
+FROM fact
+"""
+
+ORDER_ITEM_FACT_SQL = f"WITH {_ORDER_FACT_BODY} SELECT * FROM items"
+
+ORDER_OPERATIONS_SQL = f"""
+WITH {_ORDER_FACT_BODY}
+SELECT order_id, customer_id, order_to_delivery_days,
+       CASE WHEN order_to_delivery_days IS NULL THEN 'not_delivered' WHEN order_to_delivery_days <= 3 THEN 'fast'
+            WHEN order_to_delivery_days <= 7 THEN 'standard' WHEN order_to_delivery_days <= 14 THEN 'slow'
+            ELSE 'very_slow' END AS delivery_speed,
+       fulfillment_status, has_returned_shipment OR has_delayed_shipment OR has_failed_payment AS has_issue
+FROM fact
+"""
+
+SALES_WIDE_TABLE_SQL = f"""
+WITH {_ORDER_FACT_BODY}
+SELECT i.order_item_id, i.order_id, i.customer_id, v.customer_name, i.product_id, p.product_name, i.order_date,
+       CAST(year(i.order_date) AS INTEGER) AS order_year, CAST(month(i.order_date) AS INTEGER) AS order_month,
+       i.quantity, i.unit_price, p.unit_price AS list_price, i.line_total,
+       i.unit_price - p.unit_price AS price_difference,
+       CAST(CASE WHEN p.unit_price > 0 THEN round((i.unit_price - p.unit_price) / p.unit_price * 100, 2) ELSE 0 END
+            AS DECIMAL(12,2)) AS price_change_percent,
+       CASE WHEN f.total_amount >= 30000 THEN 'High' WHEN f.total_amount >= 10000 THEN 'Medium' ELSE 'Low' END
+         AS order_value_segment,
+       CASE WHEN i.quantity > 3 THEN 'Bulk' WHEN i.quantity > 1 THEN 'Multiple' ELSE 'Single' END AS purchase_pattern
+FROM items i JOIN v ON v.version_key = i.customer_version_key JOIN catalog_products p ON p.product_id = i.product_key
+JOIN fact f ON f.order_id = i.order_id
+"""

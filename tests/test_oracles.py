@@ -7,6 +7,7 @@ import pytest
 
 from kurano.plans import check_jobs as cj
 from kurano.plans import feed_jobs as fj
+from kurano.plans import history_jobs as hj
 from kurano.plans import mart_jobs as mj
 from kurano.plans import metric_jobs as kj
 from kurano.plans import monitor_jobs as oj
@@ -99,6 +100,18 @@ CASES = [
     ("check_percentage", cj.check_percentage, cj.CHECK_PERCENTAGE_SQL),
     ("check_column_stats", cj.check_column_stats, cj.CHECK_COLUMN_STATS_SQL),
     ("null_rate", oj.null_rate, oj.NULL_RATE_SQL),
+    ("customer_history_snapshot", hj.customer_history, hj.CUSTOMER_HISTORY_SNAPSHOT_SQL),
+    ("current_customers", hj.current_customers, hj.CURRENT_CUSTOMERS_SQL),
+    ("order_customer_as_of", sj.order_customer_as_of, sj.ORDER_CUSTOMER_AS_OF_SQL),
+    ("order_fact", sj.order_fact, sj.ORDER_FACT_SQL),
+    ("order_item_fact", sj.order_item_fact, sj.ORDER_ITEM_FACT_SQL),
+    ("order_operations", sj.order_operations, sj.ORDER_OPERATIONS_SQL),
+    ("sales_wide_table", sj.sales_wide_table, sj.SALES_WIDE_TABLE_SQL),
+    ("daily_sales", mj.daily_sales, mj.DAILY_SALES_SQL),
+    ("sales_trend", mj.sales_trend, mj.SALES_TREND_SQL),
+    ("sales_trend_calendar", mj.sales_trend_calendar, mj.SALES_TREND_CALENDAR_SQL),
+    ("product_sales_lifecycle", mj.product_sales_lifecycle, mj.PRODUCT_SALES_LIFECYCLE_SQL),
+    ("rfm_segments", mj.rfm_segments, mj.RFM_SEGMENTS_SQL),
 ]
 
 
