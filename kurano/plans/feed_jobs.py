@@ -312,3 +312,60 @@ SELECT product_id, product_name, CASE WHEN unit_price < 0 THEN -unit_price ELSE
        CASE WHEN unit_price < 0 THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE updated_at END AS updated_at
 FROM catalog_products WHERE product_name IS NULL OR trim(product_name, ' ') <> ''
 """
+
+
+def _merge_source(b: int) -> str:
+    return f"""
+  SELECT s.customer_id, s.customer_name, coalesce(a.n, 0) AS order_count, coalesce(a.t, 0) AS total_amount,
+         a.lo AS first_order_at, a.hi AS last_order_at, {b} AS merged_batch, s.gdpr_deleted
+  FROM (SELECT DISTINCT * FROM shopper_batches WHERE batch_id = {b}) s
+  LEFT JOIN (SELECT customer_id, count(*) AS n, sum(order_total) AS t, min(ordered_at) AS lo,
+                    max(ordered_at) AS hi FROM appended WHERE load_batch <= {b} GROUP BY customer_id) a
+  USING (customer_id)
+"""
+
+
+def _merge_step(prev: str, src: str) -> str:
+    cols = "customer_id, customer_name, order_count, total_amount, first_order_at, last_order_at, merged_batch"
+    return f"""
+  SELECT {cols} FROM {prev} WHERE customer_id NOT IN (SELECT customer_id FROM {src})
+  UNION ALL SELECT {cols} FROM {src} WHERE NOT coalesce(gdpr_deleted, false)
+"""
+
+
+_MERGE_CHAIN = f"""
+appended AS ({ORDERS_INCREMENTAL_APPEND_SQL}),
+src1 AS ({_merge_source(1)}), src2 AS ({_merge_source(2)}), src3 AS ({_merge_source(3)}),
+src4 AS ({_merge_source(4)}),
+t1 AS (SELECT * EXCLUDE (gdpr_deleted) FROM src1 WHERE NOT coalesce(gdpr_deleted, false)),
+t2 AS ({_merge_step("t1", "src2")}), t3 AS ({_merge_step("t2", "src3")}), t4 AS ({_merge_step("t3", "src4")})
+"""
+
+CUSTOMER_ORDERS_MERGE_SQL = f"WITH {_MERGE_CHAIN} SELECT * FROM t4"
+
+STATE_AS_OF_SQL = f"WITH {_MERGE_CHAIN} SELECT * FROM t{DEFAULT_VERSION}"
+
+
+def _changes(b: int) -> str:
+    after = f"t{b}"
+    if b == 1:
+        return f"SELECT 1 AS batch_id, count(*) AS inserted, 0 AS updated, 0 AS deleted, count(*) AS row_count FROM t1"
+    before = f"t{b - 1}"
+    same = ("a.customer_name IS NOT DISTINCT FROM p.customer_name AND a.order_count IS NOT DISTINCT FROM p.order_count"
+            " AND a.total_amount IS NOT DISTINCT FROM p.total_amount"
+            " AND a.first_order_at IS NOT DISTINCT FROM p.first_order_at"
+            " AND a.last_order_at IS NOT DISTINCT FROM p.last_order_at")
+    return f"""
+  SELECT {b} AS batch_id,
+         count(*) FILTER (WHERE p.customer_id IS NULL) AS inserted,
+         count(*) FILTER (WHERE p.customer_id IS NOT NULL AND a.customer_id IS NOT NULL AND NOT ({same})) AS updated,
+         count(*) FILTER (WHERE a.customer_id IS NULL) AS deleted,
+         count(*) FILTER (WHERE a.customer_id IS NOT NULL) AS row_count
+  FROM {before} p FULL OUTER JOIN {after} a USING (customer_id)
+"""
+
+
+CHANGE_HISTORY_SQL = f"""
+WITH {_MERGE_CHAIN}
+{_changes(1)} UNION ALL {_changes(2)} UNION ALL {_changes(3)} UNION ALL {_changes(4)}
+"""

@@ -302,3 +302,41 @@ b AS (SELECT order_id, customer_id, subtotal, tax_paid, order_total, order_total
       FROM v WHERE order_total <> subtotal + tax_paid)
 SELECT b.*, count(*) OVER (PARTITION BY customer_id) AS customer_mismatch_count FROM b
 """
+
+QUALITY_ASSESSMENT_SQL = f"""
+SELECT table_name, column_name, 'completeness' AS dimension, total_rows, good_rows, score, status,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS assessed_at FROM ({SCORE_COMPLETENESS_SQL})
+UNION ALL SELECT table_name, column_name, 'uniqueness', total_rows, good_rows, score, status,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' FROM ({SCORE_UNIQUENESS_SQL})
+UNION ALL SELECT table_name, column_name, 'validity', total_rows, good_rows, score, status,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' FROM ({SCORE_VALIDITY_SQL})
+UNION ALL SELECT child_table, column_name, 'consistency', total_keys, good_keys, score, status,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' FROM ({SCORE_KEY_CONSISTENCY_SQL})
+UNION ALL SELECT left_table, 'total_amount', 'consistency', total_pairs, good_pairs, score, status,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' FROM ({SCORE_AMOUNT_CONSISTENCY_SQL})
+"""
+
+QUALITY_SCORECARD_SQL = f"""
+WITH q AS ({QUALITY_ASSESSMENT_SQL}),
+i AS ({IMPACT_PRIORITY_SQL}),
+best AS (SELECT data_asset, arg_min((business_impact, action, action_priority),
+                                    (coalesce(action_priority, 1073741824), priority_rank)) AS p
+         FROM i GROUP BY data_asset),
+t AS (SELECT table_name, CAST(round(avg(score), 2) AS DECIMAL(5,2)) AS avg_score, min(score) AS min_score,
+             max(score) AS max_score, count(*) FILTER (WHERE score >= 95) AS excellent_count,
+             count(*) FILTER (WHERE score >= 80 AND score < 95) AS good_count,
+             count(*) FILTER (WHERE score < 80) AS poor_count,
+             CAST(round(CAST(count(*) FILTER (WHERE status = 'PASS') AS DECIMAL(20,0)) * 100 / count(*), 2)
+                  AS DECIMAL(5,2)) AS pass_rate,
+             count(*) FILTER (WHERE status = 'FAIL') AS failures
+      FROM q WHERE score IS NOT NULL GROUP BY table_name)
+SELECT t.table_name, t.avg_score, t.min_score, t.max_score, t.excellent_count, t.good_count, t.poor_count,
+       t.pass_rate,
+       CASE WHEN t.avg_score >= 95 THEN 'EXCELLENT' WHEN t.avg_score >= 80 THEN 'GOOD' WHEN t.avg_score >= 60 THEN 'FAIR'
+            ELSE 'POOR' END AS grade,
+       t.failures,
+       CASE WHEN t.failures = 0 THEN 'HEALTHY' WHEN t.failures <= 2 THEN 'WARNING' ELSE 'CRITICAL' END AS table_status,
+       coalesce(best.p[1], 'UNKNOWN') AS impact_level, coalesce(best.p[2], 'ASSESS') AS action,
+       CAST(coalesce(best.p[3], 99) AS INTEGER) AS action_priority
+FROM t LEFT JOIN best ON best.data_asset = 'stg_' || t.table_name
+"""

@@ -112,6 +112,11 @@ CASES = [
     ("sales_trend_calendar", mj.sales_trend_calendar, mj.SALES_TREND_CALENDAR_SQL),
     ("product_sales_lifecycle", mj.product_sales_lifecycle, mj.PRODUCT_SALES_LIFECYCLE_SQL),
     ("rfm_segments", mj.rfm_segments, mj.RFM_SEGMENTS_SQL),
+    ("quality_assessment", qj.quality_assessment, qj.QUALITY_ASSESSMENT_SQL),
+    ("quality_scorecard", qj.quality_scorecard, qj.QUALITY_SCORECARD_SQL),
+    ("customer_orders_merge", fj.customer_orders_merge, fj.CUSTOMER_ORDERS_MERGE_SQL),
+    ("state_as_of", fj.state_as_of, fj.STATE_AS_OF_SQL),
+    ("change_history", fj.change_history, fj.CHANGE_HISTORY_SQL),
 ]
 
 
