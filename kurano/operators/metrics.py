@@ -77,6 +77,7 @@ def query_metrics(
     derived: Sequence[Derived] = (),
     order_by: Sequence[Column] = (),
     limit: int | None = None,
+    pivot: tuple[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Filter, group, aggregate, then ratios and derived metrics, having,
     sort and limit. The filter runs before aggregation (and reaches the scan
@@ -87,8 +88,12 @@ def query_metrics(
                 raise GrainError(f"metric {m.name} is at order grain and cannot be grouped by {d.name}")
     rows = fact if where is None else fact.filter(where)
     keys = [F.expr(d.expr).alias(d.name) for d in group_by]
-    out = rows.groupBy(*keys).agg(*[_agg(m).alias(m.name) for m in metrics]) if keys else rows.agg(
-        *[_agg(m).alias(m.name) for m in metrics])
+    aggs = [_agg(m).alias(m.name) for m in metrics]
+    if pivot is not None:
+        # Pivot values are listed by the caller, so no extra pass is needed to find them.
+        column, values = pivot
+        return rows.groupBy(*keys).pivot(column, list(values)).agg(*aggs)
+    out = rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
     for r in ratios:
         out = out.withColumn(r.name, F.try_divide(F.col(r.numerator).cast("double"), F.col(r.denominator)))
     for d in derived:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kurano.operators import checks, staging
 from kurano.operators.checks import Contract, StatBound
@@ -183,8 +182,6 @@ def latest_run_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suite.latest_run_failures(spark.read.parquet(f"{area}/results"))
 
 
-__all__ = ["F"]
-
 
 # Reference SQL (DuckDB, tables as views under their names).
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kurano.operators import history, marts, rollups
 from kurano.plans.shop import DEFAULT_AS_OF, Shop

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kurano.operators.metrics import LINE, ORDER, Derived, Dimension, GrainError, Metric, Ratio, query_metrics
+from kurano.operators.metrics import LINE, Derived, Dimension, Metric, Ratio, query_metrics
 from kurano.plans.star_jobs import Star
 
 REVENUE = Metric("revenue", "sum", "total_amount")
@@ -84,8 +84,6 @@ def metric_chart_query(spark: SparkSession, tables_dir: str, min_customers: int
         order_by=[F.col("revenue").desc(), F.col("prefecture").asc_nulls_last()], limit=k)
 
 
-__all__ = ["GrainError", "ORDER"]
-
 
 # Reference SQL (DuckDB, tables as views under their names).
 

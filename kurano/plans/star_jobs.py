@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurano.operators import dimensions, rollups, staging
+from kurano.operators import dimensions, rollups
 from kurano.plans.history_jobs import HISTORY_STATE_SQL, customer_history
 from kurano.plans.shop import CALENDAR_END, CALENDAR_START, Shop
 

@@ -3,6 +3,8 @@ then publication of every model as a table in one folder."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,11 +59,16 @@ def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
     versions = apply_extracts(spark, shop.batches(), f"{area}/snapshots/customers")
     star = Star(spark, tables_dir, versions=versions)
-    rows = []
-    for name, layer, df in build_models(star):
+    def publish(model: tuple[str, str, DataFrame]) -> tuple[str, str, str]:
+        name, layer, df = model
         path = f"{area}/{layer}/{name}"
         df.write.mode("overwrite").parquet(path)
-        rows.append((name, layer, path))
+        return name, layer, path
+
+    # Models are computed from the sources, not from each other's output, so
+    # they are published by a few concurrent jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(publish, build_models(star)))
     try:
         suite.run_suite(spark, check_jobs.default_suite(shop), f"{area}/checks", run_id="build")
     except suite.CheckSuiteFailed:

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -46,7 +47,7 @@ RESULT_SCHEMA = StructType([
 
 
 def run_suite(spark: SparkSession, declared: Sequence[Check], area: str, run_id: str,
-              started_at: dt.datetime | None = None) -> DataFrame:
+              started_at: dt.datetime | None = None, max_parallel: int = 4) -> DataFrame:
     """Run every check independently, store each one's violating rows in
     ``area/audit/<check>``, append one row per check to ``area/results`` and
     raise :class:`CheckSuiteFailed` if any check has status error.
@@ -55,14 +56,19 @@ def run_suite(spark: SparkSession, declared: Sequence[Check], area: str, run_id:
     check query runs a single time.
     """
     started = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = []
-    for c in declared:
+
+    def run_one(c: Check) -> tuple[str, str, str, int, str]:
         scoped = c.input if c.where is None else c.input.filter(F.expr(c.where))
         audit = f"{area}/audit/{c.name}"
         c.run(scoped).write.mode("overwrite").parquet(audit)
         failures = spark.read.parquet(audit).count()
         status = "pass" if failures <= c.threshold else c.severity
-        rows.append((c.name, c.table_name, c.severity, failures, status))
+        return (c.name, c.table_name, c.severity, failures, status)
+
+    # Checks are independent Spark jobs; submitting them from a few threads
+    # lets the scheduler overlap them instead of running one at a time.
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        rows = list(pool.map(run_one, declared))
     results = spark.createDataFrame(rows, RESULT_SCHEMA)
     history = results.select(F.lit(run_id).alias("run_id"), F.lit(started).cast(TimestampType()).alias(
         "run_started_at"), *RESULT_SCHEMA.fieldNames())
@@ -92,5 +98,3 @@ def publish_if_valid(df: DataFrame, contract: Contract, path: str) -> tuple[Data
     spark = df.sparkSession
     return spark.createDataFrame(rows, violations.schema), not rows
 
-
-__all__ = ["Window"]

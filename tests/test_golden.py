@@ -163,3 +163,33 @@ def test_empty_inputs(spark):
     assert checks.check_phone_format(empty, "phone").count() == 0
     stats = monitors.zscore_outliers(spark.createDataFrame([(1, 5.0), (2, 5.0)], "id long, v double"), "v")
     assert stats.count() == 0
+
+
+def test_order_grain_metric_refuses_product_dimension(spark, sf001):
+    import pytest
+
+    from kurano.operators.metrics import GrainError
+    from kurano.plans import metric_jobs
+
+    with pytest.raises(GrainError):
+        metric_jobs.order_metric_by_category(spark, sf001)
+
+
+def test_metric_totals_do_not_change_with_a_dimension(spark, sf001):
+    from kurano.plans import metric_jobs
+
+    by_month = metric_jobs.metric_by_time(spark, sf001).agg(F.sum("revenue"), F.sum("order_count")).first()
+    by_region = metric_jobs.metric_by_entity(spark, sf001).agg(F.sum("revenue"), F.sum("order_count")).first()
+    assert tuple(by_month) == tuple(by_region)
+
+
+def test_metric_pivot(spark):
+    from kurano.operators.metrics import Dimension, Metric, query_metrics
+
+    fact = spark.createDataFrame([(1, "関東", "2025-01", D("10")), (2, "関東", "2025-02", D("5")),
+                                  (3, "関西", "2025-01", D("7"))],
+                                 "order_id long, region string, month string, total_amount decimal(12,2)")
+    out = query_metrics(fact, [Metric("revenue", "sum", "total_amount")], [Dimension("region", "region")],
+                        pivot=("month", ["2025-01", "2025-02"]))
+    got = {r["region"]: (r["2025-01"], r["2025-02"]) for r in out.collect()}
+    assert got == {"関東": (D("10.00"), D("5.00")), "関西": (D("7.00"), None)}
