@@ -2,9 +2,10 @@
 any amount.
 
 No watermark can bound lateness here, so instead of in-memory state the
-stream keeps the (hour, order_id) keys it has seen in a table partitioned by
-hour. Each micro-batch anti-joins its keys against the hours it touches only,
-appends the new keys, and rewrites the counts of just the months holding those hours.
+stream keeps the (hour, order_id) keys it has seen in files partitioned by
+micro-batch and month. Each micro-batch reads only the months it touches (a
+handful of month names, the only thing collected), anti-joins its keys
+against them, writes the new keys, and rewrites the counts of those months.
 """
 
 from __future__ import annotations
@@ -21,27 +22,26 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def update_hour_counts(spark: SparkSession, batch: DataFrame, area: str, batch_id: int) -> None:
-    """Apply one micro-batch. Its new keys go to ``keys/batch=<id>`` (replaced
-    on a replay), and the counts of the hours it touched are recomputed from
-    all keys and replace those hours' folders of ``counts``."""
+    """Apply one micro-batch. Its new keys go to ``keys/batch=<id>/month=<m>``
+    (replaced on a replay); only the months the batch touches are read back
+    (partition pruning on ``month``), and the counts of those months are
+    recomputed and replace their folders of ``counts``."""
     keys = batch.select(F.date_trunc("hour", F.col("created_at").cast("timestamp")).alias("window_start"),
-                        "order_id").distinct()
+                        "order_id").distinct().withColumn("month", F.date_format("window_start", "yyyyMM"))
+    keys = keys.cache()
+    months = [r[0] for r in keys.select("month").distinct().collect()]
     seen = _read_or_none(spark, f"{area}/keys")
-    if seen is not None:
-        earlier = seen.filter(F.col("batch") != batch_id).select("window_start", "order_id")
-        touched_seen = earlier.join(keys.select("window_start").distinct(), "window_start", "left_semi")
-        keys = keys.join(touched_seen, ["window_start", "order_id"], "left_anti")
-    keys.write.mode("overwrite").parquet(f"{area}/keys/batch={batch_id}")
-    mine = spark.read.parquet(f"{area}/keys/batch={batch_id}")
-    month = F.date_format("window_start", "yyyyMM")
-    touched = mine.select(month.alias("_m")).distinct()
-    all_keys = spark.read.parquet(f"{area}/keys")
-    counts = all_keys.join(touched, month == F.col("_m"), "left_semi").groupBy("window_start").agg(
-        F.count("*").alias("order_count"))
-    (counts.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-     .withColumn("month_key", F.date_format("window_start", "yyyyMM"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key")
-     .parquet(f"{area}/counts"))
+    if seen is not None and months:
+        earlier = seen.filter((F.col("batch") != batch_id) & F.col("month").isin(months))
+        keys = keys.join(earlier.select("window_start", "order_id"), ["window_start", "order_id"], "left_anti")
+    keys.write.mode("overwrite").partitionBy("month").parquet(f"{area}/keys/batch={batch_id}")
+    if months:
+        touched = spark.read.parquet(f"{area}/keys").filter(F.col("month").isin(months))
+        counts = touched.groupBy("month", "window_start").agg(F.count("*").alias("order_count"))
+        (counts.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
+         .parquet(f"{area}/counts"))
+    keys.unpersist()
 
 
 def hourly_volume_stream(spark: SparkSession, landing_dir: str, schema, area: str,
