@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kurano.functions import fractional_hours
 from kurano.operators import monitors, rules
+from kurano.plans.quality_jobs import RULE_VIOLATION_COUNTS_SQL
 from kurano.plans.shop import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, Shop
 
 DEFAULT_MONTH = "2025-12"
@@ -282,3 +283,74 @@ SELECT table_name, column_name, total_rows, null_count, round(null_count * 100.0
             WHEN null_count * 100.0 / total_rows > 5 THEN 'warning' ELSE 'ok' END AS level
 FROM c
 """
+
+ANOMALY_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT order_id, created_at, total_amount FROM shop_orders),
+fresh AS (
+  SELECT 'freshness' AS anomaly_type, 'shop_orders' AS subject,
+         (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(timezone('UTC', max(created_at)))) / 3.6e9 AS value
+  FROM o),
+st AS (SELECT avg(CAST(total_amount AS DOUBLE)) AS m, stddev_samp(CAST(total_amount AS DOUBLE)) AS sd FROM o),
+outl AS (
+  SELECT 'outlier' AS anomaly_type, CAST(order_id AS VARCHAR) AS subject,
+         (CAST(total_amount AS DOUBLE) - st.m) / st.sd AS value
+  FROM o, st WHERE total_amount IS NOT NULL AND st.sd IS NOT NULL AND st.sd <> 0),
+d AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, sum(total_amount) AS s, count(*) AS n FROM o GROUP BY 1),
+l AS (SELECT day, s, lag(s) OVER (ORDER BY day) AS p FROM d),
+dod AS (
+  SELECT 'daily_change' AS anomaly_type, strftime(day, '%Y-%m-%d') AS subject,
+         (CAST(s AS DOUBLE) - CAST(p AS DOUBLE)) / CAST(p AS DOUBLE) * 100 AS value
+  FROM l WHERE p > 0),
+wk AS (
+  SELECT day, n, avg(n) OVER (PARTITION BY dayofweek(day)) AS m, stddev_samp(n) OVER (PARTITION BY dayofweek(day)) AS sd
+  FROM d),
+wz AS (SELECT 'weekday' AS anomaly_type, strftime(day, '%Y-%m-%d') AS subject, (n - m) / sd AS value
+       FROM wk WHERE sd > 0),
+u AS (SELECT * FROM fresh WHERE value > 6
+      UNION ALL SELECT * FROM outl WHERE abs(value) > 3
+      UNION ALL SELECT * FROM dod WHERE abs(value) > 50
+      UNION ALL SELECT * FROM wz WHERE abs(value) > 2)
+SELECT anomaly_type, subject, value,
+       CASE WHEN (anomaly_type = 'freshness' AND value > 12) OR (anomaly_type = 'outlier' AND abs(value) > 5)
+              THEN 'CRITICAL'
+            WHEN (anomaly_type = 'daily_change' AND abs(value) > 100) OR (anomaly_type = 'weekday' AND abs(value) > 3)
+              THEN 'HIGH'
+            ELSE 'MEDIUM' END AS severity
+FROM u
+"""
+
+OPERATIONS_REPORT_SQL = f"""
+WITH stale AS (
+  SELECT 'staleness' AS check_type, 'shop_orders' AS subject,
+         (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - epoch_us(timezone('UTC', max(loaded_at)))) / 3.6e9 AS value
+  FROM shop_orders),
+vol AS ({VOLUME_DROP_SPIKE_SQL}),
+rv AS ({RULE_VIOLATION_COUNTS_SQL}),
+nr AS ({NULL_RATE_SQL})
+SELECT check_type, subject, value,
+       CASE WHEN value > 24 THEN 'critical' ELSE 'warning' END AS severity FROM stale WHERE value > 12
+UNION ALL
+SELECT 'volume', strftime(day, '%Y-%m-%d'), CAST(order_count AS DOUBLE),
+       CASE WHEN status = 'drop' THEN 'critical' ELSE 'warning' END
+FROM vol WHERE day = DATE '2025-12-31' AND status IN ('drop', 'spike')
+UNION ALL SELECT 'rule', rule, CAST(violations AS DOUBLE), 'critical' FROM rv WHERE violations > 0
+UNION ALL SELECT 'null_rate', table_name || '.' || column_name, null_pct, level FROM nr
+          WHERE level IN ('warning', 'critical')
+"""
+
+FRESHNESS_ANOMALY_SQL = """
+WITH vals AS (SELECT DISTINCT timezone('UTC', updated_at) AS t FROM shop_orders WHERE updated_at IS NOT NULL),
+g AS (SELECT t, (epoch_us(t) - epoch_us(lag(t) OVER (ORDER BY t))) / 1e6 AS gap FROM vals),
+spine AS (SELECT unnest(generate_series(TIMESTAMP '2025-12-16', TIMESTAMP '2025-12-31', INTERVAL 1 DAY)) AS b),
+per_day AS (SELECT date_trunc('day', t) AS b, max(gap) AS mg FROM g
+            WHERE t >= TIMESTAMP '2025-12-16' AND t < TIMESTAMP '2026-01-01' GROUP BY 1),
+series AS (
+  SELECT spine.b, coalesce(per_day.mg,
+           (epoch_us(spine.b + INTERVAL 1 DAY) - epoch_us((SELECT max(t) FROM vals WHERE t < spine.b))) / 1e6) AS v
+  FROM spine LEFT JOIN per_day USING (b)),
+s AS (SELECT avg(v) AS m, stddev_samp(v) AS sd FROM series WHERE b < TIMESTAMP '2025-12-30')
+SELECT b AS bucket_start, v AS max_gap_seconds, m AS training_mean, sd AS training_stddev,
+       CASE WHEN sd <> 0 THEN (v - m) / sd END AS z_score,
+       coalesce(abs(CASE WHEN sd <> 0 THEN (v - m) / sd END) > 3, false) AS is_anomaly
+FROM series, s WHERE b >= TIMESTAMP '2025-12-30'
+"""

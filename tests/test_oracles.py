@@ -117,6 +117,9 @@ CASES = [
     ("customer_orders_merge", fj.customer_orders_merge, fj.CUSTOMER_ORDERS_MERGE_SQL),
     ("state_as_of", fj.state_as_of, fj.STATE_AS_OF_SQL),
     ("change_history", fj.change_history, fj.CHANGE_HISTORY_SQL),
+    ("anomaly_report", oj.anomaly_report, oj.ANOMALY_REPORT_SQL),
+    ("operations_report", oj.operations_report, oj.OPERATIONS_REPORT_SQL),
+    ("freshness_anomaly", oj.freshness_anomaly, oj.FRESHNESS_ANOMALY_SQL),
 ]
 
 
