@@ -372,3 +372,33 @@ def rfm_quintiles(orders: DataFrame, customer: str = "customer_id", ts: str = "o
     scored = ranking.ntile(scored, [F.col("frequency").asc(), key], 5, "f_score")
     scored = ranking.ntile(scored, [F.col("monetary").asc(), key], 5, "m_score")
     return scored.select(customer, "recency", "frequency", "monetary", "r_score", "f_score", "m_score")
+
+
+def category_monthly_sales(star_lines: DataFrame) -> DataFrame:
+    """Per product category and month: line revenue, units and distinct
+    orders, from the line-grain current-state star."""
+    month = F.trunc("order_date", "month")
+    return star_lines.groupBy("category_name", month.alias("month")).agg(
+        F.sum("line_total").alias("item_revenue"),
+        F.sum(F.col("quantity").cast("bigint")).alias("items_sold"),
+        F.count_distinct("order_id").alias("order_count"),
+    )
+
+
+def supplier_performance(flat_products: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per supplier: catalog size, units, revenue and distinct orders over
+    open orders. Lines are aggregated per product first, so the large line
+    table never meets the supplier table."""
+    kept = lines.join(open_orders(orders).select("order_id"), "order_id", "left_semi")
+    per_product = kept.groupBy("product_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("_u"), F.sum("line_total").alias("_r"))
+    per_supplier_orders = kept.join(flat_products.select("product_id", "supplier_id"), "product_id", "inner").groupBy(
+        "supplier_id").agg(F.count_distinct("order_id").alias("order_count"))
+    p = flat_products.select("product_id", "supplier_id", "supplier_name").join(per_product, "product_id", "left")
+    agg = p.groupBy("supplier_id", "supplier_name").agg(
+        F.count("*").alias("product_count"),
+        F.coalesce(F.sum("_u"), F.lit(0).cast("bigint")).alias("units_sold"),
+        F.coalesce(F.sum("_r"), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)").alias("revenue"))
+    return agg.join(per_supplier_orders, "supplier_id", "left").select(
+        "supplier_id", "supplier_name", "product_count", "units_sold", "revenue",
+        F.coalesce("order_count", F.lit(0).cast("bigint")).alias("order_count"))

@@ -351,3 +351,40 @@ SELECT customer_id, order_count, total_spend, last_order_date, recency_days, r_s
             ELSE 'Low Value' END AS value_segment
 FROM scored
 """
+
+
+def category_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly line revenue, units and orders per product category."""
+    return marts.category_monthly_sales(Star(spark, tables_dir).current_state_star())
+
+
+def supplier_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog size, units, revenue and orders per supplier, without cancelled or refunded orders."""
+    from kurano.operators import dimensions
+
+    shop = Shop(spark, tables_dir)
+    flat = dimensions.product_flatten(shop.products(), shop.categories(), shop.merchants())
+    return marts.supplier_performance(flat, shop.lines(), shop.open_orders())
+
+
+CATEGORY_MONTHLY_SALES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, order_date FROM shop_orders WHERE total_amount > 0),
+l AS (SELECT * FROM order_lines WHERE quantity > 0 AND unit_price > 0 AND line_total = quantity * unit_price),
+p AS (SELECT p.product_id, k.category_name FROM catalog_products p
+      LEFT JOIN product_categories k USING (category_id)
+      WHERE NOT (p.product_name IS NULL OR trim(p.product_name, ' ') = '') AND p.unit_price > 0)
+SELECT p.category_name, CAST(date_trunc('month', o.order_date) AS DATE) AS month, sum(l.line_total) AS item_revenue,
+       sum(l.quantity) AS items_sold, count(DISTINCT l.order_id) AS order_count
+FROM l JOIN o USING (order_id) LEFT JOIN p ON p.product_id = l.product_id GROUP BY 1, 2
+"""
+
+SUPPLIER_PERFORMANCE_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM shop_orders WHERE order_status NOT IN ('cancelled', 'refunded')),
+l AS (SELECT * FROM order_lines WHERE order_id IN (SELECT order_id FROM o)),
+p AS (SELECT p.product_id, p.supplier_id, s.supplier_name FROM catalog_products p LEFT JOIN merchants s USING (supplier_id)),
+pp AS (SELECT product_id, sum(quantity) AS u, sum(line_total) AS r FROM l GROUP BY product_id),
+so AS (SELECT p.supplier_id, count(DISTINCT l.order_id) AS n FROM l JOIN p USING (product_id) GROUP BY 1)
+SELECT p.supplier_id, p.supplier_name, count(*) AS product_count, coalesce(sum(pp.u), 0) AS units_sold,
+       CAST(coalesce(sum(pp.r), 0) AS DECIMAL(22,2)) AS revenue, coalesce(any_value(so.n), 0) AS order_count
+FROM p LEFT JOIN pp USING (product_id) LEFT JOIN so USING (supplier_id) GROUP BY p.supplier_id, p.supplier_name
+"""

@@ -120,6 +120,8 @@ CASES = [
     ("anomaly_report", oj.anomaly_report, oj.ANOMALY_REPORT_SQL),
     ("operations_report", oj.operations_report, oj.OPERATIONS_REPORT_SQL),
     ("freshness_anomaly", oj.freshness_anomaly, oj.FRESHNESS_ANOMALY_SQL),
+    ("category_monthly_sales", mj.category_monthly_sales, mj.CATEGORY_MONTHLY_SALES_SQL),
+    ("supplier_performance", mj.supplier_performance, mj.SUPPLIER_PERFORMANCE_SQL),
 ]
 
 
