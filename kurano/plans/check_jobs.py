@@ -290,3 +290,53 @@ s AS (
             FROM m)
 SELECT * FROM s WHERE observed IS NULL OR observed < min_value OR observed > max_value
 """
+
+CHECK_SUITE_RUN_SQL = """
+WITH c AS (
+  SELECT 'shoppers_email_not_null' AS check_name, 'shoppers' AS table_name, 'error' AS severity, 0 AS n,
+         (SELECT count(*) FROM shoppers WHERE email IS NULL) AS failures
+  UNION ALL SELECT 'shoppers_id_unique', 'shoppers', 'error', 0,
+         (SELECT count(*) FROM (SELECT customer_id FROM shoppers WHERE customer_id IS NOT NULL
+                                GROUP BY customer_id HAVING count(*) > 1))
+  UNION ALL SELECT 'shoppers_status_accepted', 'shoppers', 'warn', 0,
+         (SELECT count(DISTINCT status) FROM shoppers WHERE status NOT IN ('active', 'inactive', 'suspended'))
+  UNION ALL SELECT 'shoppers_phone_format', 'shoppers', 'warn', 5,
+         (SELECT count(*) FROM shoppers WHERE phone IS NOT NULL AND NOT regexp_full_match(phone,
+           '(090|080|070)-[0-9]{4}-[0-9]{4}|0[0-9]{1,3}-[0-9]{4}-[0-9]{4}'))
+  UNION ALL SELECT 'orders_id_unique', 'shop_orders', 'error', 0,
+         (SELECT count(*) FROM (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL
+                                GROUP BY order_id HAVING count(*) > 1))
+  UNION ALL SELECT 'orders_status_accepted', 'shop_orders', 'warn', 0,
+         (SELECT count(DISTINCT order_status) FROM shop_orders
+          WHERE order_status NOT IN ('pending', 'processing', 'shipped', 'delivered', 'cancelled', 'refunded'))
+  UNION ALL SELECT 'orders_customer_exists', 'shop_orders', 'warn', 0,
+         (SELECT count(*) FROM shop_orders o WHERE customer_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.customer_id = o.customer_id))
+  UNION ALL SELECT 'orders_total_reasonable', 'shop_orders', 'error', 0,
+         (SELECT count(*) FROM shop_orders WHERE order_status NOT IN ('cancelled', 'refunded')
+          AND (total_amount < 0 OR total_amount > 10000000))
+  UNION ALL SELECT 'lines_order_exists', 'order_lines', 'warn', 0,
+         (SELECT count(*) FROM order_lines l WHERE order_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id))
+  UNION ALL SELECT 'lines_quantity_positive', 'order_lines', 'warn', 10,
+         (SELECT count(*) FROM order_lines WHERE quantity < 1)
+  UNION ALL SELECT 'payments_method_accepted', 'order_payments', 'warn', 0,
+         (SELECT count(DISTINCT payment_method) FROM order_payments
+          WHERE payment_method NOT IN ('credit_card', 'bank_transfer', 'cash_on_delivery', 'digital_wallet'))
+  UNION ALL SELECT 'payments_status_accepted', 'order_payments', 'error', 0,
+         (SELECT count(DISTINCT payment_status) FROM order_payments
+          WHERE payment_status NOT IN ('pending', 'completed', 'failed', 'refunded'))
+  UNION ALL SELECT 'payments_amount_non_negative', 'order_payments', 'warn', 0,
+         (SELECT count(*) FROM order_payments WHERE payment_status = 'completed' AND payment_amount < 0)
+  UNION ALL SELECT 'products_stock_non_negative', 'catalog_products', 'warn', 0,
+         (SELECT count(*) FROM catalog_products WHERE stock_quantity < 0)
+  UNION ALL SELECT 'products_price_reasonable', 'catalog_products', 'error', 0,
+         (SELECT count(*) FROM catalog_products WHERE unit_price < 0 OR unit_price > 1000000))
+SELECT check_name, table_name, severity, failures, CASE WHEN failures <= n THEN 'pass' ELSE severity END AS status
+FROM c
+"""
+
+ENFORCE_CONTRACT_SQL = """
+SELECT CAST(NULL AS VARCHAR) AS violation, CAST(NULL AS VARCHAR) AS detail, CAST(NULL AS BIGINT) AS failing_rows
+WHERE false
+"""

@@ -369,3 +369,10 @@ CHANGE_HISTORY_SQL = f"""
 WITH {_MERGE_CHAIN}
 {_changes(1)} UNION ALL {_changes(2)} UNION ALL {_changes(3)} UNION ALL {_changes(4)}
 """
+
+SCHEMA_DRIFT_SQL = """
+SELECT 'coupon_discount' AS column_name, 'added' AS change, CAST(NULL AS VARCHAR) AS baseline_type,
+       'bigint' AS current_type
+WHERE (SELECT count(coupon_discount) FROM landed_orders WHERE load_batch = 3) = 0
+  AND (SELECT count(coupon_discount) FROM landed_orders WHERE load_batch = 4) > 0
+"""

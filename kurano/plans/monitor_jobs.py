@@ -354,3 +354,49 @@ SELECT b AS bucket_start, v AS max_gap_seconds, m AS training_mean, sd AS traini
        coalesce(abs(CASE WHEN sd <> 0 THEN (v - m) / sd END) > 3, false) AS is_anomaly
 FROM series, s WHERE b >= TIMESTAMP '2025-12-30'
 """
+
+_PROFILE_TEXT = "'^(order_number|order_status|order_metadata)$'"
+_PROFILE_NUMBERS = ("'^(order_id|customer_id|subtotal|tax_amount|shipping_fee|total_amount|shipping_address_id"
+                    "|billing_address_id)$'")
+
+COLUMN_PROFILE_ANOMALY_SQL = f"""
+WITH o AS (SELECT DISTINCT * FROM shop_orders
+           WHERE timezone('UTC', created_at) >= TIMESTAMP '2025-12-16'
+             AND timezone('UTC', created_at) < TIMESTAMP '2026-01-01'),
+o2 AS (SELECT date_trunc('day', timezone('UTC', created_at)) AS b, * FROM o),
+nulls AS (UNPIVOT (SELECT b, count(*) - count(COLUMNS(* EXCLUDE (b))) FROM o2 GROUP BY b)
+          ON COLUMNS(* EXCLUDE (b)) INTO NAME column_name VALUE v),
+miss AS (UNPIVOT (SELECT b, sum(CASE WHEN coalesce(trim(COLUMNS({_PROFILE_TEXT}), ' '), '') = '' THEN 1 ELSE 0 END)
+                  FROM o2 GROUP BY b)
+         ON COLUMNS(* EXCLUDE (b)) INTO NAME column_name VALUE v),
+minl AS (UNPIVOT (SELECT b, min(length(COLUMNS({_PROFILE_TEXT}))) FROM o2 GROUP BY b)
+         ON COLUMNS(* EXCLUDE (b)) INTO NAME column_name VALUE v),
+maxl AS (UNPIVOT (SELECT b, max(length(COLUMNS({_PROFILE_TEXT}))) FROM o2 GROUP BY b)
+         ON COLUMNS(* EXCLUDE (b)) INTO NAME column_name VALUE v),
+zero AS (UNPIVOT (SELECT b, sum(CASE WHEN COLUMNS({_PROFILE_NUMBERS}) = 0 THEN 1 ELSE 0 END) FROM o2 GROUP BY b)
+         ON COLUMNS(* EXCLUDE (b)) INTO NAME column_name VALUE v),
+neg AS (UNPIVOT (SELECT b, sum(CASE WHEN COLUMNS({_PROFILE_NUMBERS}) < 0 THEN 1 ELSE 0 END) FROM o2 GROUP BY b)
+        ON COLUMNS(* EXCLUDE (b)) INTO NAME column_name VALUE v),
+long AS (
+  SELECT column_name, 'null_count' AS metric, b, CAST(v AS DOUBLE) AS v FROM nulls
+  UNION ALL SELECT column_name, 'missing_count', b, CAST(v AS DOUBLE) FROM miss
+  UNION ALL SELECT column_name, 'min_length', b, CAST(v AS DOUBLE) FROM minl
+  UNION ALL SELECT column_name, 'max_length', b, CAST(v AS DOUBLE) FROM maxl
+  UNION ALL SELECT column_name, 'zero_count', b, CAST(v AS DOUBLE) FROM zero
+  UNION ALL SELECT column_name, 'negative_count', b, CAST(v AS DOUBLE) FROM neg),
+keys AS (SELECT DISTINCT column_name, metric FROM long),
+spine AS (SELECT unnest(generate_series(TIMESTAMP '2025-12-16', TIMESTAMP '2025-12-31', INTERVAL 1 DAY)) AS b),
+series AS (
+  SELECT k.column_name, k.metric, spine.b,
+         CASE WHEN k.metric IN ('null_count', 'missing_count', 'zero_count', 'negative_count')
+              THEN coalesce(l.v, 0) ELSE l.v END AS v
+  FROM keys k CROSS JOIN spine LEFT JOIN long l ON l.column_name = k.column_name AND l.metric = k.metric
+       AND l.b = spine.b),
+s AS (SELECT column_name, metric, avg(v) AS m, stddev_samp(v) AS sd FROM series
+      WHERE b < TIMESTAMP '2025-12-30' AND v IS NOT NULL GROUP BY 1, 2)
+SELECT series.column_name, series.metric, series.b AS bucket_start, series.v AS value, s.m AS training_mean,
+       s.sd AS training_stddev, CASE WHEN s.sd <> 0 THEN (series.v - s.m) / s.sd END AS z_score,
+       coalesce(abs(CASE WHEN s.sd <> 0 THEN (series.v - s.m) / s.sd END) > 3, false) AS is_anomaly
+FROM series LEFT JOIN s USING (column_name, metric)
+WHERE series.b >= TIMESTAMP '2025-12-30' AND series.v IS NOT NULL
+"""

@@ -122,6 +122,10 @@ CASES = [
     ("freshness_anomaly", oj.freshness_anomaly, oj.FRESHNESS_ANOMALY_SQL),
     ("category_monthly_sales", mj.category_monthly_sales, mj.CATEGORY_MONTHLY_SALES_SQL),
     ("supplier_performance", mj.supplier_performance, mj.SUPPLIER_PERFORMANCE_SQL),
+    ("check_suite_run", cj.check_suite_run, cj.CHECK_SUITE_RUN_SQL),
+    ("enforce_contract", cj.enforce_contract, cj.ENFORCE_CONTRACT_SQL),
+    ("schema_drift", fj.schema_drift, fj.SCHEMA_DRIFT_SQL),
+    ("column_profile_anomaly", oj.column_profile_anomaly, oj.COLUMN_PROFILE_ANOMALY_SQL),
 ]
 
 
