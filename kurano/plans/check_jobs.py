@@ -340,3 +340,9 @@ ENFORCE_CONTRACT_SQL = """
 SELECT CAST(NULL AS VARCHAR) AS violation, CAST(NULL AS VARCHAR) AS detail, CAST(NULL AS BIGINT) AS failing_rows
 WHERE false
 """
+
+LATEST_RUN_FAILURES_SQL = CHECK_SUITE_RUN_SQL.replace(
+    "SELECT check_name, table_name, severity, failures, CASE WHEN failures <= n THEN 'pass' ELSE severity END AS status\nFROM c",
+    "SELECT 'run-2' AS run_id, check_name, status, failures FROM (\n"
+    "  SELECT check_name, failures, CASE WHEN failures <= n + 50 THEN 'pass' ELSE severity END AS status FROM c)\n"
+    "WHERE status <> 'pass' ORDER BY failures DESC, check_name")

@@ -193,3 +193,29 @@ def test_metric_pivot(spark):
                         pivot=("month", ["2025-01", "2025-02"]))
     got = {r["region"]: (r["2025-01"], r["2025-02"]) for r in out.collect()}
     assert got == {"関東": (D("10.00"), D("5.00")), "関西": (D("7.00"), None)}
+
+
+def test_approx_quantiles_within_rank_error(spark, sf001):
+    from kurano.plans import approx_jobs
+
+    values = sorted(float(r[0]) for r in spark.read.parquet(f"{sf001}/order_lines.parquet")
+                    .select("line_total").dropna().collect())
+    n = len(values)
+    for row in approx_jobs.approx_quantiles(spark, sf001).collect():
+        q, v = row["probability"], float(row["value"])
+        assert v in values
+        at_most = sum(1 for x in values if x <= v)
+        at_least = sum(1 for x in values if x >= v)
+        assert at_most >= (q - 0.01) * n and at_least >= (1 - q - 0.01) * n
+
+
+def test_approx_daily_customers_within_five_percent(spark, sf001):
+    from kurano.plans import approx_jobs
+
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    exact = {r[0]: (r[1], r[2]) for r in orders.groupBy(F.to_date("created_at")).agg(
+        F.count_distinct("customer_id"), F.count_distinct("order_id")).collect()}
+    for row in approx_jobs.approx_daily_customers(spark, sf001).collect():
+        customers, orders_n = exact[row["day"]]
+        assert row["orders"] == orders_n
+        assert abs(row["customers"] - customers) < 1 or abs(row["customers"] - customers) <= 0.05 * customers

@@ -126,6 +126,7 @@ CASES = [
     ("enforce_contract", cj.enforce_contract, cj.ENFORCE_CONTRACT_SQL),
     ("schema_drift", fj.schema_drift, fj.SCHEMA_DRIFT_SQL),
     ("column_profile_anomaly", oj.column_profile_anomaly, oj.COLUMN_PROFILE_ANOMALY_SQL),
+    ("latest_run_failures", cj.latest_run_failures, cj.LATEST_RUN_FAILURES_SQL),
 ]
 
 
