@@ -55,6 +55,8 @@ class Feed:
         self.shop = Shop(spark, tables_dir)
         self.area = area or work_area(spark, "order-feed")
         self._typed = None
+        self._applied: dict[int, object] | None = None
+        self._coupon_batches: set[int] | None = None
 
     # -- typed load ----------------------------------------------------------
     def load(self) -> DataFrame:
@@ -80,9 +82,19 @@ class Feed:
 
         The mark is kept beside the table, so a run never scans the whole
         table to find it."""
-        if not _exists(self.spark, self.applied_path):
-            return {}
-        return {r["batch_id"]: r["high_water"] for r in self.spark.read.parquet(self.applied_path).collect()}
+        if self._applied is None:
+            self._applied = {}
+            if _exists(self.spark, self.applied_path):
+                self._applied = {r["batch_id"]: r["high_water"]
+                                 for r in self.spark.read.parquet(self.applied_path).collect()}
+        return dict(self._applied)
+
+    def coupon_batches(self) -> set[int]:
+        """Batches whose files carry the coupon column (one small aggregate)."""
+        if self._coupon_batches is None:
+            rows = self.shop.landed().groupBy("load_batch").agg(F.count("coupon_discount").alias("n")).collect()
+            self._coupon_batches = {r["load_batch"] for r in rows if r["n"] > 0}
+        return self._coupon_batches
 
     def append_batch(self, b: int) -> None:
         """Append batch ``b``: everything on a first run, else only orders
@@ -94,8 +106,7 @@ class Feed:
             return
         marks = [m for m in applied.values() if m is not None]
         high_water = max(marks) if marks else None
-        raw_b = self.shop.landed().filter(F.col("load_batch") == b)
-        has_coupon = raw_b.filter(F.col("coupon_discount").isNotNull()).limit(1).count() > 0
+        has_coupon = b in self.coupon_batches()
         cols = [c for c in APPEND_COLUMNS if has_coupon or c != "coupon_discount"]
         rows = self.load().filter(F.col("load_batch") == b).select(*cols)
         new = history.append_newer(high_water, rows, "ordered_at")
@@ -104,6 +115,7 @@ class Feed:
         mark = max([m for m in [high_water, newest] if m is not None], default=None)
         self.spark.createDataFrame([(b, mark)], "batch_id int, high_water timestamp").write.mode("append").parquet(
             self.applied_path)
+        self._applied[b] = mark
 
     def orders_table(self) -> DataFrame:
         return self.spark.read.schema(ORDERS_TABLE_SCHEMA).parquet(self.orders_path)
