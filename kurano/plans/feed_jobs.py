@@ -20,7 +20,7 @@ from kurano.plans.history_jobs import batch_ids
 from kurano.plans.shop import DEFAULT_AS_OF_TS, Shop
 from kurano.session import work_area
 from kurano.sources import partitioned
-from kurano.sources.landed import TYPED_COLUMNS, split_landed
+from kurano.sources.landed import TYPED_COLUMNS, classify_landed, kept_rows, quarantined_rows
 from kurano.sources.tables import distinct_by_key
 
 SUMMARY_COLUMNS = ["customer_id", "customer_name", "order_count", "total_amount", "first_order_at",
@@ -62,9 +62,13 @@ class Feed:
     def load(self) -> DataFrame:
         """Write the typed table and the quarantine; return the typed table."""
         if self._typed is None:
-            typed, bad = split_landed(self.shop.landed())
-            typed.write.mode("overwrite").parquet(f"{self.area}/orders_typed")
-            bad.write.mode("overwrite").parquet(f"{self.area}/quarantine")
+            # Typing, validation and the choice among versions run once; the
+            # typed table and the quarantine are two filters of that result.
+            raw = self.shop.landed()
+            classify_landed(raw).write.mode("overwrite").parquet(f"{self.area}/landed_classified")
+            classified = self.spark.read.parquet(f"{self.area}/landed_classified")
+            kept_rows(classified).write.mode("overwrite").parquet(f"{self.area}/orders_typed")
+            quarantined_rows(classified, list(raw.columns)).write.mode("overwrite").parquet(f"{self.area}/quarantine")
             self._typed = self.spark.read.parquet(f"{self.area}/orders_typed")
         return self._typed
 

@@ -91,19 +91,26 @@ def type_landed(raw: DataFrame) -> DataFrame:
     )
 
 
-def split_landed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed valid rows, quarantined rows).
-
-    Exact repeats count once. Among differing valid rows of one order id the
-    greatest ``loaded_at_ms`` wins; if that still ties, all of them go to
-    quarantine. One shuffle on order_id.
-    """
+def classify_landed(raw: DataFrame) -> DataFrame:
+    """Every distinct raw row, typed, with ``reason``: NULL for the row kept
+    for its order id, a parse failure, or ``conflicting_versions`` when valid
+    rows of one id differ and still tie on the greatest ``loaded_at_ms``;
+    rows beaten by a later version get ``superseded`` and are neither kept nor
+    quarantined. One shuffle on order_id."""
     typed = type_landed(raw.dropDuplicates())
-    valid = typed.filter(F.col("reason").isNull())
     w = Window.partitionBy("order_id")
-    ranked = valid.withColumn("_max_ms", F.max("loaded_at_ms").over(w)).filter(F.col("loaded_at_ms") == F.col("_max_ms"))
-    ranked = ranked.withColumn("_n", F.count("*").over(w))
-    winners = ranked.filter(F.col("_n") == 1).select(
+    valid = F.col("reason").isNull()
+    top = F.max(F.when(valid, F.col("loaded_at_ms"))).over(w)
+    at_top = valid & (F.col("loaded_at_ms") == top)
+    n_top = F.count(F.when(at_top, 1)).over(w)
+    return typed.withColumn("reason", F.when(~valid, F.col("reason"))
+                            .when(~at_top, F.lit("superseded"))
+                            .when(n_top > 1, F.lit("conflicting_versions")))
+
+
+def kept_rows(classified: DataFrame) -> DataFrame:
+    """The typed orders: one row per order id."""
+    return classified.filter(F.col("reason").isNull()).select(
         "order_id",
         "customer_id",
         F.col("ordered_at_ts").alias("ordered_at"),
@@ -116,7 +123,20 @@ def split_landed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "source_file",
         "loaded_at",
     )
-    raw_cols = [c for c in raw.columns]
-    conflicts = ranked.filter(F.col("_n") > 1).select(*raw_cols, F.lit("conflicting_versions").alias("reason"))
-    bad = typed.filter(F.col("reason").isNotNull()).select(*raw_cols, "reason")
-    return winners, bad.unionByName(conflicts)
+
+
+def quarantined_rows(classified: DataFrame, raw_columns: list[str]) -> DataFrame:
+    """Raw rows that failed parsing or conflict, with the reason and source file."""
+    bad = F.col("reason").isNotNull() & (F.col("reason") != "superseded")
+    return classified.filter(bad).select(*raw_columns, "reason")
+
+
+def split_landed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed valid rows, quarantined rows).
+
+    Exact repeats count once. Among differing valid rows of one order id the
+    greatest ``loaded_at_ms`` wins; if that still ties, all of them go to
+    quarantine.
+    """
+    classified = classify_landed(raw)
+    return kept_rows(classified), quarantined_rows(classified, list(raw.columns))

@@ -69,3 +69,31 @@ def test_schema_evolution_adds_without_backfill(spark):
     new = spark.createDataFrame([(2, 20, 5)], "order_id long, total long, coupon long")
     out = {r["order_id"]: r["coupon"] for r in history.evolve_union(old, new).collect()}
     assert out == {1: None, 2: 5}
+
+
+def test_landed_versions_and_quarantine(spark):
+    from kurano.sources.landed import LANDED_SCHEMA, split_landed
+
+    # made-up feed rows: a repeat, a later correction, a tie, and bad values
+    base = ["1", "10", "2024-01-01T00:00:00Z", "st-1", "100", "8", "108", None, 1, "f1.csv", 1000]
+    rows = [
+        base, list(base),
+        ["2", "11", "2024-01-01 09:00:00+09:00", "st-1", "50", "4", "54", None, 1, "f1.csv", 1000],
+        ["2", "11", "2024-01-01 09:00:00+09:00", "st-1", "55", "4", "59", None, 2, "f2.csv", 2000],
+        ["3", "12", "2024-01-02T00:00:00.5", "st-2", "10", "1", "11", "", 4, "f4.csv", 4000],
+        ["3", "12", "2024-01-02T00:00:00.5", "st-2", "12", "1", "13", "", 4, "f4.csv", 4000],
+        ["4", "13", "not recorded", "st-2", "10", "1", "11", None, 1, "f1.csv", 1000],
+        ["5", "", "2024-01-02T00:00:00", "st-2", "10", "1", "11", None, 1, "f1.csv", 1000],
+        ["6", "14", "2024-01-02T00:00:00", "st-2", "12O0", "1", "11", None, 1, "f1.csv", 1000],
+        [" 7 ", "15", "2024-01-03T00:00:00.123456789-05:30", "st-2", " -3 ", "0", "-3", "2", 4, "f4.csv", 4000],
+    ]
+    raw = spark.createDataFrame([tuple(r) for r in rows], LANDED_SCHEMA)
+    kept, bad = split_landed(raw)
+    got = {r["order_id"]: r for r in kept.collect()}
+    assert sorted(got) == [1, 2, 7]
+    assert got[2]["subtotal"] == 55 and got[2]["ordered_at"] == dt.datetime(2024, 1, 1, 0, 0)
+    assert got[7]["ordered_at"] == dt.datetime(2024, 1, 3, 5, 30, 0, 123456) and got[7]["coupon_discount"] == 2
+    assert got[7]["subtotal"] == -3
+    reasons = sorted((r["id"], r["reason"]) for r in bad.collect())
+    assert reasons == [("3", "conflicting_versions"), ("3", "conflicting_versions"), ("4", "bad_ordered_at"),
+                       ("5", "bad_customer"), ("6", "bad_subtotal")]
