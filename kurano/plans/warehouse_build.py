@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurano.operators import dimensions, history, marts, staging
-from kurano.plans import check_jobs
+from kurano.plans import check_jobs, quality_jobs
 from kurano.plans.history_jobs import apply_extracts
 from kurano.plans.shop import DEFAULT_AS_OF, Shop
 from kurano.plans.star_jobs import ORDER_FACT_COLUMNS, Star
@@ -49,6 +49,13 @@ def build_models(star: Star) -> list[tuple[str, str, DataFrame]]:
         ("product_performance", "marts", marts.product_sales_lifecycle(valid_products, items, DEFAULT_AS_OF)),
         ("customer_analysis", "marts",
          marts.rfm_segments(history.current_versions(star.versions()), facts, DEFAULT_AS_OF)),
+        ("customer_value", "marts", marts.customer_net_value(shop.shoppers(), shop.open_orders(), shop.payments())),
+        ("product_profit", "marts",
+         marts.product_profit(shop.products(), shop.categories(), shop.lines(), shop.open_orders())),
+        ("order_payment_state", "marts", marts.order_payment_state(shop.orders(), shop.payments(), shop.lines())),
+        ("quality_assessment", "quality", quality_jobs.quality_assessment(spark, shop.tables_dir)),
+        ("impact_priority", "quality", quality_jobs.impact_priority(spark, shop.tables_dir)),
+        ("quality_scorecard", "quality", quality_jobs.quality_scorecard(spark, shop.tables_dir)),
     ]
 
 
