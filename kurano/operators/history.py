@@ -134,15 +134,16 @@ def change_counts(before: DataFrame | None, after: DataFrame, key: str, ignore:
     )
 
 
-def change_log_entries(source: DataFrame, key: str, batch_id: int, erase: Column | None) -> DataFrame:
-    """Change-log rows of one merge: an upsert per kept source row, a delete per erased key."""
+def change_log_entries(source: DataFrame, key: str, batch_id: int, erase: Column | None,
+                       payload: Sequence[str]) -> DataFrame:
+    """Change-log rows of one merge: an upsert per kept source row (its
+    ``payload`` columns), a delete per erased key."""
     erase_flag = F.coalesce(erase, F.lit(False)) if erase is not None else F.lit(False)
-    cols = [c for c in source.columns]
     return source.select(
         F.col(key),
         F.lit(batch_id).alias("batch_id"),
         F.when(erase_flag, "delete").otherwise("upsert").alias("op"),
-        F.struct(*[F.col(c) for c in cols if c != key]).alias("payload"),
+        F.struct(*[F.col(c) for c in payload]).alias("payload"),
     )
 
 

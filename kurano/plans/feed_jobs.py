@@ -156,10 +156,8 @@ class Feed:
                     "order_count"), F.coalesce("total_amount", F.lit(0).cast("bigint")).alias("total_amount"),
                 "first_order_at", "last_order_at", F.lit(b).alias("merged_batch"), "gdpr_deleted")
             erase = F.col("gdpr_deleted")
-            log = source.select(
-                "customer_id", F.lit(b).alias("batch_id"),
-                F.when(F.coalesce(erase, F.lit(False)), "delete").otherwise("upsert").alias("op"),
-                F.struct(*[F.col(c) for c in SUMMARY_COLUMNS if c != "customer_id"]).alias("payload"))
+            log = history.change_log_entries(source, "customer_id", b, erase,
+                                             [c for c in SUMMARY_COLUMNS if c != "customer_id"])
             log.write.mode("overwrite").parquet(f"{self.area}/customer_orders_log/batch_id={b}")
             nxt = history.merge_upsert(target, source, "customer_id", erase)
             path = f"{self.area}/customer_orders/version={b}"
