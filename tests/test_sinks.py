@@ -62,3 +62,13 @@ def test_typed_load_rerun_changes_nothing(spark, tiny):
     quarantine = spark.read.parquet(f"{area}/quarantine")
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
     assert "source_file" in quarantine.columns
+
+
+def test_warehouse_build_publishes_every_model(spark, tiny):
+    from kurano.plans import warehouse_build
+
+    out = {r["model"]: r for r in warehouse_build.warehouse_build(spark, tiny).collect()}
+    assert len(out) == 26
+    assert out["fct_orders"]["row_count"] > 0 and out["dim_customers"]["row_count"] > 0
+    published = spark.read.parquet(out["fct_orders"]["path"])
+    assert published.groupBy("order_id").count().filter("count > 1").count() == 0
