@@ -402,3 +402,26 @@ def supplier_performance(flat_products: DataFrame, lines: DataFrame, orders: Dat
     return agg.join(per_supplier_orders, "supplier_id", "left").select(
         "supplier_id", "supplier_name", "product_count", "units_sold", "revenue",
         F.coalesce("order_count", F.lit(0).cast("bigint")).alias("order_count"))
+
+
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """Per customer with two or more orders: days between consecutive order
+    dates (ordered by order time, then id) as mean, shortest and longest.
+
+    Consecutive orders are paired by a skew-safe sequence number and an
+    equi-join on (customer, number), so a customer holding a large share of
+    orders is spread over many tasks; the statistics combine partially.
+    """
+    numbered = ranking.sequence_number(
+        orders.select("order_id", "customer_id", "order_date", "created_at"),
+        [F.col("created_at").asc_nulls_first(), F.col("order_id").asc()], ["customer_id"], "n")
+    prev = numbered.select("customer_id", (F.col("n") + 1).alias("n"), F.col("order_date").alias("_prev_date"))
+    gaps = numbered.join(prev, ["customer_id", "n"], "inner").select(
+        "customer_id", F.datediff("order_date", "_prev_date").alias("gap"), "order_date")
+    return gaps.groupBy("customer_id").agg(
+        (F.count("*") + 1).alias("order_count"),
+        F.avg("gap").alias("mean_interval_days"),
+        F.min("gap").cast("int").alias("min_interval_days"),
+        F.max("gap").cast("int").alias("max_interval_days"),
+        F.max("order_date").alias("last_order_date"),
+    )

@@ -388,3 +388,20 @@ SELECT p.supplier_id, p.supplier_name, count(*) AS product_count, coalesce(sum(p
        CAST(coalesce(sum(pp.r), 0) AS DECIMAL(22,2)) AS revenue, coalesce(any_value(so.n), 0) AS order_count
 FROM p LEFT JOIN pp USING (product_id) LEFT JOIN so USING (supplier_id) GROUP BY p.supplier_id, p.supplier_name
 """
+
+
+def repeat_purchase_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between consecutive orders per repeat customer."""
+    return marts.repeat_purchase_interval(Shop(spark, tables_dir).orders())
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, order_date, created_at FROM shop_orders),
+n AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY created_at NULLS FIRST, order_id) AS n FROM o),
+g AS (SELECT a.customer_id, date_diff('day', b.order_date, a.order_date) AS gap, a.order_date
+      FROM n a JOIN n b ON a.customer_id = b.customer_id AND a.n = b.n + 1)
+SELECT customer_id, count(*) + 1 AS order_count, avg(gap) AS mean_interval_days,
+       CAST(min(gap) AS INTEGER) AS min_interval_days, CAST(max(gap) AS INTEGER) AS max_interval_days,
+       max(order_date) AS last_order_date
+FROM g GROUP BY customer_id
+"""

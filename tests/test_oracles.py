@@ -127,6 +127,7 @@ CASES = [
     ("schema_drift", fj.schema_drift, fj.SCHEMA_DRIFT_SQL),
     ("column_profile_anomaly", oj.column_profile_anomaly, oj.COLUMN_PROFILE_ANOMALY_SQL),
     ("latest_run_failures", cj.latest_run_failures, cj.LATEST_RUN_FAILURES_SQL),
+    ("repeat_purchase_interval", mj.repeat_purchase_interval, mj.REPEAT_PURCHASE_INTERVAL_SQL),
 ]
 
 
