@@ -18,67 +18,82 @@ PAYMENT_STATUSES = ["pending", "completed", "failed", "refunded"]
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows without a tax amount."""
     return checks.check_not_null(Shop(spark, tables_dir).raw_orders(), "tax_amount")
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids held by more than one row."""
     return checks.check_unique(Shop(spark, tables_dir).raw_orders(), "order_id")
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order statuses outside the accepted list, with counts."""
     return checks.check_accepted_values(Shop(spark, tables_dir).raw_orders(), "order_status", ORDER_STATUSES)
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose order does not exist."""
     shop = Shop(spark, tables_dir)
     return checks.check_relationships(shop.lines(), "order_id", shop.raw_orders(), "order_id")
 
 
 def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with negative stock."""
     return checks.check_range(Shop(spark, tables_dir).products(), "stock_quantity", 0, None)
 
 
 def check_row_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders loaded more than a day before the reference time."""
     return checks.check_row_freshness(Shop(spark, tables_dir).raw_orders(), "loaded_at", 24, DEFAULT_AS_OF_TS)
 
 
 def check_composite_fk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose (customer, shipping address) pair names no address of that customer."""
     shop = Shop(spark, tables_dir)
     return checks.check_composite_fk(shop.raw_orders(), ["customer_id", "shipping_address_id"], shop.addresses(),
                                      ["customer_id", "address_id"])
 
 
 def check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product name and category pairs held by several products, with their ids."""
     return checks.check_unique_combination(Shop(spark, tables_dir).products(), ["product_name", "category_id"],
                                            "product_id")
 
 
 def check_business_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders dated on a weekend."""
     return checks.check_business_days(Shop(spark, tables_dir).raw_orders(), "order_date")
 
 
 def check_phone_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer phone numbers that are neither mobile nor fixed-line numbers."""
     return checks.check_phone_format(Shop(spark, tables_dir).shoppers(), "phone")
 
 
 def check_reasonable_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order totals below zero, above ten million, or not finite."""
     return checks.check_reasonable_amount(Shop(spark, tables_dir).raw_orders(), "total_amount")
 
 
 def check_email_denylist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer e-mails whose domain is on the deny list."""
     return checks.check_email_denylist(Shop(spark, tables_dir).shoppers(), "email")
 
 
 def check_text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer e-mails shorter than 5 or longer than 100 characters after trimming."""
     return checks.check_text_length(Shop(spark, tables_dir).shoppers(), "email", 5, 100)
 
 
 def check_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product margins outside 0 to 100 percent."""
     margins = staging.profit_margin(Shop(spark, tables_dir).products())
     return checks.check_percentage(margins, "profit_margin", "percentage", ["product_id", "profit_margin"])
 
 
 def check_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line quantity mean and deviation and the median margin, when out of bounds."""
     shop = Shop(spark, tables_dir)
     tables = {"order_lines": shop.lines(), "profit_margin": staging.profit_margin(shop.products())}
     bounds = [
@@ -90,10 +105,12 @@ def check_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_most_common(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most frequent payment methods that are not documented methods."""
     return checks.check_most_common(Shop(spark, tables_dir).payments(), "payment_method", PAYMENT_METHODS, 3)
 
 
 def check_recent_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A row when no order was created in the day before the reference time."""
     return checks.check_recent_data(Shop(spark, tables_dir).raw_orders(), "created_at", 24 * 3600,
                                     DEFAULT_AS_OF_TS, "shop_orders")
 

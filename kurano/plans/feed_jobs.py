@@ -173,10 +173,12 @@ def landed_orders_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_incremental_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders table built batch by batch, appending only orders newer than its latest."""
     return Feed(spark, tables_dir).append_all().select(*APPEND_COLUMNS)
 
 
 def customer_orders_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-customer order summary merged batch by batch, with erasure on request."""
     feed = Feed(spark, tables_dir)
     return spark.read.parquet(feed.merge_all()[-1])
 
@@ -190,6 +192,7 @@ def state_as_of(spark: SparkSession, tables_dir: str, batch: int = DEFAULT_VERSI
 
 
 def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserted, updated and deleted customers of each merge batch."""
     feed = Feed(spark, tables_dir)
     paths = feed.merge_all()
     parts, before = [], None
@@ -205,11 +208,13 @@ def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_rfm_quintiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintiles of the customers of the appended orders."""
     orders = Feed(spark, tables_dir).append_all()
     return marts.rfm_quintiles(orders)
 
 
 def orders_day_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed orders written in one folder per UTC day, profiled per day."""
     feed = Feed(spark, tables_dir)
     path = f"{feed.area}/orders_by_day"
     partitioned.write_by_day(feed.load().select(*TYPED_COLUMNS), path, "ordered_at")

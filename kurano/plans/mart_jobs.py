@@ -10,54 +10,65 @@ from kurano.plans.star_jobs import _ORDER_FACT_BODY, Star
 
 
 def order_item_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order: counts, sums and price range of its valid lines, checked against the subtotal."""
     return Star(spark, tables_dir).item_rollup()
 
 
 def payment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order with valid payments: count, amount, latest completion and outcome flags."""
     return Star(spark, tables_dir).payment_rollup()
 
 
 def shipment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order with valid shipments: count, dates, outcome flags and mean lead time."""
     return Star(spark, tables_dir).shipment_rollup()
 
 
 def fulfillment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fulfilment status and shipping and delivery lags of each valid order."""
     star = Star(spark, tables_dir)
     return rollups.fulfillment_status(star.shop.valid_orders(), star.payment_rollup(), star.shipment_rollup())
 
 
 def order_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's line count and its food and drink line counts."""
     shop = Shop(spark, tables_dir)
     return marts.order_category_counts(shop.orders(), shop.lines(), shop.products())
 
 
 def customer_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: first and last order, order count, spend and food and drink lines."""
     shop = Shop(spark, tables_dir)
     counts = marts.order_category_counts(shop.orders(), shop.lines(), shop.products())
     return marts.customer_order_totals(shop.shoppers(), shop.orders(), counts)
 
 
 def order_basket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order: list-price basket value, food and drink composition and the customer's order number."""
     shop = Shop(spark, tables_dir)
     return marts.order_basket_summary(shop.orders(), shop.lines(), shop.products())
 
 
 def customer_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: orders, first and last order time, spend before and after tax, new or returning."""
     shop = Shop(spark, tables_dir)
     return marts.customer_lifetime(shop.shoppers(), shop.orders())
 
 
 def customer_net_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: totals without cancelled or refunded orders and lifetime value from completed payments."""
     shop = Shop(spark, tables_dir)
     return marts.customer_net_value(shop.shoppers(), shop.open_orders(), shop.payments())
 
 
 def product_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: units, revenue, orders and profit at current cost over open orders."""
     shop = Shop(spark, tables_dir)
     return marts.product_profit(shop.products(), shop.categories(), shop.lines(), shop.open_orders())
 
 
 def order_payment_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order: payment status by priority, latest payment method and date, line totals."""
     shop = Shop(spark, tables_dir)
     return marts.order_payment_state(shop.orders(), shop.payments(), shop.lines())
 
@@ -67,19 +78,23 @@ def _daily(star: Star) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day with sales: order, customer and product counts, amounts and calendar attributes."""
     return _daily(Star(spark, tables_dir))
 
 
 def sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales with the previous day's sales, the change and 7- and 30-row means."""
     return marts.sales_trend(_daily(Star(spark, tables_dir)))
 
 
 def sales_trend_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every calendar day, zero-filled, with 7- and 30-day means."""
     star = Star(spark, tables_dir)
     return marts.sales_trend_calendar(_daily(star), star.calendar())
 
 
 def product_sales_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid product: sales measures, lifecycle stage, ranks and ABC class."""
     star = Star(spark, tables_dir)
     valid = star.shop.staged_products().filter("is_valid_record")
     return marts.product_sales_lifecycle(valid, star.order_item_fact(), DEFAULT_AS_OF)
@@ -93,6 +108,7 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One product per name and category: the newest update, then the lowest id."""
     products = Shop(spark, tables_dir).products()
     return marts.dedupe_latest(
         products, ["product_name", "category_id"], "updated_at", "product_id",

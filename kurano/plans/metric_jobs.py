@@ -35,16 +35,19 @@ def order_grain(star: Star, with_customer: bool = False) -> DataFrame:
 
 
 def metric_by_time(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
+    """Revenue and order count by month (or day) of order date."""
     dim = MONTH if grain == "month" else DAY
     return query_metrics(order_grain(Star(spark, tables_dir)), [REVENUE, ORDER_COUNT], [dim])
 
 
 def metric_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and order count by customer region and month."""
     fact = order_grain(Star(spark, tables_dir), with_customer=True)
     return query_metrics(fact, [REVENUE, ORDER_COUNT], [REGION, MONTH])
 
 
 def metric_filtered_top(spark: SparkSession, tables_dir: str, region: str = DEFAULT_REGION, k: int = 10) -> DataFrame:
+    """Top customers by revenue within one region."""
     fact = order_grain(Star(spark, tables_dir), with_customer=True)
     top = query_metrics(fact, [REVENUE, ORDER_COUNT], [Dimension("customer_id", "customer_id")],
                         where=F.col("customer_region") == region,
@@ -54,17 +57,20 @@ def metric_filtered_top(spark: SparkSession, tables_dir: str, region: str = DEFA
 
 
 def metric_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average order value per month, as a ratio of aggregated metrics."""
     return query_metrics(order_grain(Star(spark, tables_dir)), [REVENUE, ORDER_COUNT], [MONTH],
                          ratios=[Ratio("average_order_value", "revenue", "order_count")])
 
 
 def metric_derived(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per distinct customer per month, derived from two metrics."""
     return query_metrics(order_grain(Star(spark, tables_dir)), [REVENUE, CUSTOMER_COUNT], [MONTH],
                          derived=[Derived("revenue_per_customer",
                                           "try_divide(cast(revenue as double), customer_count)")])
 
 
 def metric_line_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item revenue and units by product category."""
     star = Star(spark, tables_dir).current_state_star()
     return query_metrics(star, [ITEM_REVENUE, ITEMS_SOLD], [CATEGORY])
 
@@ -76,6 +82,7 @@ def order_metric_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_chart_query(spark: SparkSession, tables_dir: str, min_customers: int = 5, k: int = 10) -> DataFrame:
+    """Revenue, largest order and customers by prefecture, filtered, sorted and limited."""
     fact = order_grain(Star(spark, tables_dir), with_customer=True)
     return query_metrics(
         fact,

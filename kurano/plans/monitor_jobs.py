@@ -16,6 +16,7 @@ DEFAULT_MONTH = "2025-12"
 
 
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest load time of each source graded pass, warn or error."""
     shop = Shop(spark, tables_dir)
     return monitors.source_freshness(
         [("shop_orders", shop.raw_orders(), F.col("loaded_at")),
@@ -24,31 +25,38 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staleness_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours since the newest order when above a day."""
     return monitors.staleness_hours(Shop(spark, tables_dir).raw_orders(), "shop_orders", "created_at", 24,
                                     DEFAULT_AS_OF_TS)
 
 
 def zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose list price is more than three deviations from the mean."""
     return monitors.zscore_outliers(Shop(spark, tables_dir).products(), "unit_price", 3)
 
 
 def day_over_day_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose order total moved more than 50% from the previous day."""
     return monitors.day_over_day_anomaly(Shop(spark, tables_dir).raw_orders(), "total_amount", "created_at", 50)
 
 
 def weekday_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose order total is more than two deviations from their weekday's mean."""
     return monitors.weekday_anomaly(Shop(spark, tables_dir).raw_orders(), "total_amount", "created_at", 2)
 
 
 def monthly_seasonal_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current month's sales against the same month in earlier years."""
     return monitors.monthly_seasonal_anomaly(Shop(spark, tables_dir).orders(), DEFAULT_MONTH)
 
 
 def night_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A row when more than a tenth of orders fall between 02:00 and 06:59."""
     return monitors.night_share(Shop(spark, tables_dir).orders())
 
 
 def volume_drop_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last week's daily order counts against the mean of the previous days."""
     return monitors.volume_drop_spike(Shop(spark, tables_dir).orders(), DEFAULT_AS_OF)
 
 
@@ -61,6 +69,7 @@ def _null_rate_tables(shop: Shop):
 
 
 def null_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL percentage of every column with warning and critical levels."""
     return monitors.null_rate(_null_rate_tables(Shop(spark, tables_dir)))
 
 
@@ -113,24 +122,29 @@ def operations_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 
 def volume_baseline_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection-day order counts against the training-period baseline."""
     return monitors.volume_baseline_anomaly(spark, Shop(spark, tables_dir).orders(), DEFAULT_AS_OF)
 
 
 def freshness_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection-day longest update gaps against the training-period baseline."""
     return monitors.freshness_anomaly(spark, Shop(spark, tables_dir).raw_orders(), "updated_at", DEFAULT_AS_OF)
 
 
 def event_lag_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection-day load delays against the training-period baseline."""
     return monitors.event_lag_anomaly(Shop(spark, tables_dir).orders(), DEFAULT_AS_OF)
 
 
 def column_profile_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-column daily profiles against the training-period baseline."""
     shop = Shop(spark, tables_dir)
     orders = shop.raw_orders().dropDuplicates(["order_id"])
     return monitors.column_profile_anomaly(spark, orders, "created_at", DEFAULT_AS_OF)
 
 
 def dimension_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-status daily order counts against the training-period baseline."""
     return monitors.dimension_anomaly(spark, Shop(spark, tables_dir).orders(), "order_status", DEFAULT_AS_OF)
 
 

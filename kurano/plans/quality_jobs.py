@@ -34,22 +34,27 @@ def _tables(shop: Shop) -> dict[str, DataFrame]:
 
 
 def score_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of present values in key columns, passing at 95%."""
     return quality.completeness(_tables(Shop(spark, tables_dir)), COMPLETENESS)
 
 
 def score_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of distinct values in key columns, passing only at 100%."""
     return quality.uniqueness(_tables(Shop(spark, tables_dir)), UNIQUENESS)
 
 
 def score_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of values meeting their rule, passing at 90%."""
     return quality.validity(_tables(Shop(spark, tables_dir)), VALIDITY)
 
 
 def score_key_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of distinct child keys found among parent keys, passing at 95%."""
     return quality.key_consistency(_tables(Shop(spark, tables_dir)), KEY_CONSISTENCY)
 
 
 def score_amount_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of order and payment pairs whose amounts agree, passing at 95%."""
     shop = Shop(spark, tables_dir)
     return quality.amount_consistency(shop.raw_orders(), shop.payments(), "shop_orders", "order_payments",
                                       "order_id", "total_amount", "payment_amount")
@@ -66,55 +71,67 @@ def _assessment(shop: Shop) -> DataFrame:
 
 
 def quality_assessment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quality score in one long table."""
     return _assessment(Shop(spark, tables_dir))
 
 
 def impact_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommended action and priority of each data asset from its impact and contamination."""
     return quality.impact_priority(Shop(spark, tables_dir).impact())
 
 
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table: score statistics, bands, pass rate, grade, status and impact-based priority."""
     shop = Shop(spark, tables_dir)
     return quality.scorecard(_assessment(shop), quality.impact_priority(shop.impact()))
 
 
 def rule_total_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed orders whose total is not subtotal plus tax, with a per-customer count."""
     typed, _ = split_landed(Shop(spark, tables_dir).landed())
     return rules.rule_total_identity(typed)
 
 
 def rule_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with a negative amount."""
     return rules.rule_non_negative(Shop(spark, tables_dir).orders())
 
 
 def rule_header_vs_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid orders whose subtotal differs from their valid lines."""
     shop = Shop(spark, tables_dir)
     return rules.rule_header_vs_lines(shop.orders(), shop.staged_lines())
 
 
 def rule_line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose total differs from quantity times price."""
     return rules.rule_line_total(Shop(spark, tables_dir).lines())
 
 
 def rule_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose age differs from a day-of-year recomputation by more than a year."""
     return rules.rule_age(Shop(spark, tables_dir).shoppers(), DEFAULT_AS_OF)
 
 
 def rule_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose margin breaks the margin rules."""
     return rules.rule_margin(Shop(spark, tables_dir).products())
 
 
 def rule_payment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open positive orders whose completed payments do not match the total."""
     shop = Shop(spark, tables_dir)
     return rules.rule_payment_match(shop.open_orders(), shop.payments())
 
 
 def rule_status_vs_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose status contradicts their payments."""
     shop = Shop(spark, tables_dir)
     return rules.rule_status_vs_payment(shop.orders(), shop.payments())
 
 
 def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of negative totals, future orders, mismatched payments and huge totals."""
     shop = Shop(spark, tables_dir)
     return rules.rule_violation_counts(shop.orders(), shop.payments(), DEFAULT_AS_OF)
 

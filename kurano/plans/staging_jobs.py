@@ -9,43 +9,53 @@ from kurano.plans.shop import DEFAULT_AS_OF, Shop
 
 
 def stage_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned customer rows with a tenure segment and a flag for unusable names or e-mails."""
     return Shop(spark, tables_dir).staged_shoppers(DEFAULT_AS_OF)
 
 
 def customer_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's age in completed years at the analysis date."""
     return staging.customer_age(Shop(spark, tables_dir).shoppers(), DEFAULT_AS_OF)
 
 
 def stage_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses with a full address line, the region of the prefecture and a validity flag."""
     return Shop(spark, tables_dir).staged_addresses()
 
 
 def stage_master_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories and suppliers in one shape, flagged when the name or code is missing."""
     shop = Shop(spark, tables_dir)
     return staging.stage_master_validity(shop.categories(), shop.merchants())
 
 
 def stage_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned products with list-price tiers and a validity flag."""
     return Shop(spark, tables_dir).staged_products()
 
 
 def profit_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit margin percentage of every product, with fixed answers for missing or zero price and cost."""
     return staging.profit_margin(Shop(spark, tables_dir).products())
 
 
 def stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order headers with calendar parts, a size band and a validity flag."""
     return Shop(spark, tables_dir).staged_orders()
 
 
 def stage_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines classified as single or multiple and flagged when quantities, prices or totals are wrong."""
     return Shop(spark, tables_dir).staged_lines()
 
 
 def stage_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments with outcome flags, cash or not, and a validity flag."""
     return Shop(spark, tables_dir).staged_payments()
 
 
 def stage_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments with delivery flags, lead time, delay and a validity flag."""
     return Shop(spark, tables_dir).staged_shipments()
 
 

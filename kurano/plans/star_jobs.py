@@ -67,16 +67,19 @@ class Star:
 
 
 def customer_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid customers with their valid default address, or a flag saying they have none."""
     shop = Shop(spark, tables_dir)
     return dimensions.customer_with_address(shop.staged_shoppers(), shop.staged_addresses())
 
 
 def product_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with their category and supplier, flagged when a parent is missing."""
     shop = Shop(spark, tables_dir)
     return dimensions.product_flatten(shop.products(), shop.categories(), shop.merchants())
 
 
 def category_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dot-joined code path, depth and root of every category reachable from a root."""
     shop = Shop(spark, tables_dir)
     return dimensions.category_path(spark, shop.categories())
 
@@ -94,24 +97,29 @@ def order_customer_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per valid order with line, payment and shipment measures and the as-of customer key."""
     return Star(spark, tables_dir).order_fact_full().select(*ORDER_FACT_COLUMNS)
 
 
 def order_item_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per valid line of a fact order, with as-of customer and product keys."""
     return Star(spark, tables_dir).order_item_fact()
 
 
 def sales_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line-grain wide table with customer, product and calendar attributes and value bands."""
     star = Star(spark, tables_dir)
     return dimensions.sales_wide_table(star.order_item_fact(), star.order_fact_full(), star.versions(),
                                        star.shop.products(), star.calendar())
 
 
 def order_operations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery speed and an issue flag (return, delay or failed payment) per fact order."""
     return dimensions.order_operations(Star(spark, tables_dir).order_fact_full())
 
 
 def current_state_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line-grain star on natural keys with current customer region and product category."""
     return Star(spark, tables_dir).current_state_star()
 
 
