@@ -6,20 +6,63 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurano.llm import packing, sharding
+from kurano.llm import decontamination, packing, pii, sharding, toxicity, vectors
 from kurano.sources.tables import read_table
 
 SHARDS = 8
 SHUFFLE_KEY = 20240229
+TOXIC_FROM = 0.3
+#: Set KURANO_PSEUDONYM_KEY to a secret of your own; this one is public.
+PUBLIC_KEY = "not a secret: set your own"
 
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def pseudonym_key() -> bytes:
+    return os.environ.get("KURANO_PSEUDONYM_KEY", PUBLIC_KEY).encode()
+
+
+def _fold(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document toxic? A quarter of the documents teaches
+    nothing, so that the scores can be measured on it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = toxicity.train(docs.where(~held_out), read_table(spark, tables_dir, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, exactly."""
+    table = vectors.quantise(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 64)
+    return vectors.top_k(table, "vec_id % 20 = 0", 20)
+
+
+def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced."""
+    return pii.pseudonymise(read_table(spark, tables_dir, "documents"), pseudonym_key())
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten words in a row of a test item, and of which items?"""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(read_table(spark, tables_dir, "benchmark"), window=10)
+    ids = F.array_join(F.array_sort(F.transform("found.items", lambda i: i.cast("string"))), ",")
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which shard and slot does each document take in the training shuffle?
     Shards hold equal numbers of rows, give or take one."""
