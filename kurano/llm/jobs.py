@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurano.llm import decontamination, packing, pii, sharding, toxicity, vectors
+from kurano.llm import decontamination, language_model, packing, pii, sharding, toxicity, vectors
 from kurano.sources.tables import read_table
 
 SHARDS = 8
@@ -31,6 +31,15 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document under a language model of the others? A seventh
+    of the documents is held out, to compare models on text they have not seen."""
+    scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), _fold(7) == 2)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document toxic? A quarter of the documents teaches
     nothing, so that the scores can be measured on it."""

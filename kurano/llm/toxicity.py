@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kurano.llm.text import LOWER
+from kurano.session import cut_lineage
 
 #: a sign and the letters it may stand for
 LOOKALIKES = {
@@ -155,54 +156,66 @@ def _regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(docs: DataFrame, labels: DataFrame, most_words: int = 200_000, most_rows: int = 50_000) -> Model:
+def _labelled(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
+    """``text, toxic`` of about ``most_rows`` labelled documents at most, equal texts
+    once. Only ids and text hashes are shuffled; the bounded choice is then
+    sent to where the texts are."""
+    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(known, "doc_id")
+    distinct = texts.groupBy("hash").agg(F.max(F.struct("toxic", "doc_id")).alias("row")).select("hash", "row.*")
+    distinct = cut_lineage(distinct)
+    part = min(1.0, most_rows / max(1, distinct.count()))
+    chosen = distinct.where(F.pmod("hash", F.lit(1 << 20)) < math.ceil(part * (1 << 20)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
+
+
+def train(docs: DataFrame, labels: DataFrame, most_words: int = 200_000, most_rows: int = 100_000) -> Model:
     """Learns from the documents of ``docs`` that ``labels`` (doc_id, toxic) covers.
 
-    Character and word counts cover all of them; equal texts count once. The
-    ``most_words`` words most often seen in toxic documents are kept, and the
-    four regression weights are fitted on about ``most_rows`` of the labelled
-    documents. Rows whose label is neither 0 nor 1 teach nothing. Without
-    labels of both kinds every text scores the share of toxic documents.
+    The character model covers all of ``docs``. Words and regression learn from
+    about ``most_rows`` labelled documents, chosen by a hash of their text; equal texts
+    count once, as toxic if any copy is. Of the words seen in two toxic documents or
+    more, the ``most_words`` most frequent are kept. Rows whose label is neither 0
+    nor 1 teach nothing. Without labels of both kinds every text scores the
+    share of toxic documents.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     trigrams = character_trigrams(docs)
-    shared = spark.sparkContext.broadcast(trigrams)
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-
-    @F.arrow_udf("array<string>")
-    def words_of(texts: pa.Array) -> pa.Array:
-        decoder = Decoder(shared.value)
-        return pa.array([sorted(decoder.words(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
-
-    taught = docs.select("doc_id", "text").join(known, "doc_id").dropDuplicates(["text"]).select("text", "toxic")
-    toxic = F.col("toxic").cast("long")
-    sums = taught.agg(F.count("*"), F.coalesce(F.sum(toxic), F.lit(0))).first()
+    taught = _labelled(docs, labels, most_rows)
+    sums = taught.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = (sums[1] + 0.5) / (sums[0] + 1)
-    counts = (
-        taught.select(F.explode(words_of("text")).alias("word"), toxic.alias("toxic"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-        .where("t > 1")
-    )
-    table = counts.orderBy(F.desc("t"), "c", "word").limit(most_words).toPandas()
-    words = dict(zip(table["word"], zip(table["t"].astype(int), table["c"].astype(int), strict=True), strict=True))
-    model = Model(trigrams, words, share, np.array([0.0, 0.0, 0.0, math.log(share / (1 - share))]))
+    model = Model(trigrams, {}, share, np.array([0.0, 0.0, 0.0, math.log(share / (1 - share))]))
     if not 0 < sums[1] < sums[0]:
         return model
-    rows = spark.sparkContext.broadcast(model)
+
+    def counts(rows: DataFrame, among: set[str] | None) -> DataFrame:
+        """Number of documents with each word, of those in ``among`` if given."""
+        shared = context.broadcast((trigrams, among))
+
+        @F.arrow_udf("array<string>")
+        def words_of(texts: pa.Array) -> pa.Array:
+            chars, wanted = shared.value
+            decoder = Decoder(chars)
+            found = (decoder.words(t) for t in texts.to_pylist())
+            return pa.array([sorted(w & wanted if wanted is not None else w) for w in found], pa.list_(pa.string()))
+
+        return rows.select(F.explode(words_of("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+
+    toxic = counts(taught.where("toxic = 1"), None).where("n > 1").orderBy(F.desc("n"), "word").limit(most_words)
+    in_toxic = {r.word: r.n for r in toxic.collect()}
+    in_clean = {r.word: r.n for r in counts(taught.where("toxic = 0"), set(in_toxic)).collect()}
+    model.words = {w: (n, in_clean.get(w, 0)) for w, n in in_toxic.items()}
+    shared_model = context.broadcast(model)
 
     @F.arrow_udf("array<double>")
     def features_of(texts: pa.Array, labels: pa.Array) -> pa.Array:
-        m = rows.value
+        m = shared_model.value
         decoder = Decoder(m.trigrams)
         pairs = zip(texts.to_pylist(), labels.to_pylist(), strict=True)
         return pa.array([m.features(decoder.words(t), y) for t, y in pairs], pa.list_(pa.float64()))
 
-    part = min(1.0, most_rows / sums[0])
-    sample = taught.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20)))
-    fitted = sample.select(features_of("text", "toxic").alias("x"), "toxic").toPandas()
-    if fitted["toxic"].nunique() == 2:
-        model.weights = _regression(np.stack(fitted["x"].to_list()), fitted["toxic"].to_numpy(float))
+    fitted = taught.select(features_of("text", "toxic").alias("x"), "toxic").toPandas()
+    model.weights = _regression(np.stack(fitted["x"].to_list()), fitted["toxic"].to_numpy(float))
     return model
 
 
