@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurano.llm import decontamination, language_model, packing, pii, sharding, toxicity, vectors
+from kurano.llm import decontamination, language_model, near_duplicates, packing, pii, sharding, toxicity, vectors
 from kurano.sources.tables import read_table
 
 SHARDS = 8
@@ -31,6 +31,12 @@ def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
 
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are copies of one another, give or take a few words? Linked
+    are documents that share 85 % of their four-word sequences."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), n=4, percent=85)
+
+
 def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document under a language model of the others? A seventh
     of the documents is held out, to compare models on text they have not seen."""
