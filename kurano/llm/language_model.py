@@ -11,7 +11,7 @@ no context is hot, and frequent words still say something about what follows.
 
 What every task holds has a fixed size: the words that make up more than a 2**-20th
 of the corpus, at most 2**20 of them, with exact counts, and the mean counts of all
-others in at most 2**21 buckets.
+others in at most 2**19 buckets.
 """
 
 from __future__ import annotations
@@ -108,21 +108,21 @@ def vocabulary(training: DataFrame) -> Vocabulary:
     counts = cut_lineage(counts)
     tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(1, -(-tokens >> 20))
-    frequent = counts.where(F.col("n") >= least).toPandas()  # at most 2**20 rows
-    rare = words - len(frequent)
-    size = min(1 << 21, 1 << max(0, rare - 1).bit_length())
+    frequent = counts.where(F.col("n") >= least).toArrow()  # at most 2**20 rows
+    rare = words - frequent.num_rows
+    size = min(1 << 19, 1 << max(0, rare - 1).bit_length())
     # an unsigned remainder, as numpy takes it of the same bits; size is a power of two
     bucket = F.col("word").bitwiseAND(F.lit(size - 1))
     sums = counts.where(F.col("n") < least).groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("n"), F.count("*").alias("w"))
-    table = sums.toPandas()  # at most 2**21 rows
+    table = sums.toArrow()  # at most 2**19 rows
     mass, kinds = np.ones(size), np.ones(size)
-    at = table["bucket"].to_numpy(np.int64)
-    mass[at] += table["n"].to_numpy(float)
-    kinds[at] += table["w"].to_numpy(float)  # one more, for a word never seen
-    hashes = frequent["word"].to_numpy(np.int64).view(np.uint64)
+    at = table["bucket"].to_numpy()
+    mass[at] += table["n"].to_numpy()
+    kinds[at] += table["w"].to_numpy()  # one more, for a word never seen
+    hashes = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return Vocabulary(
-        tokens, words, hashes[order], frequent["n"].to_numpy(np.int64)[order],
+        tokens, words, hashes[order], frequent["n"].to_numpy()[order],
         to_code(np.log10(mass / kinds / (tokens + size))),
     )
 
