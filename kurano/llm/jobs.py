@@ -15,6 +15,7 @@ from kurano.sources.tables import read_table
 SHARDS = 8
 SHUFFLE_KEY = 20240229
 TOXIC_FROM = 0.3
+DROP_TOXIC_FROM = 0.5
 #: Set KURANO_PSEUDONYM_KEY to a secret of your own; this one is public.
 PUBLIC_KEY = "not a secret: set your own"
 
@@ -100,3 +101,33 @@ def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
         "loss_tokens",
     )
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that are more likely clean than toxic."""
+    model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
+    return docs.where(toxicity.toxicity(docs, model) < DROP_TOXIC_FROM)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The first row of each group of near copies (five-word sequences, similarity
+    0.8 or more), whatever its doc_id. Texts without words are no copies of each other."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())  # the same on each read of a table
+    groups = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(*docs.columns)
+
+
+def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without the passages of ten words or more that test items hold."""
+    return decontamination.remove_passages(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def pseudonymise_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with personal numbers, dates and addresses replaced."""
+    return pii.pseudonymise(docs, pseudonym_key())
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents' token ids, packed into sequences of 1,024."""
+    return packing.pack_documents(docs, tokenizer_file())
