@@ -29,7 +29,7 @@ from kurano.llm.text import mix, word_hashes
 from kurano.llm.trie import SUCCESSOR_BITS, SuccessorTrie, from_code, to_code
 from kurano.session import cut_lineage
 
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 CHUNK_TOKENS = 1_000_000
 FREQUENT = 1 << 16
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -200,11 +200,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
         asked = [r for r in sent if r["priors"] is not None]
         trie = SuccessorTrie(taught(asked))
+        # all questions at once, so that the trie is read once
+        keys = np.frombuffer(b"".join(r["keys"] for r in asked), np.uint64)
+        priors = np.frombuffer(b"".join(r["priors"] for r in asked), np.uint16)
+        logs, at = trie.log10(keys, 10.0 ** from_code(priors)), 0
         for r in asked:
             sizes = np.frombuffer(r["sizes"], np.int32)
-            prior = 10.0 ** from_code(np.frombuffer(r["priors"], np.uint16))
-            logs = trie.log10(np.frombuffer(r["keys"], np.uint64), prior)
-            score = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+            own = logs[at : at + len(r["keys"]) // 8]
+            at += len(own)
+            score = np.bincount(np.repeat(np.arange(len(sizes)), sizes), own, len(sizes))
             out.append(_batch({"chunk": r["chunk"], "score": score.tobytes()}, _ANSWERS))
         asked = [r for r in sent if r["keys"] is not None and r["priors"] is None]
         words, counts = np.unique(taught(asked), return_counts=True)
