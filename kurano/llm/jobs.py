@@ -28,6 +28,12 @@ def pseudonym_key() -> bytes:
     return os.environ.get("KURANO_PSEUDONYM_KEY", PUBLIC_KEY).encode()
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Python workers live on from stage to stage and keep the memory of their largest
+    batch, so the stages of a corpus build take a thousand texts at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _fold(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts
 
@@ -105,6 +111,7 @@ def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
+    small_batches(spark)
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(toxicity.toxicity(docs, model) < DROP_TOXIC_FROM)
 
@@ -112,6 +119,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first row of each group of near copies (five-word sequences, similarity
     0.8 or more), whatever its doc_id. Texts without words are no copies of each other."""
+    small_batches(spark)
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())  # the same on each read of a table
     groups = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
@@ -120,14 +128,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of ten words or more that test items hold."""
+    small_batches(spark)
     return decontamination.remove_passages(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def pseudonymise_personal_values(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal numbers, dates and addresses replaced."""
+    small_batches(spark)
     return pii.pseudonymise(docs, pseudonym_key())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' token ids, packed into sequences of 1,024."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file())

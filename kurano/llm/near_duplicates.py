@@ -31,27 +31,29 @@ from kurano.session import cut_lineage
 
 BLOCK = 1024  # documents
 FRAGMENT = 1024  # shared n-grams counted at once
-SHARD_KEYS = 4_000_000
+SHARD_KEYS = 1_000_000
 SLOTS = 1 << 16
+TEXTS = 500  # hashed at once
 
 
 def ngram_sets(texts: Sequence[str | None], n: int) -> Iterator[np.ndarray]:
     """Sorted distinct n-gram hashes of each text; fewer words are one n-gram."""
-    words, counts = word_hashes(texts)
     factors = mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
-    grams = np.zeros(max(0, len(words) - n + 1), np.uint64)
-    for k in range(n):
-        grams = grams + words[k : k + len(grams)] * factors[k]
-    grams = mix(grams)
-    at = 0
-    for size in counts.tolist():
-        if size >= n:
-            yield np.unique(grams[at : at + size - n + 1])
-        elif size:
-            yield mix((words[at : at + size] * factors[:size]).sum(keepdims=True) + np.uint64(size))
-        else:
-            yield np.zeros(0, np.uint64)
-        at += size
+    for first in range(0, len(texts), TEXTS):
+        words, counts = word_hashes(texts[first : first + TEXTS])
+        grams = np.zeros(max(0, len(words) - n + 1), np.uint64)
+        for k in range(n):
+            grams += words[k : k + len(grams)] * factors[k]
+        grams = mix(grams)
+        at = 0
+        for size in counts.tolist():
+            if size >= n:
+                yield np.unique(grams[at : at + size - n + 1])
+            elif size:
+                yield mix((words[at : at + size] * factors[:size]).sum(keepdims=True) + np.uint64(size))
+            else:
+                yield np.zeros(0, np.uint64)
+            at += size
 
 
 def set_id(grams: np.ndarray) -> int:

@@ -54,7 +54,7 @@ class Encoder(dict):
     encoded once; any other text goes through the tokenizer whole.
     """
 
-    _MOST = 1_000_000
+    _MOST = 300_000  # about 60 MB in each Python worker
     _OTHER = re.compile("[^\t\n\r -~¡-©«-±´¶-¸»¿-ɏ‐-‧ªµº]")
     _PIECES = re.compile(
         rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+"
