@@ -17,9 +17,9 @@ from kurano.functions import band, day_of_week_sun0
 from kurano.operators.rollups import fulfillment_columns
 from kurano.operators.staging import WEEKDAY_NAMES
 
-# Spark's default limits on recursive queries, exposed as parameters.
-MAX_RECURSION_DEPTH = 100
-MAX_RECURSION_ROWS = 1_000_000
+# -1: no limit. A category tree ends at its leaves, and cycles are never reached.
+MAX_RECURSION_DEPTH = -1
+MAX_RECURSION_ROWS = -1
 
 
 def customer_with_address(staged_shoppers: DataFrame, staged_addresses: DataFrame,

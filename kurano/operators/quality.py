@@ -179,7 +179,7 @@ def scorecard(assessment_df: DataFrame, priorities: DataFrame, asset_prefix: str
     best = priorities.groupBy("data_asset").agg(
         F.min_by(F.struct("business_impact", "action", "action_priority"),
                  F.struct(F.coalesce(F.col("action_priority"), F.lit(2 ** 30)), F.col("priority_rank"))).alias("_p"))
-    j = per_table.join(F.broadcast(best), F.concat(F.lit(asset_prefix), F.col("table_name")) == F.col("data_asset"),
+    j = per_table.join(best, F.concat(F.lit(asset_prefix), F.col("table_name")) == F.col("data_asset"),
                        "left")
     avg = F.round(F.col("_avg"), 2).cast("decimal(5,2)")
     grade = F.when(avg >= 95, "EXCELLENT").when(avg >= 80, "GOOD").when(avg >= 60, "FAIR").otherwise("POOR")

@@ -45,7 +45,9 @@ def sequence_number(
     offsets = counts.select(
         "_task", *parts, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    numbered = tagged.join(offsets, ["_task", *parts], "inner").withColumn(
+    renamed = offsets.withColumnsRenamed({c: f"_of_{c}" for c in ["_task", *parts]})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in ["_task", *parts]]  # NULL keys are a group too
+    numbered = tagged.join(renamed, same, "inner").drop(*(f"_of_{c}" for c in ["_task", *parts])).withColumn(
         name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
     return numbered.drop("_mid", "_task", "_pos", "_first", "_offset")

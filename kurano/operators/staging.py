@@ -253,10 +253,11 @@ def type_flags(product_type: Column) -> tuple[Column, Column]:
 def derived_order_fields(orders: DataFrame, id_column: str = "order_id", date_column: str = "order_date",
                          width: int = 6) -> DataFrame:
     """Total = subtotal + tax + shipping, and the order number
-    ``ORD-yyyymmdd-`` followed by the id padded to ``width`` digits."""
+    ``ORD-yyyymmdd-`` followed by the id, padded to ``width`` digits if it is shorter."""
     total = F.col("subtotal") + F.col("tax_amount") + F.col("shipping_fee")
-    number = F.concat(F.lit("ORD-"), F.date_format(F.col(date_column), "yyyyMMdd"), F.lit("-"),
-                      F.lpad(F.col(id_column).cast("string"), width, "0"))
+    digits = F.col(id_column).cast("string")
+    padded = F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
+    number = F.concat(F.lit("ORD-"), F.date_format(F.col(date_column), "yyyyMMdd"), F.lit("-"), padded)
     return orders.withColumns({"computed_total": total, "computed_order_number": number})
 
 

@@ -36,8 +36,10 @@ def order_grain(star: Star, with_customer: bool = False) -> DataFrame:
 
 def metric_by_time(spark: SparkSession, tables_dir: str, grain: str = "month") -> DataFrame:
     """Revenue and order count by month (or day) of order date."""
-    dim = MONTH if grain == "month" else DAY
-    return query_metrics(order_grain(Star(spark, tables_dir)), [REVENUE, ORDER_COUNT], [dim])
+    dims = {"month": MONTH, "day": DAY}
+    if grain not in dims:
+        raise ValueError(f"unknown grain {grain!r}; use one of {', '.join(dims)}")
+    return query_metrics(order_grain(Star(spark, tables_dir)), [REVENUE, ORDER_COUNT], [dims[grain]])
 
 
 def metric_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
