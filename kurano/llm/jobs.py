@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurano.llm import decontamination, language_model, near_duplicates, packing, pii, sharding, toxicity, vectors
+from kurano.llm import decontamination, language_model, near_duplicates, packing, pii, quality, sharding, toxicity, vectors
 from kurano.sources.tables import read_table
 
 SHARDS = 8
@@ -53,6 +53,12 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents read like the trusted ones of their language?"""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return quality.classify_quality(docs, read_table(spark, tables_dir, "labels").where("quality = 1"))
+
+
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document toxic? A quarter of the documents teaches
     nothing, so that the scores can be measured on it."""

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kurano.llm import chat, decontamination, language_model, near_duplicates, packing, pii, sharding, toxicity, vectors
+from kurano.llm import chat, decontamination, language_model, near_duplicates, packing, pii, quality, sharding, toxicity, vectors
 from kurano.llm.feistel import permute, permute_secret
 
 DOCS = "doc_id long, text string, source string"
@@ -190,3 +190,14 @@ def test_removed_passages(spark, docs):
     kept = decontamination.remove_passages(found, items, window=3).first()
     assert kept.text == "Keep this ! and that ok" and kept.source == "x"
     assert decontamination.remove_passages(docs, items, window=3).count() == docs.count()
+
+
+def test_quality_keeps_text_like_the_trusted(spark, empty):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["tea", "pot", "cup", "lid"], k=30)), "en") for i in range(40)]
+    rows += [(90, "%% ## QX!! 77 ZK|| " * 9, "en"), (91, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.keep for r in quality.classify_quality(docs, docs.where("doc_id < 30")).collect()}
+    assert len(found) == 42 and not found[90] and found[91] and sum(found.values()) >= 38
+    model = np.exp(quality.kneser_ney(np.arange(quality.SYMBOLS**3) % 5)).reshape(-1, quality.SYMBOLS)
+    assert np.allclose(model.sum(axis=1), 1)
