@@ -8,6 +8,7 @@ its language.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,10 +51,11 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return np.log(_smooth(three, _smooth(two, single))).ravel()
 
 
-def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.98) -> DataFrame:
+def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.98, most_rows: int = 200_000) -> DataFrame:
     """``doc_id, lang, perplexity, keep`` for each document of ``docs`` (doc_id, text, lang).
 
-    ``trusted`` has the doc_id of trusted documents. The threshold of a language is
+    ``trusted`` has the doc_id of trusted documents; the model learns from about
+    ``most_rows`` of them at most, so that their ids go to the texts and no text is shuffled. The threshold of a language is
     the ``quantile`` of its trusted documents' perplexity; a language without any (NULL is
     one language) keeps all. NULL and empty texts are one space. Repeated rows stay.
     """
@@ -67,7 +69,9 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.98
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
 
-    texts = docs.join(known, "doc_id", "left_semi").select("text")
+    part = math.ceil(min(1.0, most_rows / max(1, known.count())) * (1 << 20))
+    taught = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part)
+    texts = docs.join(F.broadcast(taught), "doc_id", "left_semi").select("text")
     table = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SYMBOLS**3)
     counts[table["gram"].to_numpy()] = table["n"].to_numpy()
