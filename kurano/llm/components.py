@@ -1,7 +1,7 @@
 """Connected components of links between 64-bit node ids, in rounds.
 
-Each round contracts the links inside every task and then moves every node to
-its smallest neighbour. Ids are hashes, so a round leaves a fraction of the nodes.
+Each round moves every node to its smallest neighbour and then contracts the links
+inside every task. Ids are hashes, so a round leaves a fraction of the nodes.
 """
 
 from __future__ import annotations
@@ -42,8 +42,11 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (a long, b long); the component
-    is its smallest node. A node linked only with itself or NULL is left out."""
-    edges = cut_lineage(links.where("a != b").select("a", "b").mapInArrow(_contract, "a long, b long"))
+    is its smallest node. A node linked only with itself or NULL is left out.
+
+    Links are contracted after their first shuffle, not here: they often come from Python
+    themselves, and a second Python worker in the same task would double its memory."""
+    edges = cut_lineage(links.where("a != b").select("a", "b"))
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while not edges.isEmpty():
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

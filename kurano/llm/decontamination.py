@@ -157,7 +157,8 @@ def find_passages(items: DataFrame, window: int = 10, most_words: int = 5_000_00
         )
         return pa.array(rows, kind)
 
-    return find("text")
+    # Spark repeats a deterministic function in every filter and column that uses it
+    return find.asNondeterministic()("text")
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, most_hit: float = 0.5) -> DataFrame:
