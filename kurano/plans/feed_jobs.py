@@ -21,7 +21,7 @@ from kurano.plans.shop import DEFAULT_AS_OF_TS, Shop
 from kurano.session import work_area
 from kurano.sources import partitioned
 from kurano.sources.landed import TYPED_COLUMNS, classify_landed, kept_rows, quarantined_rows
-from kurano.sources.tables import distinct_by_key
+from kurano.sources.tables import distinct_by_key, table_exists
 
 SUMMARY_COLUMNS = ["customer_id", "customer_name", "order_count", "total_amount", "first_order_at",
                    "last_order_at", "merged_batch"]
@@ -29,13 +29,6 @@ APPEND_COLUMNS = [c for c in TYPED_COLUMNS if c != "loaded_at"]
 DEFAULT_VERSION = 3
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists (listing only, no footer reads)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # Schema of the appended orders table after every column has arrived; files
 # written before a column existed read NULL there.
 ORDERS_TABLE_SCHEMA = StructType([
@@ -88,7 +81,7 @@ class Feed:
         table to find it."""
         if self._applied is None:
             self._applied = {}
-            if _exists(self.spark, self.applied_path):
+            if table_exists(self.spark, self.applied_path):
                 self._applied = {r["batch_id"]: r["high_water"]
                                  for r in self.spark.read.parquet(self.applied_path).collect()}
         return dict(self._applied)

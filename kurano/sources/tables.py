@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (listing only, no footer reads)."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def first_column(df: DataFrame) -> str:
     """Name of a table's first column, used as the row id in check results."""
     return df.columns[0]

@@ -35,10 +35,10 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
 def ingest_landed_stream(spark: SparkSession, landing_dir: str, area: str, files_per_trigger: int = 1) -> None:
     """Run the stream until the files present are consumed (available-now).
 
-    Each micro-batch is typed and split into valid and quarantined rows and
-    written under ``area/bronze/batch=<id>`` and ``area/quarantine/batch=<id>``
-    with overwrite, so a micro-batch replayed after a failure replaces its own
-    output instead of adding to it. Progress lives in ``area/checkpoint``.
+    Each micro-batch is written as it came under ``area/bronze/batch=<id>`` with
+    overwrite, so a micro-batch replayed after a failure replaces its own output
+    instead of adding to it. ``ingested_orders`` types the rows and splits off the
+    invalid ones. Progress lives in ``area/checkpoint``.
     """
     stream = (spark.readStream.schema(LANDED_SCHEMA).options(**CSV_OPTIONS).option("emptyValue", "")
               .option("maxFilesPerTrigger", files_per_trigger).csv(f"{landing_dir}/*/*.csv"))

@@ -12,13 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+from kurano.sources.tables import table_exists
 
 
 def update_hour_counts(spark: SparkSession, batch: DataFrame, area: str, batch_id: int) -> None:
@@ -28,20 +24,18 @@ def update_hour_counts(spark: SparkSession, batch: DataFrame, area: str, batch_i
     recomputed and replace their folders of ``counts``."""
     keys = batch.select(F.date_trunc("hour", F.col("created_at").cast("timestamp")).alias("window_start"),
                         "order_id").distinct().withColumn("month", F.date_format("window_start", "yyyyMM"))
-    keys = keys.cache()
     months = [r[0] for r in keys.select("month").distinct().collect()]
-    seen = _read_or_none(spark, f"{area}/keys")
-    if seen is not None and months:
-        earlier = seen.filter((F.col("batch") != batch_id) & F.col("month").isin(months))
+    seen = spark.read.schema(StructType([*keys.schema.fields, StructField("batch", LongType())]))
+    if months and table_exists(spark, f"{area}/keys"):
+        earlier = seen.parquet(f"{area}/keys").filter((F.col("batch") != batch_id) & F.col("month").isin(months))
         keys = keys.join(earlier.select("window_start", "order_id"), ["window_start", "order_id"], "left_anti")
     keys.write.mode("overwrite").partitionBy("month").parquet(f"{area}/keys/batch={batch_id}")
     if months:
-        touched = spark.read.parquet(f"{area}/keys").filter(F.col("month").isin(months))
+        touched = seen.parquet(f"{area}/keys").filter(F.col("month").isin(months))
         counts = touched.groupBy("month", "window_start").agg(F.count("*").alias("order_count"))
         (counts.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
          .parquet(f"{area}/counts"))
-    keys.unpersist()
 
 
 def hourly_volume_stream(spark: SparkSession, landing_dir: str, schema, area: str,

@@ -4,7 +4,9 @@ restart and a redelivered file."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from kurano.plans import feed_jobs
@@ -56,6 +58,33 @@ def test_extract_stream_skips_a_redelivered_batch(spark, tiny):
     assert {r[0] for r in out.select("batch_id").distinct().collect()} <= {1, 2, 3, 4}
 
 
+CUSTOMERS = ("customer_id long, customer_name string, email string, phone string, registration_date date, "
+             "status string, updated_at timestamp, batch_id int, gdpr_deleted boolean")
+
+
+def _customer(customer: int, batch: int, erased: bool = False) -> tuple:
+    return (customer, f"name {batch}", None, None, None, None, None, batch, erased)  # made up for the test
+
+
+def test_extract_in_several_files_late_rows_and_a_damaged_record(spark):
+    area = _area("files")
+    first = [_customer(i, 1) for i in range(6)]
+    second = [_customer(0, 2), _customer(1, 2, erased=True), _customer(7, 2)]
+    for i, rows in enumerate([first[:2], first[2:4], second, first[4:], first[:2]]):  # the last come late or again
+        merge.apply_extract(spark, spark.createDataFrame(rows, CUSTOMERS), area, i)
+    _, path = merge._latest(spark, area)
+    state = {r.customer_id: (r.batch_id, r.erased, r.customer_name) for r in spark.read.parquet(path).collect()}
+    assert state == {0: (2, False, "name 2"), 1: (2, True, None), 7: (2, False, "name 2"),
+                     **{i: (1, False, "name 1") for i in range(2, 6)}}
+    for part in Path(f"{area}/applied").glob("*.parquet"):
+        part.write_bytes(b"damaged")
+    for checksum in Path(f"{area}/applied").glob(".*.crc"):
+        checksum.unlink()
+    with pytest.raises(Exception, match="(?i)parquet|footer|cannot read"):
+        merge.apply_extract(spark, spark.createDataFrame(second, CUSTOMERS), area, 9)
+    assert not Path(f"{area}/current/version=9").exists()
+
+
 def test_hourly_counts_equal_batch_counts(spark, tiny):
     orders = Shop(spark, tiny).raw_orders()
     area = _area("volume")
