@@ -24,22 +24,15 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
 
 
 def approx_daily_distinct(df: DataFrame, ts: str, column: str, exact_column: str,
-                          relative_error: float = 0.01, exact_below_rows: int = 10_000) -> DataFrame:
+                          relative_error: float = 0.01) -> DataFrame:
     """Per UTC day: an estimate of the distinct values of ``column`` and the
     exact distinct count of ``exact_column``.
 
-    Large days use HyperLogLog++ (relative standard deviation
-    ``relative_error``). On a small day a single register collision is already
-    a large relative error, so days with fewer than ``exact_below_rows`` rows
-    are counted exactly; that costs at most that many rows per day.
+    A theta sketch of ``k`` entries has a relative standard error of 1 / sqrt(k), and
+    is exact up to ``k`` values, so one sketch serves small and large days.
     """
+    entries = min(26, max(4, math.ceil(-2 * math.log2(relative_error))))  # as a power of two
     day = F.to_date(F.col(ts).cast("timestamp")).alias("day")
-    rows = df.select(day, column, exact_column)
-    per_day = rows.groupBy("day").agg(
-        F.approx_count_distinct(column, rsd=relative_error).alias("_approx"),
-        F.count_distinct(exact_column).alias("orders"),
-        F.count("*").alias("_rows"))
-    small = per_day.filter(F.col("_rows") < exact_below_rows).select("day")
-    exact_small = rows.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct(column).alias("_exact"))
-    return per_day.join(exact_small, "day", "left").select(
-        "day", F.coalesce("_exact", "_approx").alias("customers"), "orders")
+    return df.groupBy(day).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(column, entries)).alias("customers"),
+        F.count_distinct(exact_column).alias("orders"))

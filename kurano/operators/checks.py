@@ -250,6 +250,8 @@ def enforce_contract(df: DataFrame, contract: Contract) -> DataFrame:
     for name in actual:
         if name not in declared:
             rows.append(("extra_column", name, None))
+    in_place = zip([c for c in declared if c in actual], [c for c in actual if c in declared], strict=True)
+    rows += [("misplaced_column", name, None) for name, found in in_place if name != found]
     schema_part = spark.createDataFrame(rows, VIOLATION_SCHEMA)
     present = [c for c in contract.not_null if c in actual]
     checks = list(contract.checks)

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from kurano.operators import checks, monitors, rules
+from kurano.operators import approx, checks, monitors, rules
 from kurano.operators.checks import Contract, StatBound
 
 T = dt.datetime
@@ -84,6 +84,25 @@ def test_contract_violations(spark):
                    ("check", "total_amount > 0"): 1, ("primary_key", "order_id"): 3}
 
 
+def test_reordered_columns_break_the_contract(spark):
+    contract = Contract(columns=[("a", "int"), ("b", "int"), ("c", "int")], not_null=[], primary_key=[], checks=[])
+    swapped = spark.createDataFrame([(1, 2, 3)], "a int, c int, b int")
+    assert {tuple(r) for r in checks.enforce_contract(swapped, contract).collect()} == {
+        ("misplaced_column", "b", None), ("misplaced_column", "c", None)}
+    assert checks.enforce_contract(swapped.select("a", "b", "c"), contract).count() == 0
+
+
+def test_daily_distinct_estimates_small_and_large_days(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id AS order_id", "id % 150000 AS customer_id", "timestamp'2024-01-02 10:00:00' AS at")
+    few = spark.createDataFrame([(1, 5), (2, 5), (3, None)], "order_id long, customer_id long").selectExpr(
+        "order_id", "customer_id", "timestamp'2024-01-03 10:00:00' AS at")
+    got = {r.day.day: (r.customers, r.orders)
+           for r in approx.approx_daily_distinct(rows.union(few), "at", "customer_id", "order_id").collect()}
+    assert got[3] == (1, 3)
+    assert got[2][1] == 200_000 and abs(got[2][0] - 150_000) < 0.05 * 150_000
+
+
 def test_age_and_margin_rules_hold_for_computed_values(spark):
     # Both rules re-check values this library computes, so on any input they
     # report nothing unless the computation itself is wrong.
