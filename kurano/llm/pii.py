@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import math
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -170,8 +171,9 @@ def pseudonymise(docs: DataFrame, key: bytes, column: str = "text") -> DataFrame
         raise ValueError("the key must have 16 to 64 bytes")
 
     @F.arrow_udf("string")
-    def replace(texts: pa.Array) -> pa.Array:
+    def replace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = Pseudonyms(key)
-        return pa.array([t and names.replace(t) for t in texts.to_pylist()], pa.string())
+        for texts in batches:
+            yield pa.array([t and names.replace(t) for t in texts.to_pylist()], pa.string())
 
     return docs.withColumn(column, replace(F.col(column)))

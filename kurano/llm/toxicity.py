@@ -41,6 +41,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = re.escape("".join(LOOKALIKES))
 _DISGUISED = re.compile(rf"(?<![\w{_SIGNS}])(?=[{_SIGNS}]*[^\W\d_])[^\W_{_SIGNS}]*[{_SIGNS}][\w{_SIGNS}]*[^\W_]")
 _STRETCHED = re.compile(r"(?<!\w)[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
+_THREE_ALIKE = re.compile(r"([^\W\d_])\1\1")
+_MARKS = ".,;:?\"'"  # at the ends of a token they are punctuation
 _SPACED = re.compile(r"(?<!\w)[^\W\d_](?:[ ._-][^\W\d_]){3,}(?!\w)")
 _LONGEST = 40  # letters; longer tokens are keys and links, not words
 
@@ -60,6 +62,7 @@ class Decoder:
         counts = trigrams.reshape(SYMBOLS, SYMBOLS, SYMBOLS) + 0.1
         self.model = np.log(counts / counts.sum(axis=2, keepdims=True)).tolist()
         self.restore = lru_cache(1 << 16)(self._restore)
+        self.token_words = lru_cache(1 << 17)(self._token_words)
 
     def _restore(self, token: str) -> str:
         """Likeliest plain word. A path keeps its last two symbols; of a letter that
@@ -85,14 +88,22 @@ class Decoder:
         options = LOOKALIKES.get(sign, sign)
         return [c * k for c in options for k in ((n,) if n < 3 else (1, 2))]
 
+    def _token_words(self, token: str) -> frozenset[str]:
+        """Words of a stretch without white space, restored ones included."""
+        disguised = {m[0] for m in _DISGUISED.finditer(token)} | {m[0] for m in _STRETCHED.finditer(token)}
+        return frozenset(_WORD.findall(token)) | {self.restore(t) for t in disguised if len(t) <= _LONGEST}
+
     def words(self, text: str | None) -> set[str]:
-        """Distinct lower-case words, restored ones included."""
+        """Distinct lower-case words, restored ones included. Tokens of letters alone
+        are words as they stand; only the others are looked at closely."""
         lower = (text or "").lower()
-        found = set(_WORD.findall(lower))
-        disguised = {m[0] for m in _DISGUISED.finditer(lower)}
-        disguised |= {m[0] for m in _STRETCHED.finditer(lower)}
-        disguised |= {re.sub(r"[ ._-]", "", m[0]) for m in _SPACED.finditer(lower)}
-        return found | {self.restore(t) for t in disguised if len(t) <= _LONGEST}
+        tokens = {t.strip(_MARKS) for t in set(lower.split())}
+        found = {t for t in tokens if t.isalpha()}
+        stretched = _STRETCHED.finditer(" ".join(found)) if _THREE_ALIKE.search(lower) else ()
+        restored = {self.restore(m[0]) for m in stretched if len(m[0]) <= _LONGEST}
+        found = found.union(restored, *map(self.token_words, tokens - found))
+        spaced = {re.sub(r"[ ._-]", "", m[0]) for m in _SPACED.finditer(lower)}
+        return found | {self.restore(t) for t in spaced if len(t) <= _LONGEST}
 
 
 def character_trigrams(texts: DataFrame) -> np.ndarray:
@@ -193,11 +204,13 @@ def train(docs: DataFrame, labels: DataFrame, most_words: int = 200_000, most_ro
         shared = context.broadcast((trigrams, among))
 
         @F.arrow_udf("array<string>")
-        def words_of(texts: pa.Array) -> pa.Array:
+        def words_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             chars, wanted = shared.value
             decoder = Decoder(chars)
-            found = (decoder.words(t) for t in texts.to_pylist())
-            return pa.array([sorted(w & wanted if wanted is not None else w) for w in found], pa.list_(pa.string()))
+            for texts in batches:
+                found = (decoder.words(t) for t in texts.to_pylist())
+                kept = [sorted(w & wanted if wanted is not None else w) for w in found]
+                yield pa.array(kept, pa.list_(pa.string()))
 
         return rows.select(F.explode(words_of("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
@@ -225,10 +238,11 @@ def toxicity(docs: DataFrame, model: Model, column: str = "text") -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = shared.value
-        decoder = Decoder(m.trigrams)
-        x = np.array([m.features(decoder.words(t)) for t in texts.to_pylist()]).reshape(-1, FEATURES)
-        return pa.array(m.score(x))
+        decoder = Decoder(m.trigrams)  # remembers restored words from batch to batch
+        for texts in batches:
+            x = np.array([m.features(decoder.words(t)) for t in texts.to_pylist()]).reshape(-1, FEATURES)
+            yield pa.array(m.score(x))
 
     return score(F.col(column))
