@@ -46,6 +46,23 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_extracts(spark, shop.batches(), work_area(spark, "customer-history"))
 
 
+def customer_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer history with every extract delivered twice. Raises an error
+    if a second delivery changes the written table."""
+    batches, area, state = Shop(spark, tables_dir).batches(), work_area(spark, "customer-replay"), None
+    for b, extracted in extract_times(batches):
+        batch = distinct_by_key(batches.filter(F.col("batch_id") == b), ["batch_id", "customer_id"])
+        for delivery in (1, 2):
+            nxt = history.scd2_apply(state, batch, F.lit(extracted).cast("timestamp"), "customer_id", TRACKED)
+            path = f"{area}/batch={b}/delivery={delivery}"
+            nxt.select(*HISTORY_COLUMNS).write.parquet(path)
+            written = spark.read.parquet(path)
+            if delivery == 2 and not written.exceptAll(state).union(state.exceptAll(written)).isEmpty():
+                raise RuntimeError(f"the second delivery of extract {b} changed the history")
+            state = written
+    return state
+
+
 def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current version of each customer under business column names."""
     h = customer_history(spark, tables_dir)

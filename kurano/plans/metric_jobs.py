@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kurano.operators import marts
 from kurano.operators.metrics import LINE, Derived, Dimension, Metric, Ratio, query_metrics
+from kurano.plans.mart_jobs import CUSTOMER_NET_VALUE_SQL
+from kurano.plans.shop import Shop
 from kurano.plans.star_jobs import Star
 
 REVENUE = Metric("revenue", "sum", "total_amount")
@@ -93,6 +98,46 @@ def metric_chart_query(spark: SparkSession, tables_dir: str, min_customers: int
         order_by=[F.col("revenue").desc(), F.col("prefecture").asc_nulls_last()], limit=k)
 
 
+def metric_pivot_query(spark: SparkSession, tables_dir: str, years: tuple[int, ...] = (2023, 2024, 2025),
+                       k: int = 500) -> DataFrame:
+    """Order counts and average order values by year for the ``k`` paying customers
+    with most orders. Filter, sort and limit act on whole customers and come before
+    the pivot, so only those customers' orders are turned into columns."""
+    shop = Shop(spark, tables_dir)
+    value = marts.customer_net_value(shop.shoppers(), shop.open_orders(), shop.payments())
+    top = value.filter("lifetime_value > 0").orderBy(F.desc("total_orders"), "customer_id").limit(k).select(
+        "customer_id", "total_orders", "lifetime_value")
+    year = F.year("order_date")
+    counts = [F.count_if(year == y).alias(f"orders_{y}") for y in years]
+    sums = [F.sum(F.when(year == y, F.col("total_amount"))).cast("double").alias(f"_sum_{y}") for y in years]
+    by_year = shop.open_orders().join(top.select("customer_id"), "customer_id", "left_semi").groupBy(
+        "customer_id").agg(*counts, *sums)
+    return top.join(by_year, "customer_id", "left").select(
+        *top.columns, *[F.coalesce(f"orders_{y}", F.lit(0).cast("bigint")).alias(f"orders_{y}") for y in years],
+        *[F.try_divide(f"_sum_{y}", f"orders_{y}").alias(f"avg_order_value_{y}") for y in years],
+    ).orderBy(F.desc("total_orders"), "customer_id")
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str, last_month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Which share of the customers registered in a month orders in each month after
+    it? Months without orders are listed with 0."""
+    star = Star(spark, tables_dir)
+    last = F.lit(last_month)
+    members = star.shop.shoppers().select(
+        "customer_id", F.trunc("registration_date", "month").alias("cohort_month")).filter(
+        F.col("cohort_month") < last).distinct()
+    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    months = F.sequence(F.add_months("cohort_month", 1), last, F.expr("interval 1 month"))
+    ordered = order_grain(star).select("customer_id", F.trunc("order_date", "month").alias("order_month")).distinct()
+    active = ordered.join(members, "customer_id").groupBy("cohort_month", "order_month").agg(
+        F.count("*").alias("_active"))
+    grid = sizes.withColumn("order_month", F.explode(months)).join(active, ["cohort_month", "order_month"], "left")
+    since = 12 * (F.year("order_month") - F.year("cohort_month")) + F.month("order_month") - F.month("cohort_month")
+    customers = F.coalesce("_active", F.lit(0).cast("bigint"))
+    return grid.select(
+        "cohort_month", "order_month", since.cast("int").alias("months_since"), "cohort_size",
+        customers.alias("active_customers"), (customers / F.col("cohort_size")).alias("retention_rate"))
+
 
 # Reference SQL (DuckDB, tables as views under their names).
 
@@ -169,3 +214,29 @@ p AS (SELECT p.product_id, k.category_name FROM catalog_products p
 SELECT p.category_name, sum(l.line_total) AS item_revenue, sum(l.quantity) AS items_sold
 FROM l LEFT JOIN p USING (product_id) GROUP BY 1
 """
+
+METRIC_PIVOT_QUERY_SQL = f"""
+WITH t AS (SELECT customer_id, total_orders, lifetime_value FROM ({CUSTOMER_NET_VALUE_SQL}) WHERE lifetime_value > 0
+           ORDER BY total_orders DESC, customer_id LIMIT 500),
+o AS (SELECT DISTINCT order_id, customer_id, year(order_date) AS y, total_amount FROM shop_orders
+      WHERE order_status NOT IN ('cancelled', 'refunded'))
+SELECT t.customer_id, t.total_orders, t.lifetime_value,
+       count(*) FILTER (y = 2023) AS orders_2023, count(*) FILTER (y = 2024) AS orders_2024,
+       count(*) FILTER (y = 2025) AS orders_2025,
+       CAST(sum(o.total_amount) FILTER (y = 2023) AS DOUBLE) / count(*) FILTER (y = 2023) AS avg_order_value_2023,
+       CAST(sum(o.total_amount) FILTER (y = 2024) AS DOUBLE) / count(*) FILTER (y = 2024) AS avg_order_value_2024,
+       CAST(sum(o.total_amount) FILTER (y = 2025) AS DOUBLE) / count(*) FILTER (y = 2025) AS avg_order_value_2025
+FROM t LEFT JOIN o USING (customer_id) GROUP BY ALL
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', registration_date) AS DATE) AS c FROM shoppers
+           WHERE registration_date < DATE '2025-12-01'),
+g AS (SELECT c, n, CAST(unnest(generate_series(c + INTERVAL 1 MONTH, TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS DATE)
+      AS om FROM (SELECT c, count(*) AS n FROM m GROUP BY c)),
+a AS (SELECT m.c, CAST(date_trunc('month', o.order_date) AS DATE) AS om, count(DISTINCT customer_id) AS k
+      FROM ({_VALID_ORDERS}) o JOIN m USING (customer_id) GROUP BY 1, 2)
+SELECT g.c AS cohort_month, g.om AS order_month, CAST(date_diff('month', g.c, g.om) AS INTEGER) AS months_since,
+       g.n AS cohort_size, coalesce(a.k, 0) AS active_customers, coalesce(a.k, 0) / g.n AS retention_rate
+FROM g LEFT JOIN a ON a.c = g.c AND a.om = g.om
+"""

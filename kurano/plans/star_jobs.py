@@ -72,6 +72,19 @@ def customer_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.customer_with_address(shop.staged_shoppers(), shop.staged_addresses())
 
 
+def order_customer_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order with the customer version valid at its exact time; orders outside
+    every version stay, without one."""
+    star = Star(spark, tables_dir)
+    orders = star.shop.orders().select("order_id", "customer_id", F.col("created_at").alias("ordered_at"))
+    v = star.versions().select(F.col("customer_id").alias("_customer"), "version_key", "customer_name",
+                               F.col("status").alias("customer_status"), "valid_from", "valid_to")
+    at = (F.col("customer_id") == F.col("_customer")) & (F.col("valid_from") <= F.col("ordered_at")) & (
+        F.col("ordered_at") < F.col("valid_to"))
+    return orders.join(v, at, "left").select(
+        "order_id", "customer_id", "ordered_at", "version_key", "customer_name", "customer_status", "valid_from")
+
+
 def product_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products with their category and supplier, flagged when a parent is missing."""
     shop = Shop(spark, tables_dir)
@@ -278,3 +291,10 @@ SELECT i.order_item_id, i.order_id, i.customer_id, v.customer_name, i.product_id
 FROM items i JOIN v ON v.version_key = i.customer_version_key JOIN catalog_products p ON p.product_id = i.product_key
 JOIN fact f ON f.order_id = i.order_id
 """
+
+ORDER_CUSTOMER_AT_TIME_SQL = f"""
+SELECT o.order_id, o.customer_id, o.t AS ordered_at, v.version_key, v.customer_name, v.status AS customer_status,
+       v.valid_from
+FROM (SELECT DISTINCT order_id, customer_id, timezone('UTC', created_at) AS t FROM shop_orders) o
+LEFT JOIN ({HISTORY_STATE_SQL}) v ON v.customer_id = o.customer_id AND v.valid_from <= o.t AND o.t < v.valid_to
+"""

@@ -18,6 +18,10 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 CASES = [
+    ("metric_pivot_query", kj.metric_pivot_query, kj.METRIC_PIVOT_QUERY_SQL),
+    ("cohort_retention", kj.cohort_retention, kj.COHORT_RETENTION_SQL),
+    ("order_customer_at_time", sj.order_customer_at_time, sj.ORDER_CUSTOMER_AT_TIME_SQL),
+    ("customer_history_replay", hj.customer_history_replay, hj.CUSTOMER_HISTORY_SNAPSHOT_SQL),
     ("stage_shoppers", st.stage_shoppers, st.STAGE_SHOPPERS_SQL),
     ("customer_age", st.customer_age, st.CUSTOMER_AGE_SQL),
     ("stage_addresses", st.stage_addresses, st.STAGE_ADDRESSES_SQL),
