@@ -93,7 +93,8 @@ def order_basket_summary(orders: DataFrame, lines: DataFrame, products: DataFram
     return j.select(
         "order_id", "customer_id", "created_at", F.col("order_cost").cast("decimal(20,2)").alias("order_cost"),
         "line_count", "food_count", "drink_count", (F.col("food_count") > 0).alias("is_food_order"),
-        (F.col("drink_count") > 0).alias("is_drink_order"), "customer_order_number",
+        (F.col("drink_count") > 0).alias("is_drink_order"),
+        F.col("customer_order_number").cast("int").alias("customer_order_number"),
     )
 
 
@@ -303,7 +304,9 @@ def product_sales_lifecycle(valid_products: DataFrame, item_facts: DataFrame, as
     abc = band(F.col("_desc_rank"), [("<=", 0.2, "A"), ("<=", 0.5, "B")], "C")
     return ranked.select(
         "product_id", "order_count", "customer_count", "units_sold", "sales", "first_sale_date", "last_sale_date",
-        "days_since_last_sale", "lifecycle", "sales_rank", "units_rank", "customer_rank", "sales_percent_rank",
+        "days_since_last_sale", "lifecycle", "sales_rank",
+        F.col("units_rank").cast("int").alias("units_rank"), F.col("customer_rank").cast("int").alias("customer_rank"),
+        "sales_percent_rank",
         abc.alias("abc_class"),
     )
 

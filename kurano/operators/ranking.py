@@ -28,7 +28,7 @@ def sequence_number(
     partition_by: Sequence[str] = (),
     name: str = "row_number",
 ) -> DataFrame:
-    """``row_number() over (partition by ... order by ...)``, skew-safe.
+    """``row_number() over (partition by ... order by ...)`` as bigint, skew-safe.
 
     ``order_by`` must be a total order within each partition (add the key as
     the last tie-breaker) so the numbering is deterministic.
@@ -46,9 +46,11 @@ def sequence_number(
         "_task", *parts, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     renamed = offsets.withColumnsRenamed({c: f"_of_{c}" for c in ["_task", *parts]})
+    if not parts:
+        renamed = F.broadcast(renamed)  # one row per task
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in ["_task", *parts]]  # NULL keys are a group too
     numbered = tagged.join(renamed, same, "inner").drop(*(f"_of_{c}" for c in ["_task", *parts])).withColumn(
-        name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
+        name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1
     )
     return numbered.drop("_mid", "_task", "_pos", "_first", "_offset")
 
