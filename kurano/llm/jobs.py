@@ -83,11 +83,11 @@ def pseudonymise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold ten words in a row of a test item, and of which items?"""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = decontamination.find_passages(read_table(spark, tables_dir, "benchmark"), window=10)
-    ids = F.array_join(F.array_sort(F.transform("found.items", lambda i: i.cast("string"))), ",")
-    return docs.select("doc_id", found.alias("found")).select(
-        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
-        F.sha2(ids, 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"),
+    found = decontamination.find_passages(docs, read_table(spark, tables_dir, "benchmark"), window=10)
+    ids = F.array_join(F.array_sort(F.transform("_found.items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "_found.n_words", "_found.n_hit", F.size("_found.items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"), (F.col("_found.n_hit") > 0).alias("contaminated"),
     )
 
 

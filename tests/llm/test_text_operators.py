@@ -192,6 +192,21 @@ def test_removed_passages(spark, docs):
     assert decontamination.remove_passages(docs, items, window=3).count() == docs.count()
 
 
+def test_passages_in_parts_equal_those_in_one(spark, docs):
+    rng = random.Random(6)
+    items = [(k, " ".join(rng.choices("abc", k=n))) for k, n in enumerate([2, 5, 0, 40, 3, 7, 4])]
+    items = spark.createDataFrame([*items, (7, None), (None, "a b c")], "item_id long, text string")
+    rows = [(k, " ".join(rng.choices("abcz", k=30)), "x") for k in range(40)]
+    texts = docs.union(spark.createDataFrame([*rows, rows[0]], DOCS))
+
+    def found(most_words: int) -> list[str]:
+        return sorted(map(str, decontamination.find_passages(texts, items, 4, most_words).collect()))
+
+    assert found(9) == found(1000)
+    removed = [decontamination.remove_passages(texts, items, 4, most_words=n).collect() for n in (9, 1000)]
+    assert sorted(map(str, removed[0])) == sorted(map(str, removed[1])) and len(removed[0]) > docs.count()
+
+
 def test_quality_keeps_text_like_the_trusted(spark, empty):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(["tea", "pot", "cup", "lid"], k=30)), "en") for i in range(40)]
