@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurano.llm import decontamination, language_model, near_duplicates, packing, pii, quality, sharding, toxicity, vectors
+from kurano.session import work_area
 from kurano.sources.tables import read_table
 
 SHARDS = 8
@@ -126,7 +127,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """The first row of each group of near copies (five-word sequences, similarity
     0.8 or more), whatever its doc_id. Texts without words are no copies of each other."""
     small_batches(spark)
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())  # the same on each read of a table
+    # written once: another read may split the files otherwise and number the rows anew
+    path = f"{work_area(spark, 'numbered')}/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
     groups = near_duplicates.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), n=5, percent=80)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
     return numbered.join(first, "_row", "left_semi").select(*docs.columns)

@@ -12,8 +12,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kurano.llm import chat, decontamination, language_model, near_duplicates, packing, pii, quality, sharding, toxicity, vectors
+from kurano.llm import (
+    chat,
+    decontamination,
+    jobs,
+    language_model,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    sharding,
+    toxicity,
+    vectors,
+)
 from kurano.llm.feistel import permute, permute_secret
+from kurano.session import cut_lineage
 
 DOCS = "doc_id long, text string, source string"
 
@@ -66,6 +79,26 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_of_each_group_stays_however_files_are_split(spark, tmp_path, monkeypatch):
+    rows = [(i, f"one two three four five six {i // 2}", "a") for i in range(40)]
+    spark.createDataFrame(rows, DOCS).repartition(8).write.parquet(f"{tmp_path}/docs")
+    find = near_duplicates.near_duplicates
+
+    def then_split_otherwise(*args, **options):
+        found = cut_lineage(find(*args, **options))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+        return found
+
+    monkeypatch.setattr(near_duplicates, "near_duplicates", then_split_otherwise)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    try:
+        kept = jobs.keep_one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(r.text for r in kept) == sorted({text for _, text, _ in rows})
+
+
 def test_language_model_prefers_seen_text(spark, docs, empty):
     scored = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") == 2).collect()}
     assert scored[2].held_out and scored[2].score > scored[2].base_score
