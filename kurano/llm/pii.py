@@ -51,6 +51,19 @@ def _account_rest(account: str) -> int:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
 
 
+def _find_accounts(text: str) -> Iterator[re.Match]:
+    """Valid account numbers. Capitals and digits after a number look like more of
+    it, so of each candidate the longest valid part that ends at a space counts."""
+    at = 0
+    while m := _ACCOUNT.search(text, at):
+        ends = [m.end(), *(i for i in range(m.end() - 1, m.start(), -1) if text[i] == " ")]
+        parts = (_ACCOUNT.fullmatch(text, m.start(), end) for end in ends)
+        valid = next((p for p in parts if p and _account_rest(p[0].replace(" ", "")) == 1), None)
+        if valid:
+            yield valid
+        at = valid.end() if valid else m.start() + 1
+
+
 class Pseudonyms:
     """Replaces personal values in texts under one key."""
 
@@ -84,8 +97,6 @@ class Pseudonyms:
 
     def _account(self, m: re.Match) -> str:
         account = m[0].replace(" ", "")
-        if _account_rest(account) != 1:
-            return m[0]
         body = account[:2] + "00" + self.permuted(account[4:], b"account")
         fresh = iter(f"{body[:2]}{98 - _account_rest(body):02d}{body[4:]}")
         return "".join(c if c == " " else next(fresh) for c in m[0])
@@ -139,18 +150,18 @@ class Pseudonyms:
         what one pass has put in is not looked at by the next."""
         rules = []
         if "@" in text:
-            rules.append((_EMAIL, self._email))
+            rules.append((_EMAIL.finditer, self._email))
         if re.search(r"\d{2}", text):
             rules += [
-                (_ACCOUNT, self._account), (_SECRET, self._secret), (_ADDRESS, self._address),
-                (_DATE, self._date), (_NUMBER, self._number),
+                (_find_accounts, self._account), (_SECRET.finditer, self._secret), (_ADDRESS.finditer, self._address),
+                (_DATE.finditer, self._date), (_NUMBER.finditer, self._number),
             ]
         parts = [(text, True)]  # (piece, still open)
-        for pattern, pseudonym in rules:
+        for find, pseudonym in rules:
             out: list[tuple[str, bool]] = []
             for piece, is_open in parts:
                 at = 0
-                for m in pattern.finditer(piece) if is_open else ():
+                for m in find(piece) if is_open else ():
                     if (new := pseudonym(m)) != m[0]:
                         out += [(piece[at : m.start()], True), (new, False)]
                         at = m.end()

@@ -201,6 +201,17 @@ def test_pseudonyms_keep_format_and_links(spark, docs):
     assert pii.pseudonymise(docs, b"0123456789abcdef").where("text is null").count() == 1
 
 
+def test_account_numbers_before_capitals_and_digits():
+    # made-up personal values
+    names = pii.Pseudonyms(b"0123456789abcdef")
+    account = "DE89370400440532013000"
+    new = names.replace(account)
+    assert new != account
+    assert names.replace(f"{account} EUR 500") == f"{new} EUR 500"
+    assert names.replace(f"AB12 {account} PAID") == f"AB12 {new} PAID"
+    assert names.replace(f"{account} 4111111111111111") == f"{new} {names.replace('4111111111111111')}"
+
+
 def test_passages_equal_brute_force():
     rng = random.Random(3)
     for _ in range(200):
