@@ -3,7 +3,8 @@
 A disguised word is a noisy copy of a plain one: letters become look-alike
 signs, are repeated, masked or set apart. Each such token becomes a lattice of
 the letters it may stand for, and a Viterbi search under a character trigram
-model picks the likeliest word. The classifier then sees plain and restored
+model picks the likeliest word. In a run of letters set apart, any gap may also end a
+word; the same search, with the frequencies of known words, finds where. The classifier then sees plain and restored
 words alike.
 
 The classifier weighs each word by how often labelled documents with it are
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -39,33 +40,52 @@ FEATURES = 4
 
 _WORD = re.compile(r"[^\W\d_]+")
 _SIGNS = re.escape("".join(LOOKALIKES))
-_DISGUISED = re.compile(rf"(?<![\w{_SIGNS}])(?=[{_SIGNS}]*[^\W\d_])[^\W_{_SIGNS}]*[{_SIGNS}][\w{_SIGNS}]*[^\W_]")
+_DISGUISED = re.compile(rf"(?<![\w{_SIGNS}])(?=[{_SIGNS}]*[^\W\d_])[^\W_{_SIGNS}]*[{_SIGNS}][\w{_SIGNS}]*")
 _STRETCHED = re.compile(r"(?<!\w)[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")
 _THREE_ALIKE = re.compile(r"([^\W\d_])\1\1")
 _MARKS = ".,;:?\"'"  # at the ends of a token they are punctuation
-_SPACED = re.compile(r"(?<!\w)[^\W\d_](?:[ ._-][^\W\d_]){3,}(?!\w)")
-_LONGEST = 40  # letters; longer tokens are keys and links, not words
+_SPACED = re.compile(rf"(?<!\w)(?:[^\W_]|[{_SIGNS}])(?:[ ._-][^\W_]|[ ._-][{_SIGNS}]){{3,}}(?!\w)")
+_LONG_REPEAT = re.compile(r"(.)\1{3,}")
+_PUNCTUATION = "".join(s for s in LOOKALIKES if not s.isdigit())  # at the end of a word it may be just that
+_LONGEST = 40  # letters, repeated ones shortened; longer tokens are keys and links, not words
+_LONGEST_APART = 20
+_UNKNOWN = 0.01  # share of words that are not known
 
 _SYMBOL = np.zeros(256, np.int32)
 _SYMBOL[list(LETTERS.encode())] = np.arange(1, 27)
 _SYMBOL[128:] = 27
+_SYMBOL_OF = {c: i for i, c in enumerate(LETTERS, 1)}
 
 
-def _symbol(letter: str) -> int:
-    return LETTERS.find(letter) + 1 if letter in LETTERS else 27
+def _readings(token: str) -> Iterator[str]:
+    """The token, and what is left of it if signs at its end are punctuation."""
+    token = _LONG_REPEAT.sub(r"\1\1\1", token).rstrip("_")
+    while token and len(token) <= _LONGEST:
+        yield token
+        if token[-1] not in _PUNCTUATION:
+            break
+        token = token[:-1]
 
 
 class Decoder:
-    """Restores disguised words under log probabilities of character trigrams."""
+    """Restores disguised words under log probabilities of character trigrams. ``known``
+    words and their counts help to tell words apart whose letters are set apart."""
 
-    def __init__(self, trigrams: np.ndarray) -> None:
+    def __init__(self, trigrams: np.ndarray, known: Mapping[str, int] | None = None) -> None:
+        self.known = known or {}
+        self.total = sum(self.known.values()) or 1
         counts = trigrams.reshape(SYMBOLS, SYMBOLS, SYMBOLS) + 0.1
         self.model = np.log(counts / counts.sum(axis=2, keepdims=True)).tolist()
-        self.restore = lru_cache(1 << 16)(self._restore)
+        self.likeliest = lru_cache(1 << 16)(self._likeliest)
         self.token_words = lru_cache(1 << 17)(self._token_words)
 
-    def _restore(self, token: str) -> str:
-        """Likeliest plain word. A path keeps its last two symbols; of a letter that
+    def restore(self, token: str) -> str:
+        if token.isalpha() and not _THREE_ALIKE.search(token):
+            return token
+        return self.likeliest(token)[1]
+
+    def _likeliest(self, token: str) -> tuple[float, str]:
+        """Likeliest plain word and its log probability. A path keeps its last two symbols; of a letter that
         stands three times or more, one or two are kept."""
         runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", token)]
         best = {(0, 0): (0.0, "")}
@@ -75,13 +95,13 @@ class Decoder:
                 for letters in self._spellings(sign, n):
                     x, y, total = a, b, score
                     for letter in letters:
-                        s = _symbol(letter)
+                        s = _SYMBOL_OF.get(letter, 27)
                         total += self.model[x][y][s]
                         x, y = y, s
                     if (x, y) not in fresh or total > fresh[x, y][0]:
                         fresh[x, y] = (total, word + letters)
             best = fresh
-        return max((score + self.model[a][b][0], word) for (a, b), (score, word) in best.items())[1]
+        return max((score + self.model[a][b][0], word) for (a, b), (score, word) in best.items())
 
     @staticmethod
     def _spellings(sign: str, n: int) -> list[str]:
@@ -91,7 +111,24 @@ class Decoder:
     def _token_words(self, token: str) -> frozenset[str]:
         """Words of a stretch without white space, restored ones included."""
         disguised = {m[0] for m in _DISGUISED.finditer(token)} | {m[0] for m in _STRETCHED.finditer(token)}
-        return frozenset(_WORD.findall(token)) | {self.restore(t) for t in disguised if len(t) <= _LONGEST}
+        return frozenset(_WORD.findall(token)) | {self.restore(r) for t in disguised for r in _readings(t)}
+
+    def _spaced_words(self, run: str) -> set[str]:
+        """Words of single letters and signs set apart: as one, and split where that is likeliest."""
+        run = _LONG_REPEAT.sub(r"\1\1\1", run[::2])
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")]  # up to each letter: score, last word's start, last word
+        for end in range(1, len(run) + 1):
+            options = []
+            for start in range(max(0, end - _LONGEST_APART), end):
+                score, word = self.likeliest(run[start:end])
+                chance = _UNKNOWN * math.exp(score) + self.known.get(word, 0) / self.total
+                options.append((best[start][0] + math.log(chance + 1e-300), start, word))
+            best.append(max(options))
+        found, end = set(map(self.restore, _readings(run))), len(run)
+        while end:
+            _, end, word = best[end]
+            found.add(word)
+        return found
 
     def words(self, text: str | None) -> set[str]:
         """Distinct lower-case words, restored ones included. Tokens of letters alone
@@ -100,10 +137,10 @@ class Decoder:
         tokens = {t.strip(_MARKS) for t in set(lower.split())}
         found = {t for t in tokens if t.isalpha()}
         stretched = _STRETCHED.finditer(" ".join(found)) if _THREE_ALIKE.search(lower) else ()
-        restored = {self.restore(m[0]) for m in stretched if len(m[0]) <= _LONGEST}
+        restored = {self.restore(r) for m in stretched for r in _readings(m[0])}
         found = found.union(restored, *map(self.token_words, tokens - found))
-        spaced = {re.sub(r"[ ._-]", "", m[0]) for m in _SPACED.finditer(lower)}
-        return found | {self.restore(t) for t in spaced if len(t) <= _LONGEST}
+        spaced = {m[0] for m in _SPACED.finditer(lower)}
+        return found.union(*(self._spaced_words(run) for run in spaced if any(map(str.isalpha, run))))
 
 
 def character_trigrams(texts: DataFrame) -> np.ndarray:
@@ -138,6 +175,9 @@ class Model:
     share: float
     weights: np.ndarray
 
+    def decoder(self) -> Decoder:
+        return Decoder(self.trigrams, {w: t + c for w, (t, c) in self.words.items()})
+
     def features(self, words: Iterable[str], label: int | None = None) -> list[float]:
         """Log odds of the strongest word, of the next, how many are strong, 1.
         A training document's own label is taken out of its words' counts."""
@@ -199,31 +239,31 @@ def train(docs: DataFrame, labels: DataFrame, most_words: int = 200_000, most_ro
     if not 0 < sums[1] < sums[0]:
         return model
 
-    def counts(rows: DataFrame, among: set[str] | None) -> DataFrame:
+    def counts(rows: DataFrame, among: dict[str, int] | None) -> DataFrame:
         """Number of documents with each word, of those in ``among`` if given."""
         shared = context.broadcast((trigrams, among))
 
         @F.arrow_udf("array<string>")
         def words_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             chars, wanted = shared.value
-            decoder = Decoder(chars)
+            decoder = Decoder(chars, wanted)
             for texts in batches:
                 found = (decoder.words(t) for t in texts.to_pylist())
-                kept = [sorted(w & wanted if wanted is not None else w) for w in found]
+                kept = [sorted(w & wanted.keys() if wanted is not None else w) for w in found]
                 yield pa.array(kept, pa.list_(pa.string()))
 
         return rows.select(F.explode(words_of("text")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
     toxic = counts(taught.where("toxic = 1"), None).where("n > 1").orderBy(F.desc("n"), "word").limit(most_words)
     in_toxic = {r.word: r.n for r in toxic.collect()}
-    in_clean = {r.word: r.n for r in counts(taught.where("toxic = 0"), set(in_toxic)).collect()}
+    in_clean = {r.word: r.n for r in counts(taught.where("toxic = 0"), in_toxic).collect()}
     model.words = {w: (n, in_clean.get(w, 0)) for w, n in in_toxic.items()}
     shared_model = context.broadcast(model)
 
     @F.arrow_udf("array<double>")
     def features_of(texts: pa.Array, labels: pa.Array) -> pa.Array:
         m = shared_model.value
-        decoder = Decoder(m.trigrams)
+        decoder = m.decoder()
         pairs = zip(texts.to_pylist(), labels.to_pylist(), strict=True)
         return pa.array([m.features(decoder.words(t), y) for t, y in pairs], pa.list_(pa.float64()))
 
@@ -240,7 +280,7 @@ def toxicity(docs: DataFrame, model: Model, column: str = "text") -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = shared.value
-        decoder = Decoder(m.trigrams)  # remembers restored words from batch to batch
+        decoder = m.decoder()  # remembers restored words from batch to batch
         for texts in batches:
             x = np.array([m.features(decoder.words(t)) for t in texts.to_pylist()]).reshape(-1, FEATURES)
             yield pa.array(m.score(x))

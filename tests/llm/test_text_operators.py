@@ -126,6 +126,22 @@ def test_toxicity_restores_disguised_words(spark):
     assert untaught.words == {}
 
 
+def test_toxicity_restores_words_set_apart(spark):
+    # made-up insult and texts
+    rng = random.Random(8)
+    plain = ["table", "garden", "river", "window", "letter", "summer", "what", "you", "a"]
+    rows = [(i, " ".join(rng.choices(plain, k=12)) + (f" moldwart {i}" if i % 3 == 0 else f" {i}")) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic")))
+    disguised = [
+        "what a m o l d w a r t", "y o u m o l d w a r t", "m 0 l d w 4 r t", "a m o l d w a r + !", "you moldwar+",
+        "m o l d w w w w a r t", "mold" + "w" * 60 + "art",
+    ]
+    asked = spark.createDataFrame([(t,) for t in [*disguised, "w h a t a t a b l e", "1 2 3 4 5"]], "text string")
+    toxic = {r.text for r in asked.where(toxicity.toxicity(asked, model) > 0.5).collect()}
+    assert toxic == set(disguised)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(size=5)]) for i in range(200)]
