@@ -9,7 +9,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurano.llm import decontamination, language_model, near_duplicates, packing, pii, quality, sharding, toxicity, vectors
+from kurano.llm import (
+    decontamination,
+    language_model,
+    lexical,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    repeats,
+    sharding,
+    toxicity,
+    vectors,
+)
 from kurano.session import work_area
 from kurano.sources.tables import read_table
 
@@ -92,6 +104,20 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rank_documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which 20 documents match the words of each test item best?"""
+    return lexical.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without what an earlier one says in the same 50 bytes?"""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which shard and slot does each document take in the training shuffle?
     Shards hold equal numbers of rows, give or take one."""
