@@ -34,8 +34,7 @@ BLOCK_BYTES = 8_000_000
 SHARD_ANCHORS = 400_000
 LAST_ID = np.iinfo(np.int64).max  # stands for a NULL doc_id
 BLOCK_BITS = np.uint64(16)
-SEGMENT = np.dtype([("doc", "<i8"), ("row", "<i8"),  # row: the block, then the place in it
-                    ("anchor", "<u8"), ("start", "<u4"), ("count", "<u4")])
+SEGMENT = {"doc": "<i8", "row": "<i8", "anchor": "<u4", "start": "<u4", "count": "<u4"}  # row: block, place in it
 SPAN = np.dtype([("row", "<i8"), ("start", "<u4"), ("end", "<u4")])
 FACTORS = mix(np.arange(1, 3, dtype=np.uint64)) | np.uint64(1)
 
@@ -165,6 +164,14 @@ def repeated(data: np.ndarray, at: np.ndarray, doc: np.ndarray, anchor: np.ndarr
     return found
 
 
+def _packed(values: np.ndarray | bytes) -> bytes:
+    return pa.compress(np.frombuffer(values, np.uint8) if isinstance(values, bytes) else values, "zstd", asbytes=True)
+
+
+def _unpacked(packed: list[bytes], sizes: list[int]) -> bytes:
+    return b"".join(pa.decompress(p, n, "zstd", asbytes=True) for p, n in zip(packed, sizes, strict=True) if n)
+
+
 def _runs(row: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
     """Spans of bytes that windows cover, windows given in order."""
     spans = np.zeros(0, SPAN)
@@ -264,33 +271,40 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         spans = _runs(rows[text[seg]][found], (at - np.repeat(offset - start, count))[found], length)
         left = np.bincount(seg[~found], minlength=len(text)) > 0
         go = np.flatnonzero(elsewhere & left)
-        sent = np.zeros(len(go), SEGMENT)
-        sent["doc"], sent["row"], sent["anchor"] = ids[text[go]], rows[text[go]], anchor[go]
-        sent["start"], sent["count"] = start[go], count[go]
+        sent = {"doc": ids[text[go]], "row": rows[text[go]], "anchor": anchor[go] >> BLOCK_BITS & np.uint64(0xFFFFFFFF),
+                "start": start[go], "count": count[go]}
         shard = (anchor[go] >> BLOCK_BITS) % np.uint64(shards)
         order = np.argsort(shard, kind="stable")
         edges = np.flatnonzero(np.append(True, np.diff(shard[order]) != 0))[: len(order)]
         out = []
         for part in np.split(order, edges[1:]) if len(order) else ():
             pick = _spread(offset[go[part]], count[go[part]] + length - 1)
-            out.append((int(shard[part[0]]), sent[part].tobytes(), data[pick].tobytes(), b""))
-        out.append((key[0].as_py() % shards, b"", b"", spans.tobytes()))
-        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            fields = b"".join(sent[f][part].astype(kind).tobytes() for f, kind in SEGMENT.items())
+            out.append((int(shard[part[0]]), len(part), _packed(fields), len(pick), _packed(data[pick]), b""))
+        out.append((key[0].as_py() % shards, 0, b"", 0, b"", spans.tobytes()))
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]
         return pa.table([pa.array(list(c), k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
-                        ["shard", "segments", "data", "spans"])
+                        ["shard", "n", "segments", "size", "data", "spans"])
 
     def compare(table: pa.Table) -> pa.Table:
         """Sort the suffixes of a shard; the spans to remove, to their blocks."""
-        sent = np.frombuffer(b"".join(table["segments"].to_pylist()), SEGMENT)
-        data = np.frombuffer(b"".join([*table["data"].to_pylist(), bytes(8)]), np.uint8)
-        count = sent["count"].astype(np.int64)
+        numbers, each = table["n"].to_pylist(), sum(np.dtype(k).itemsize for k in SEGMENT.values())
+        sent: dict[str, list[np.ndarray]] = {f: [np.zeros(0, np.int64)] for f in SEGMENT}
+        for packed, n in zip(table["segments"].to_pylist(), numbers, strict=True):
+            fields, at = _unpacked([packed], [n * each]), 0
+            for f, kind in SEGMENT.items():
+                sent[f].append(np.frombuffer(fields, kind, n, at).astype(np.int64))
+                at += n * np.dtype(kind).itemsize
+        doc, row, near, start, count = (np.concatenate(sent[f]) for f in SEGMENT)
+        texts = _unpacked(table["data"].to_pylist(), table["size"].to_pylist())
+        data = np.frombuffer(texts + bytes(8), np.uint8)
         sizes = count + length - 1
         offset = np.cumsum(sizes) - sizes
-        seg = np.repeat(np.arange(len(sent)), count)
+        seg = np.repeat(np.arange(len(count)), count)
         at = _spread(offset, count)
-        found = repeated(data, at, sent["doc"][seg], sent["anchor"][seg], length)
-        place = (at - np.repeat(offset, count) + np.repeat(sent["start"].astype(np.int64), count))[found]
-        spans = _runs(sent["row"][seg[found]], place, length)
+        found = repeated(data, at, doc[seg], near[seg], length)
+        place = (at - np.repeat(offset, count) + np.repeat(start, count))[found]
+        spans = _runs(row[seg[found]], place, length)
         spans = np.concatenate([spans, np.frombuffer(b"".join(table["spans"].to_pylist()), SPAN)])
         return pa.Table.from_batches([_by_key(spans, spans["row"] >> 32, "block")])
 
@@ -322,7 +336,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     # one shuffle of the texts by block serves both steps that need them
     by_block = texts.groupBy("block")
     sent = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        send, "shard long, segments binary, data binary, spans binary")
+        send, "shard long, n long, segments binary, size long, data binary, spans binary")
     spans = sent.groupBy("shard").applyInArrow(compare, "block int, data binary")
     return by_block.cogroup(spans.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, spans array<array<long>>, kept binary")
