@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +53,12 @@ class Encoder(dict):
     Byte-level BPE never merges across the pieces of its split pattern. For
     texts of Latin letters the pattern is applied here and each new piece is
     encoded once; any other text goes through the tokenizer whole.
+
+    Pieces are remembered in two generations: when the younger is full it becomes the
+    older one, and what is still in use moves over, so frequent pieces are never forgotten.
     """
 
-    _MOST = 300_000  # about 60 MB in each Python worker
+    _MOST = 600_000  # in each generation; about 120 MB in each Python worker
     _OTHER = re.compile("[^\t\n\r -~¡-©«-±´¶-¸»¿-ɏ‐-‧ªµº]")
     _PIECES = re.compile(
         rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s0-9{_LETTERS}]+|\s+(?!\S)|\s+"
@@ -67,20 +71,35 @@ class Encoder(dict):
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        self[piece] = ids = self._ids(piece)
+        self[piece] = ids = self._older.get(piece) or self._ids(piece)
         return ids
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode the pieces not seen before in one call."""
+        new = [p for p in pieces if p not in self and p not in self._older]
+        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self[piece] = pack(f"<{len(found.ids)}I", *found.ids)
+
+    def encode_all(self, texts: Sequence[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        for first in range(0, len(texts), 256):
+            some = texts[first : first + 256]
+            pieces = [None if not t.isascii() and self._OTHER.search(t) else self._PIECES.findall(t) for t in some]
+            if len(self) > self._MOST:
+                self._older = dict(self)
+                self.clear()
+            self._learn(set().union(*(p for p in pieces if p)))
+            for text, own in zip(some, pieces, strict=True):
+                yield self._ids(text) if own is None else b"".join(map(self.__getitem__, own))
+
     def encode(self, text: str) -> bytes:
-        if not text.isascii() and self._OTHER.search(text):
-            return self._ids(text)
-        if len(self) > self._MOST:
-            self.clear()
-        return b"".join(map(self.__getitem__, self._PIECES.findall(text)))
+        return next(self.encode_all([text]))
 
 
 @lru_cache(maxsize=2)
@@ -104,7 +123,12 @@ class _Packer:
     def add(self, doc_id: int, ids: bytes, prompt: int) -> None:
         most, total = 4 * self.limits.tokens, len(ids) // 4
         for at in range(0, len(ids), most):
-            self.pieces.append((doc_id, at // 4, ids[at : at + most], total, prompt))
+            piece = (doc_id, at // 4, ids[at : at + most], total, prompt)
+            if len(piece[2]) == most and self._loss(piece) <= self.limits.loss_tokens:  # a sequence by itself
+                self.rows.append((*piece[:2], self.limits.tokens, *piece[2:4], self._loss(piece), self.next_id, 0))
+                self.next_id += 1
+            else:
+                self.pieces.append(piece)
 
     def _cut(self, piece: tuple, room: tuple[int, int]) -> int:
         """How many leading tokens of a piece fit."""
@@ -173,19 +197,19 @@ def pack_documents(
         raise ValueError("every limit must be at least 1")
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_path).encode
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder(tokenizer_path).encode_all
         packer = _Packer(bounds, TaskContext.get().partitionId() << 36)
         for batch in batches:
-            prompts = batch.column("prompt")
-            for doc_id, text, first in zip(batch.column("doc_id"), batch.column("text"), prompts, strict=True):
-                head = encode(first.as_py() or "")
-                packer.add(doc_id.as_py(), head + encode(text.as_py() or "") + end, len(head) // 4)
-                if len(packer.pieces) >= 2 * WAITING:
+            heads = encode([t or "" for t in batch.column("prompt").to_pylist()])
+            bodies = encode([t or "" for t in batch.column("text").to_pylist()])
+            for doc_id, head, body in zip(batch.column("doc_id").to_pylist(), heads, bodies, strict=True):
+                packer.add(doc_id, head + body + end, len(head) // 4)
+                if len(packer.pieces) >= 2 * WAITING or len(packer.rows) >= 2 * WAITING:
                     packer.pack(WAITING)
                     yield packer.take()
         packer.pack(0)
         yield packer.take()
 
     first = F.col(prompt) if prompt else F.lit(None).cast("string")
-    return docs.select("doc_id", "text", first.alias("prompt")).mapInArrow(pack, SCHEMA)
+    return docs.select("doc_id", "text", first.alias("prompt")).mapInArrow(pack_partition, SCHEMA)
