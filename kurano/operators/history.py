@@ -7,6 +7,7 @@ the same plan reads. No table format is needed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -135,29 +136,55 @@ def change_counts(before: DataFrame | None, after: DataFrame, key: str, ignore:
 
 
 def change_log_entries(source: DataFrame, key: str, batch_id: int, erase: Column | None,
-                       payload: Sequence[str]) -> DataFrame:
+                       payload: Sequence[str], committed_at: Column | None = None) -> DataFrame:
     """Change-log rows of one merge: an upsert per kept source row (its
-    ``payload`` columns), a delete per erased key."""
+    ``payload`` columns), a delete per erased key, and when the merge was committed."""
     erase_flag = F.coalesce(erase, F.lit(False)) if erase is not None else F.lit(False)
     return source.select(
         F.col(key),
         F.lit(batch_id).alias("batch_id"),
+        (F.lit(None) if committed_at is None else committed_at).cast("timestamp").alias("committed_at"),
         F.when(erase_flag, "delete").otherwise("upsert").alias("op"),
         F.struct(*[F.col(c) for c in payload]).alias("payload"),
     )
 
 
-def state_as_of(log: DataFrame, key: str, batch_id: int) -> DataFrame:
+def state_as_of(log: DataFrame, key: str, batch_id: int | None) -> DataFrame:
     """Table contents after ``batch_id``, rebuilt from the change log: the last
     entry per key up to that batch, deletes dropped."""
     last = (
-        log.filter(F.col("batch_id") <= batch_id)
+        log.filter(F.col("batch_id") <= F.lit(batch_id))
         .groupBy(key)
         .agg(F.max_by(F.struct("op", "payload"), F.col("batch_id")).alias("_last"))
     )
     return last.filter(F.col("_last.op") == "upsert").select(key, "_last.payload.*")
 
 
+def state_at_time(log: DataFrame, key: str, at: dt.datetime) -> DataFrame:
+    """Table contents at the moment ``at``, with ``committed_at`` of the merge that made them:
+    the highest batch committed at or before it. Before the first commit there are no rows."""
+    seen = log.filter(F.col("committed_at") <= F.lit(at)).agg(F.max(F.struct("batch_id", "committed_at")).alias("last"))
+    last = seen.first()["last"]  # one small row
+    batch_id, committed_at = (last["batch_id"], last["committed_at"]) if last else (None, None)
+    return state_as_of(log, key, batch_id).withColumn("committed_at", F.lit(committed_at).cast("timestamp"))
+
+
+def erase_keys(table: DataFrame, keys: DataFrame, key: str, path: str) -> DataFrame:
+    """Write ``table`` to ``path`` without the rows of ``keys``, and count what went.
+
+    One row: rows_before, rows_removed, rows_after, keys_removed. Rows without a key stay, and so do
+    repeated rows. ``path`` must not be where the table is read from. A key with very many
+    rows is counted in every task first."""
+    asked = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    table.join(asked, key, "left_anti").select(*table.columns).write.mode("overwrite").parquet(path)
+    gone = table.join(asked, key, "left_semi").groupBy(key).agg(F.count("*").alias("n"))
+    gone = gone.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows_removed"), F.count("*").alias("keys_removed"))
+    left = table.sparkSession.read.parquet(path).agg(F.count("*").alias("rows_after"))
+    return left.crossJoin(gone).select(  # one row each
+        (F.col("rows_after") + F.col("rows_removed")).alias("rows_before"), "rows_removed", "rows_after",
+        "keys_removed")
+
+
 def append_newer(target_max: object, batch: DataFrame, ts: str) -> DataFrame:
     """Rows of the batch strictly newer than the target's high-water mark
     (``None`` for an empty or absent target: take everything). The mark is a

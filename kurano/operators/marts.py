@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kurano.functions import band
 from kurano.operators import ranking
+from kurano.session import cut_lineage
 
 CLOSED_STATUSES = ["cancelled", "refunded"]
 FOOD_PREFIX = "FOD-"
@@ -98,6 +99,34 @@ def order_basket_summary(orders: DataFrame, lines: DataFrame, products: DataFram
     )
 
 
+def products_bought_together(baskets: DataFrame, part: int = 100) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than chance.
+
+    ``baskets`` has order_id and product_id; a product counts once per order. Every pair counts,
+    however rare. An order's pairs are made in tasks of ``part`` products each, so
+    an order of thousands of products does not fall to one task. Pairs are summed in every task
+    before they are shuffled."""
+    held = cut_lineage(baskets.select("order_id", "product_id").where("product_id IS NOT NULL").distinct())
+    parts = F.ceil(F.count("*") / part).cast("int").alias("parts")
+    sized = held.join(held.groupBy("order_id").agg(parts), "order_id")
+    own = F.pmod(F.xxhash64("product_id"), F.col("parts")).cast("int").alias("part")
+    a = sized.select("order_id", F.col("product_id").alias("product_a"), own)
+    b = sized.select("order_id", F.col("product_id").alias("product_b"),
+                     F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = a.join(b, ["order_id", "part"]).where("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    orders = held.groupBy("product_id").agg(F.count("*").alias("n"))
+    total = held.agg(F.count_distinct("order_id").alias("_total"))
+    of = {side: orders.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"orders_{side}"))
+          for side in "ab"}
+    together = F.col("orders_together").cast("double")
+    return pairs.join(of["a"], "product_a").join(of["b"], "product_b").crossJoin(F.broadcast(total)).select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (together / F.col("orders_a")).alias("confidence_a_to_b"),
+        (together / F.col("orders_b")).alias("confidence_b_to_a"),
+        (together * F.col("_total") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
 def customer_lifetime(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
     per_customer = orders.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("order_count"),

@@ -67,6 +67,17 @@ def _agg(m: Metric) -> Column:
     raise ValueError(f"unknown aggregation {m.agg!r}")
 
 
+def by_many(fact: DataFrame, links: DataFrame, key: str, dimension: str, measure: str) -> DataFrame:
+    """``fact`` sliced by a dimension of which a fact row may have several values, or none.
+
+    ``links`` has rows of ``key``, ``dimension`` and ``measure``. They are summed per key and value before
+    the join, so a fact row counts once for each of its values, however many links say so. Without a
+    link the dimension is NULL and the measure 0."""
+    values = links.groupBy(key, dimension).agg(F.sum(measure).alias(measure))
+    kind = values.schema[measure].dataType
+    return fact.join(values, key, "left").withColumn(measure, F.coalesce(measure, F.lit(0).cast(kind)))
+
+
 def query_metrics(
     fact: DataFrame,
     metrics: Sequence[Metric],

@@ -192,6 +192,28 @@ def baseline_z(series: DataFrame, value: str, keys: Sequence[str], det_start: dt
                                                                           F.lit(False)))
 
 
+def record_load_counts(table: DataFrame, name: str, batch: str, path: str) -> None:
+    """Store the row count of each load of ``table`` in the count history at ``path``. A load
+    that is counted again replaces its count. ``batch`` names the column with the load's number."""
+    counts = table.groupBy(F.col(batch).alias("batch_id")).agg(F.count("*").alias("row_count"))
+    (counts.withColumn("table_name", F.lit(name)).coalesce(1).write.mode("overwrite")  # one row per load
+     .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "batch_id").parquet(path))
+
+
+def load_volume_anomaly(counts: DataFrame, sensitivity: float = 3) -> DataFrame:
+    """Each load's row count against the mean and deviation of the table's earlier loads.
+
+    For tables without a usable time column; the baseline grows with every load. Without
+    two earlier loads, or if these were all alike, there is no z-score and no alarm."""
+    earlier = Window.partitionBy("table_name").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    n = F.col("row_count").cast("double")
+    known = counts.select("table_name", "batch_id", "row_count", F.avg(n).over(earlier).alias("baseline_mean"),
+                          F.stddev_samp(n).over(earlier).alias("baseline_stddev"))
+    z = F.when(F.col("baseline_stddev") != 0, (n - F.col("baseline_mean")) / F.col("baseline_stddev"))
+    return known.withColumn("z_score", z).withColumn(
+        "is_anomaly", F.coalesce(F.abs("z_score") > sensitivity, F.lit(False)))
+
+
 def volume_baseline_anomaly(spark: SparkSession, orders: DataFrame, as_of: dt.date, bucket: str = "day",
                             training_days: int = 14, detection_days: int = 2, sensitivity: float = 3,
                             seasonality: str | None = None) -> DataFrame:

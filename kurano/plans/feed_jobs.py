@@ -3,6 +3,8 @@ summary with erasure, versioned reads and scoring of the appended orders."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,7 +20,7 @@ from pyspark.sql.types import (
 from kurano.operators import history, marts, monitors
 from kurano.plans.history_jobs import batch_ids
 from kurano.plans.shop import DEFAULT_AS_OF_TS, Shop
-from kurano.session import work_area
+from kurano.session import cut_lineage, work_area
 from kurano.sources import partitioned
 from kurano.sources.landed import TYPED_COLUMNS, classify_landed, kept_rows, quarantined_rows
 from kurano.sources.tables import distinct_by_key, table_exists
@@ -27,6 +29,7 @@ SUMMARY_COLUMNS = ["customer_id", "customer_name", "order_count", "total_amount"
                    "last_order_at", "merged_batch"]
 APPEND_COLUMNS = [c for c in TYPED_COLUMNS if c != "loaded_at"]
 DEFAULT_VERSION = 3
+DEFAULT_MOMENT = dt.datetime(2025, 12, 15, tzinfo=dt.timezone.utc)
 
 
 # Schema of the appended orders table after every column has arrived; files
@@ -122,7 +125,40 @@ class Feed:
             self.append_batch(b)
         return self.orders_table()
 
+    # -- repair --------------------------------------------------------------------
+    def backfill(self) -> DataFrame:
+        """Add the valid orders that the newest-only rule left out, and report each day that
+        gains any: orders before, added and after, and the amount added.
+
+        Missing rows go into their day folders as new files; no existing file is touched. They are
+        fixed before the write, so the report describes this run. After a crash a
+        rerun adds only what is still missing, and a second run adds nothing."""
+        table = self.orders_table()
+        day = F.to_date("ordered_at").alias("order_day")
+        missing = self.load().select(*APPEND_COLUMNS).join(table.select("order_id"), "order_id", "left_anti")
+        missing = cut_lineage(missing)
+        added = missing.groupBy(day).agg(F.count("*").alias("orders_added"), F.sum("order_total").alias("amount_added"))
+        # only the folders of days that gain something are read
+        held = table.join(added.select("order_day"), "order_day", "left_semi").groupBy("order_day").agg(
+            F.count("*").alias("held"))
+        before = F.coalesce("held", F.lit(0).cast("bigint"))
+        report = cut_lineage(added.join(held, "order_day", "left").select(
+            "order_day", before.alias("orders_before"), "orders_added",
+            (before + F.col("orders_added")).alias("orders_after"), "amount_added"))
+        if not missing.isEmpty():
+            partitioned.write_by_day(missing, self.orders_path, "ordered_at", mode="append")
+        return report
+
     # -- merged customer summary -------------------------------------------------
+    def commit_times(self) -> dict[int, dt.datetime]:
+        """When the last input of each batch arrived: its merge is committed then."""
+        landed = self.shop.landed().select(
+            F.col("load_batch").alias("batch_id"), F.timestamp_millis("loaded_at_ms").alias("t"))
+        extracts = self.shop.batches().select("batch_id", F.col("extracted_at").alias("t"))
+        rows = landed.unionByName(extracts).groupBy("batch_id").agg(F.unix_micros(F.max("t")).alias("t")).collect()
+        start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return {r["batch_id"]: start + dt.timedelta(microseconds=r["t"]) for r in rows if r["t"] is not None}
+
     def merge_all(self) -> list[str]:
         """Apply each customer extract in order, merging the per-customer
         order summary as of that batch; write every version and a change log.
@@ -137,6 +173,7 @@ class Feed:
             F.max("ordered_at").alias("hi")).write.mode("overwrite").parquet(partial_path)
         partials = self.spark.read.parquet(partial_path)
         batches = self.shop.batches()
+        committed = self.commit_times()
         target, paths = None, []
         for b in batch_ids(batches):
             src = distinct_by_key(batches.filter(F.col("batch_id") == b), ["batch_id", "customer_id"])
@@ -150,7 +187,8 @@ class Feed:
                 "first_order_at", "last_order_at", F.lit(b).alias("merged_batch"), "gdpr_deleted")
             erase = F.col("gdpr_deleted")
             log = history.change_log_entries(source, "customer_id", b, erase,
-                                             [c for c in SUMMARY_COLUMNS if c != "customer_id"])
+                                             [c for c in SUMMARY_COLUMNS if c != "customer_id"],
+                                             F.lit(committed.get(b)))
             log.write.mode("overwrite").parquet(f"{self.area}/customer_orders_log/batch_id={b}")
             nxt = history.merge_upsert(target, source, "customer_id", erase)
             path = f"{self.area}/customer_orders/version={b}"
@@ -184,6 +222,21 @@ def state_as_of(spark: SparkSession, tables_dir: str, batch: int = DEFAULT_VERSI
     return history.state_as_of(log, "customer_id", batch).select(*SUMMARY_COLUMNS)
 
 
+def state_at_time(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_MOMENT) -> DataFrame:
+    """The merged summary as it stood at a moment, by the commit times in the change log."""
+    feed = Feed(spark, tables_dir)
+    feed.merge_all()
+    log = spark.read.parquet(f"{feed.area}/customer_orders_log")
+    return history.state_at_time(log, "customer_id", at).select(*SUMMARY_COLUMNS, "committed_at")
+
+
+def late_orders_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each day gains when late orders are added to the appended orders table."""
+    feed = Feed(spark, tables_dir)
+    feed.append_all()
+    return feed.backfill()
+
+
 def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inserted, updated and deleted customers of each merge batch."""
     feed = Feed(spark, tables_dir)
@@ -358,6 +411,31 @@ CUSTOMER_ORDERS_MERGE_SQL = f"WITH {_MERGE_CHAIN} SELECT * FROM t4"
 STATE_AS_OF_SQL = f"WITH {_MERGE_CHAIN} SELECT * FROM t{DEFAULT_VERSION}"
 
 
+def _committed(b: int) -> str:
+    return f"""greatest(
+    (SELECT make_timestamp(max(loaded_at_ms) * 1000) FROM landed_orders WHERE load_batch = {b}),
+    (SELECT max(timezone('UTC', extracted_at)) FROM shopper_batches WHERE batch_id = {b}))"""
+
+
+STATE_AT_TIME_SQL = f"""
+WITH {_MERGE_CHAIN},
+commits AS ({" UNION ALL ".join(f"SELECT {b} AS batch_id, {_committed(b)} AS committed_at" for b in range(1, 5))}),
+last AS (SELECT * FROM commits WHERE committed_at <= TIMESTAMP '2025-12-15 00:00:00' ORDER BY batch_id DESC LIMIT 1),
+versions AS ({" UNION ALL ".join(f"SELECT *, {b} AS version FROM t{b}" for b in range(1, 5))})
+SELECT v.* EXCLUDE (version), l.committed_at FROM versions v JOIN last l ON v.version = l.batch_id
+"""
+
+LATE_ORDERS_BACKFILL_SQL = f"""
+WITH feed AS ({LANDED_ORDERS_LOAD_SQL}), held AS ({ORDERS_INCREMENTAL_APPEND_SQL}),
+added AS (SELECT CAST(ordered_at AS DATE) AS order_day, count(*) AS orders_added, sum(order_total) AS amount_added
+          FROM feed WHERE order_id NOT IN (SELECT order_id FROM held) GROUP BY 1),
+before AS (SELECT CAST(ordered_at AS DATE) AS order_day, count(*) AS n FROM held GROUP BY 1)
+SELECT order_day, coalesce(n, 0) AS orders_before, orders_added, coalesce(n, 0) + orders_added AS orders_after,
+       amount_added
+FROM added LEFT JOIN before USING (order_day)
+"""
+
+
 def _changes(b: int) -> str:
     after = f"t{b}"
     if b == 1:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kurano.operators import marts
-from kurano.operators.metrics import LINE, Derived, Dimension, Metric, Ratio, query_metrics
+from kurano.operators.metrics import LINE, Derived, Dimension, Metric, Ratio, by_many, query_metrics
 from kurano.plans.mart_jobs import CUSTOMER_NET_VALUE_SQL
 from kurano.plans.shop import Shop
 from kurano.plans.star_jobs import Star
+from kurano.sources.tables import distinct_by_key
 
 REVENUE = Metric("revenue", "sum", "total_amount")
 ORDER_COUNT = Metric("order_count", "count", "order_id")
@@ -47,6 +48,22 @@ def metric_by_time(spark: SparkSession, tables_dir: str, grain: str = "month") -
     return query_metrics(order_grain(Star(spark, tables_dir)), [REVENUE, ORDER_COUNT], [dims[grain]])
 
 
+def campaign_channel_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders, customers and discounts by campaign and sales channel. An order with two
+    campaigns counts in both, once each; orders without one have campaign NULL."""
+    shop = Shop(spark, tables_dir)
+    channel = F.get_json_object("order_metadata", "$.channel").alias("channel")
+    orders = shop.raw_orders().filter("total_amount > 0").select("order_id", "customer_id", "total_amount", channel)
+    campaign = F.upper(F.btrim(F.col("campaign_code"), F.lit(" ")))
+    redeemed = shop.table("order_promotions").select("order_id", campaign.alias("campaign"), "discount_amount")
+    sliced = by_many(distinct_by_key(orders, "order_id"), redeemed.filter("campaign <> ''"), "order_id", "campaign",
+                     "discount_amount")
+    out = query_metrics(sliced, [ORDER_COUNT, REVENUE, Metric("customers", "count_distinct", "customer_id"),
+                                 Metric("discount", "sum", "discount_amount")],
+                        [Dimension("campaign", "campaign"), Dimension("channel", "channel")])
+    return out.withColumn("discount", F.col("discount").cast("decimal(20,2)"))
+
+
 def metric_by_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and order count by customer region and month."""
     fact = order_grain(Star(spark, tables_dir), with_customer=True)
@@ -169,6 +186,17 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS metric_time, sum(total_a
 FROM ({_VALID_ORDERS}) GROUP BY 1
 """
 
+CAMPAIGN_CHANNEL_SALES_SQL = """
+WITH o AS (SELECT DISTINCT order_id, customer_id, total_amount,
+                  CASE WHEN json_valid(order_metadata) THEN json_extract_string(order_metadata, '$.channel') END AS channel
+           FROM shop_orders WHERE total_amount > 0),
+r AS (SELECT order_id, upper(trim(campaign_code, ' ')) AS campaign, sum(discount_amount) AS discount
+      FROM order_promotions WHERE trim(campaign_code, ' ') <> '' GROUP BY ALL)
+SELECT campaign, channel, count(*) AS order_count, sum(total_amount) AS revenue,
+       count(DISTINCT customer_id) AS customers, coalesce(sum(discount), 0) AS discount
+FROM o LEFT JOIN r USING (order_id) GROUP BY campaign, channel
+"""
+
 METRIC_BY_ENTITY_SQL = f"""
 SELECT c.customer_region, CAST(date_trunc('month', o.order_date) AS DATE) AS metric_time,
        sum(o.total_amount) AS revenue, count(o.order_id) AS order_count

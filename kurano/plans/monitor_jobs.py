@@ -11,6 +11,7 @@ from kurano.functions import fractional_hours
 from kurano.operators import monitors, rules
 from kurano.plans.quality_jobs import RULE_VIOLATION_COUNTS_SQL
 from kurano.plans.shop import DEFAULT_AS_OF, DEFAULT_AS_OF_TS, Shop
+from kurano.session import work_area
 
 DEFAULT_MONTH = "2025-12"
 
@@ -126,6 +127,15 @@ def volume_baseline_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitors.volume_baseline_anomaly(spark, Shop(spark, tables_dir).orders(), DEFAULT_AS_OF)
 
 
+def load_volume_anomaly(spark: SparkSession, tables_dir: str, sensitivity: float = 3) -> DataFrame:
+    """Row counts of each load of the extracts and the order feed against the table's earlier loads."""
+    shop, path = Shop(spark, tables_dir), f"{work_area(spark, 'load-counts')}/counts"
+    for name, batch in (("shopper_batches", "batch_id"), ("product_batches", "batch_id"),
+                        ("landed_orders", "load_batch")):
+        monitors.record_load_counts(shop.table(name), name, batch, path)
+    return monitors.load_volume_anomaly(spark.read.parquet(path), sensitivity)
+
+
 def freshness_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection-day longest update gaps against the training-period baseline."""
     return monitors.freshness_anomaly(spark, Shop(spark, tables_dir).raw_orders(), "updated_at", DEFAULT_AS_OF)
@@ -414,3 +424,15 @@ SELECT series.column_name, series.metric, series.b AS bucket_start, series.v AS
 FROM series LEFT JOIN s USING (column_name, metric)
 WHERE series.b >= TIMESTAMP '2025-12-30' AND series.v IS NOT NULL
 """
+
+LOAD_VOLUME_ANOMALY_SQL = """
+WITH c AS (
+  SELECT 'shopper_batches' AS table_name, batch_id, count(*) AS row_count FROM shopper_batches GROUP BY 2
+  UNION ALL SELECT 'product_batches', batch_id, count(*) FROM product_batches GROUP BY 2
+  UNION ALL SELECT 'landed_orders', load_batch, count(*) FROM landed_orders GROUP BY 2),
+b AS (SELECT *, avg(row_count) OVER w AS baseline_mean, stddev_samp(row_count) OVER w AS baseline_stddev FROM c
+      WINDOW w AS (PARTITION BY table_name ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT *, (row_count - baseline_mean) / nullif(baseline_stddev, 0) AS z_score,
+       coalesce(abs((row_count - baseline_mean) / nullif(baseline_stddev, 0)) > 3, false) AS is_anomaly
+FROM b
+"""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurano.operators import dimensions, rollups
-from kurano.plans.history_jobs import HISTORY_STATE_SQL, customer_history
+from kurano.operators import dimensions, marts, rollups
+from kurano.plans.history_jobs import HISTORY_STATE_SQL, PRODUCT_HISTORY_SNAPSHOT_SQL, customer_history, product_history
 from kurano.plans.shop import CALENDAR_END, CALENDAR_START, Shop
 
 ORDER_FACT_COLUMNS = [
@@ -55,6 +57,13 @@ class Star:
         return dimensions.order_item_fact(self.shop.staged_lines(), self.order_fact_full(),
                                           self.shop.staged_products())
 
+    def sold_lines(self) -> DataFrame:
+        """Valid lines of valid orders in the calendar, with the order date: the rows of the line fact."""
+        inside = (F.col("order_date") >= F.lit(CALENDAR_START)) & (F.col("order_date") < F.lit(CALENDAR_END))
+        orders = self.shop.orders((F.col("total_amount") > 0) & inside).select("order_id", "order_date")
+        lines = self.shop.staged_lines().filter("is_valid_record")
+        return lines.select("order_item_id", "order_id", "product_id", "unit_price").join(orders, "order_id")
+
     def customers_any_default(self) -> DataFrame:
         return dimensions.customer_with_address(self.shop.staged_shoppers(), self.shop.staged_addresses(),
                                                 require_valid_address=False)
@@ -109,6 +118,35 @@ def order_customer_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "valid_from")
 
 
+def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar of the shop's order dates, with Japanese names and fiscal years from April.
+    It spans whole years from the first order to the last."""
+    span = Shop(spark, tables_dir).raw_orders().agg(F.min("order_date"), F.max("order_date")).first()
+    if span[0] is None:
+        return dimensions.date_dimension(spark, CALENDAR_START, CALENDAR_START)
+    return dimensions.date_dimension(spark, dt.date(span[0].year, 1, 1), dt.date(span[1].year + 1, 1, 1))
+
+
+def order_item_product_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sold line with the product version valid on its order date, and how far the price paid
+    was from the list price of that day. Lines without a version stay."""
+    versions = product_history(spark, tables_dir).select(
+        "product_id", "valid_from", "valid_to", F.col("version_key").alias("product_version_key"), "category_id",
+        F.col("unit_price").alias("list_price"))
+    j = dimensions.as_of_version(Star(spark, tables_dir).sold_lines(), versions, "product_id", "order_date",
+                                 ["product_version_key", "category_id", "list_price"])
+    difference = (F.col("unit_price") - F.col("list_price")).cast("decimal(11,2)")
+    percent = F.round(difference / F.col("list_price") * 100, 2).cast("decimal(12,2)")
+    return j.select("order_item_id", "order_id", "product_id", "product_version_key", "category_id", "order_date",
+                    "unit_price", "list_price", difference.alias("price_difference"),
+                    percent.alias("price_change_percent"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products are bought in the same order, and how much more often than chance?"""
+    return marts.products_bought_together(Star(spark, tables_dir).sold_lines())
+
+
 def order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per valid order with line, payment and shipment measures and the as-of customer key."""
     return Star(spark, tables_dir).order_fact_full().select(*ORDER_FACT_COLUMNS)
@@ -265,6 +303,34 @@ SELECT order_id, customer_id, customer_version_key, date_key, order_status, subt
 FROM fact
 """
 
+_SOLD_LINES = """
+  SELECT l.order_item_id, l.order_id, l.product_id, o.order_date, l.unit_price
+  FROM order_lines l JOIN (SELECT DISTINCT order_id, order_date FROM shop_orders WHERE total_amount > 0
+       AND order_date >= DATE '2020-01-01' AND order_date < DATE '2030-12-31') o USING (order_id)
+  WHERE l.quantity > 0 AND l.unit_price > 0 AND l.line_total = l.quantity * l.unit_price
+"""
+
+ORDER_ITEM_PRODUCT_AS_OF_SQL = f"""
+WITH v AS ({PRODUCT_HISTORY_SNAPSHOT_SQL})
+SELECT l.order_item_id, l.order_id, l.product_id, v.version_key AS product_version_key, v.category_id, l.order_date,
+       l.unit_price, v.unit_price AS list_price, l.unit_price - v.unit_price AS price_difference,
+       CAST(round(CAST(l.unit_price - v.unit_price AS DECIMAL(18,2)) * 100 / v.unit_price, 2) AS DECIMAL(12,2))
+         AS price_change_percent
+FROM ({_SOLD_LINES}) l LEFT JOIN v ON v.product_id = l.product_id AND CAST(v.valid_from AS DATE) <= l.order_date
+  AND l.order_date < CAST(v.valid_to AS DATE)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH h AS (SELECT DISTINCT order_id, product_id FROM ({_SOLD_LINES})),
+n AS (SELECT product_id, count(*) AS n FROM h GROUP BY 1),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT p.*, a.n AS orders_a, b.n AS orders_b, orders_together / a.n AS confidence_a_to_b,
+       orders_together / b.n AS confidence_b_to_a,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM h) / (a.n * b.n) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b
+"""
+
 ORDER_ITEM_FACT_SQL = f"WITH {_ORDER_FACT_BODY} SELECT * FROM items"
 
 ORDER_OPERATIONS_SQL = f"""

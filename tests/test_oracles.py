@@ -18,6 +18,14 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 CASES = [
+    ("campaign_channel_sales", kj.campaign_channel_sales, kj.CAMPAIGN_CHANNEL_SALES_SQL),
+    ("state_at_time", fj.state_at_time, fj.STATE_AT_TIME_SQL),
+    ("late_orders_backfill", fj.late_orders_backfill, fj.LATE_ORDERS_BACKFILL_SQL),
+    ("customer_erasure", hj.customer_erasure, hj.CUSTOMER_ERASURE_SQL),
+    ("load_volume_anomaly", oj.load_volume_anomaly, oj.LOAD_VOLUME_ANOMALY_SQL),
+    ("products_bought_together", sj.products_bought_together, sj.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    ("product_history_snapshot", hj.product_history, hj.PRODUCT_HISTORY_SNAPSHOT_SQL),
+    ("order_item_product_as_of", sj.order_item_product_as_of, sj.ORDER_ITEM_PRODUCT_AS_OF_SQL),
     ("metric_pivot_query", kj.metric_pivot_query, kj.METRIC_PIVOT_QUERY_SQL),
     ("cohort_retention", kj.cohort_retention, kj.COHORT_RETENTION_SQL),
     ("order_customer_at_time", sj.order_customer_at_time, sj.ORDER_CUSTOMER_AT_TIME_SQL),
