@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from kurano.session import cut_lineage
+
 # A value passes when it is a hyphenated mobile number (090, 080 or 070) or a
 # hyphenated fixed-line number: 0 and one to three digits, then two groups of
 # four digits. ASCII digits only, nothing after the last digit.
@@ -161,19 +163,45 @@ def stat_expr(column: str, bound: StatBound) -> Column:
         return F.avg(c.cast("double"))
     if bound.statistic == "stddev":
         return F.stddev_samp(c.cast("double"))
-    if bound.statistic in ("quantile", "median"):
-        return F.percentile(c.cast("double"), bound.q if bound.q is not None else 0.5)
     raise ValueError(f"unknown statistic {bound.statistic!r}")
 
 
+def exact_quantile(df: DataFrame, column: str, q: float) -> DataFrame:
+    """One row with ``value``: the exact ``q`` quantile of a column by linear interpolation, NULL without values.
+
+    Values are counted, sorted over many tasks and numbered by running sums; a table of one row per
+    task says how many come before. So no task holds all values."""
+    counts = df.select(F.col(column).cast("double").alias("v")).where("v IS NOT NULL").groupBy("v").agg(
+        F.count("*").alias("n"))
+    ordered = cut_lineage(counts.orderBy("v").withColumn("task", F.spark_partition_id()))
+    sums = ordered.groupBy("task").agg(F.sum("n").alias("s"))
+    before = F.sum("s").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, 0)) - F.col("s")
+    offsets = sums.select("task", before.alias("before"), (F.sum("s").over(Window.partitionBy()) - 1).alias("last"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("task").orderBy("v"))
+    at = F.col("last") * F.lit(q)
+    rows = ordered.join(F.broadcast(offsets), "task").withColumn("end", end).withColumn("at", at)
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((place < F.col("end")) & (place >= F.col("end") - F.col("n")), F.col("v")))
+
+    low, high = F.floor("at"), F.ceil("at")
+    found = rows.agg(value_at(low).alias("low"), value_at(high).alias("high"), F.max("at").alias("at"))
+    between = (high - F.col("at")) * F.col("low") + (F.col("at") - low) * F.col("high")
+    return found.select(F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(between).alias("value"))
+
+
 def check_column_stats(tables: dict[str, DataFrame], bounds: Sequence[StatBound]) -> DataFrame:
-    """One row per bound whose statistic is NULL or outside [min, max]. All
-    bounds on one table are computed in one aggregate over one scan."""
+    """One row per bound whose statistic is NULL or outside [min, max]. Means and deviations
+    of one table are computed in one aggregate over one scan, each quantile in a pass of its own."""
     parts = []
     for name in dict.fromkeys(b.table_name for b in bounds):
         mine = [b for b in bounds if b.table_name == name]
-        row = tables[name].agg(*[stat_expr(b.column_name, b).alias(f"s{i}") for i, b in enumerate(mine)])
+        moments = {i: stat_expr(b.column_name, b).alias(f"s{i}") for i, b in enumerate(mine)
+                   if b.statistic not in ("quantile", "median")}
+        all_moments = tables[name].agg(*moments.values()) if moments else None
         for i, b in enumerate(mine):
+            row = all_moments if i in moments else exact_quantile(
+                tables[name], b.column_name, 0.5 if b.q is None else b.q).withColumnRenamed("value", f"s{i}")
             label = b.statistic if b.statistic != "quantile" else f"quantile_{b.q}"
             obs = F.col(f"s{i}")
             bad = obs.isNull()

@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 from kurano.functions import band, day_of_week_sun0
 from kurano.operators.rollups import fulfillment_columns
 from kurano.operators.staging import WEEKDAY_NAMES
+from kurano.session import cut_lineage
 
-# -1: no limit. A category tree ends at its leaves, and cycles are never reached.
-MAX_RECURSION_DEPTH = -1
-MAX_RECURSION_ROWS = -1
 
 
 def customer_with_address(staged_shoppers: DataFrame, staged_addresses: DataFrame,
@@ -69,32 +67,35 @@ def product_flatten(products: DataFrame, categories: DataFrame, merchants: DataF
     )
 
 
-def category_path(spark: SparkSession, categories: DataFrame, max_depth: int = MAX_RECURSION_DEPTH,
-                  max_rows: int = MAX_RECURSION_ROWS) -> DataFrame:
-    """Dot-joined code path from the root, depth and root id, by a recursive
-    query from the roots down. Orphans and cycles are never reached, so they
-    keep NULL path, depth and root."""
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
-    spark.conf.set("spark.sql.cteRecursionRowLimit", str(max_rows))
-    paths = spark.sql(
-        """
-        WITH RECURSIVE paths (category_id, category_path, depth, root_category_id) AS (
-            SELECT category_id, category_code, 0, category_id
-            FROM {cats} WHERE parent_category_id IS NULL
-            UNION ALL
-            SELECT c.category_id, concat(p.category_path, '.', c.category_code), p.depth + 1, p.root_category_id
-            FROM {cats} c JOIN paths p ON c.parent_category_id = p.category_id
-        )
-        SELECT category_id, category_path, depth, root_category_id FROM paths
-        """,
-        cats=categories.select("category_id", "category_code", "parent_category_id"),
-    )
+def category_path(categories: DataFrame) -> DataFrame:
+    """Dot-joined code path from the root, depth and root id of each category.
+
+    Every category knows the path up to some ancestor, at first to itself. In each round it takes
+    over what that ancestor's parent knows, which doubles the path, so a tree of 1,000 levels takes
+    ten rounds. Orphans and cycles never reach a root and keep NULL path, depth and root. A
+    missing code makes the paths through it NULL."""
+    # up: the next category above the known path, NULL once the root is reached
+    state = cut_lineage(categories.select(
+        "category_id", F.col("parent_category_id").alias("up"), F.col("category_code").alias("category_path"),
+        F.lit(0).alias("depth"), F.col("category_id").alias("root_category_id")))
+    known = 0
+    while (reached := state.where("up IS NULL").count()) > known:
+        known = reached
+        above = state.select(F.col("category_id").alias("up"), F.struct(
+            "up", "category_path", "depth", "root_category_id").alias("above"))
+        found = F.col("above").isNotNull()
+        state = cut_lineage(state.join(above, "up", "left").select(
+            "category_id",
+            F.when(found, F.col("above.up")).otherwise(F.col("up")).alias("up"),
+            F.when(found, F.concat("above.category_path", F.lit("."), "category_path")).otherwise(
+                F.col("category_path")).alias("category_path"),
+            F.when(found, F.col("above.depth") + F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
+            F.when(found, F.col("above.root_category_id")).otherwise(F.col("root_category_id")).alias(
+                "root_category_id")))
+    paths = state.where("up IS NULL").drop("up")
     return categories.select("category_id", "category_code", "parent_category_id").join(
-        paths, "category_id", "left"
-    ).select(
-        "category_id", "category_code", "parent_category_id", "category_path", F.col("depth").cast("int"),
-        "root_category_id"
-    )
+        paths, "category_id", "left").select(
+        "category_id", "category_code", "parent_category_id", "category_path", "depth", "root_category_id")
 
 
 def date_dimension(spark: SparkSession, start: dt.date, end_exclusive: dt.date) -> DataFrame:

@@ -145,8 +145,9 @@ def customer_lifetime(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def open_orders(orders: DataFrame) -> DataFrame:
-    """Orders whose status is not exactly cancelled or refunded."""
-    return orders.filter(~F.col("order_status").isin(CLOSED_STATUSES))
+    """Orders whose status is not exactly cancelled or refunded; unknown counts as open."""
+    status = F.col("order_status")
+    return orders.filter(status.isNull() | ~status.isin(CLOSED_STATUSES))
 
 
 def customer_net_value(shoppers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -92,7 +92,10 @@ def query_metrics(
 ) -> DataFrame:
     """Filter, group, aggregate, then ratios and derived metrics, having,
     sort and limit. The filter runs before aggregation (and reaches the scan
-    where it can); the limit is a top-k only when the caller asks for one."""
+    where it can); the limit is a top-k only when the caller asks for one.
+
+    ``pivot`` is a column and its values: every metric gets a column per value. ``having``,
+    sort and limit then go by each group's metrics over all values."""
     for m in metrics:
         for d in group_by:
             if m.grain == ORDER and d.grain == LINE:
@@ -103,7 +106,18 @@ def query_metrics(
     if pivot is not None:
         # Pivot values are listed by the caller, so no extra pass is needed to find them.
         column, values = pivot
-        return rows.groupBy(*keys).pivot(column, list(values)).agg(*aggs)
+        cells = query_metrics(rows, metrics, [*group_by, Dimension(column, column)], ratios=ratios, derived=derived)
+        shown = [m.name for m in (*metrics, *ratios, *derived)]
+        names = [d.name for d in group_by]
+        out = cells.groupBy(*names).pivot(column, list(values)).agg(*[F.first(n).alias(n) for n in shown])
+        if having is None and not order_by and limit is None:
+            return out
+        chosen = query_metrics(rows, metrics, group_by, None, having, ratios, derived, order_by, limit)
+        held = out.toDF(*[f"_{i}" for i in range(len(out.columns))])
+        same = [F.col(n).eqNullSafe(F.col(f"_{i}")) for i, n in enumerate(names)]  # NULL is a group too
+        joined = chosen.join(held, same)
+        joined = joined.orderBy(*order_by) if order_by else joined
+        return joined.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(out.columns)])
     out = rows.groupBy(*keys).agg(*aggs) if keys else rows.agg(*aggs)
     for r in ratios:
         out = out.withColumn(r.name, F.try_divide(F.col(r.numerator).cast("double"), F.col(r.denominator)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kurano.operators import staging
 from kurano.session import use_utc
+from kurano.sources.landed import LANDED_SCHEMA
 from kurano.sources.tables import distinct_by_key, read_table
 
 # Order columns used downstream (order_metadata is never read by a model).
@@ -71,8 +72,9 @@ class Shop:
         return distinct_by_key(raw, "order_id")
 
     def open_orders(self) -> DataFrame:
-        """Distinct headers whose status is not exactly cancelled or refunded."""
-        return self.orders(~F.col("order_status").isin("cancelled", "refunded"))
+        """Distinct headers whose status is not exactly cancelled or refunded; unknown counts as open."""
+        status = F.col("order_status")
+        return self.orders(status.isNull() | ~status.isin("cancelled", "refunded"))
 
     def lines(self) -> DataFrame:
         return self.table("order_lines")
@@ -84,7 +86,8 @@ class Shop:
         return self.table("order_shipments")
 
     def landed(self) -> DataFrame:
-        return self.table("landed_orders")
+        """The feed as declared: all text but the batch and the load time."""
+        return self.spark.read.schema(LANDED_SCHEMA).parquet(f"{self.tables_dir.rstrip('/')}/landed_orders.parquet")
 
     # staged forms
     def staged_shoppers(self, as_of=DEFAULT_AS_OF) -> DataFrame:

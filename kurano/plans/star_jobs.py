@@ -103,7 +103,7 @@ def product_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dot-joined code path, depth and root of every category reachable from a root."""
     shop = Shop(spark, tables_dir)
-    return dimensions.category_path(spark, shop.categories())
+    return dimensions.category_path(shop.categories())
 
 
 def order_customer_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

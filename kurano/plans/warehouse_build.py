@@ -1,20 +1,21 @@
-"""The full build: staging, dimensions with history, facts, marts, checks,
-then publication of every model as a table in one folder."""
+"""The full build: staging, dimensions with history, facts and marts, then checks, then
+publication of every model in one step."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurano.operators import dimensions, history, marts, staging
+from kurano.operators import checks, dimensions, history, marts, staging
 from kurano.plans import check_jobs, quality_jobs
 from kurano.plans.history_jobs import apply_extracts
 from kurano.plans.shop import DEFAULT_AS_OF, Shop
 from kurano.plans.star_jobs import ORDER_FACT_COLUMNS, Star
 from kurano.session import work_area
-from kurano.sinks import suite
+from kurano.sinks import publish, suite
 
 
 def build_models(star: Star) -> list[tuple[str, str, DataFrame]]:
@@ -37,7 +38,7 @@ def build_models(star: Star) -> list[tuple[str, str, DataFrame]]:
          dimensions.customer_with_address(shop.staged_shoppers(), shop.staged_addresses())),
         ("int_products_flat", "intermediate",
          dimensions.product_flatten(shop.products(), shop.categories(), shop.merchants())),
-        ("int_category_paths", "intermediate", dimensions.category_path(spark, shop.categories())),
+        ("int_category_paths", "intermediate", dimensions.category_path(shop.categories())),
         ("dim_dates", "marts", star.calendar()),
         ("dim_customers", "marts", star.versions()),
         ("fct_orders", "marts", facts.select(*ORDER_FACT_COLUMNS)),
@@ -59,31 +60,37 @@ def build_models(star: Star) -> list[tuple[str, str, DataFrame]]:
     ]
 
 
-def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and publish every model, run the check suite, and report each
-    published model with its row count and location."""
-    area = work_area(spark, "warehouse")
-    shop = Shop(spark, tables_dir)
-    versions = apply_extracts(spark, shop.batches(), f"{area}/snapshots/customers")
-    star = Star(spark, tables_dir, versions=versions)
-    def publish(model: tuple[str, str, DataFrame]) -> tuple[str, str, str]:
-        name, layer, df = model
-        path = f"{area}/{layer}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return name, layer, path
+def model_checks(models: dict[str, DataFrame]) -> list[suite.Check]:
+    """What every published build must keep, whatever dirt the sources hold: keys are there, once."""
+    keys = {"marts/dim_dates": "date_key", "marts/dim_customers": "version_key", "marts/fct_orders": "order_id",
+            "marts/fct_order_items": "order_item_id", "marts/product_performance": "product_id"}
+    declared = []
+    for name, key in keys.items():
+        short = name.split("/")[1]
+        declared += [
+            suite.Check(f"{short}_{key}_unique", short, lambda d, k=key: checks.check_unique(d, k), models[name]),
+            suite.Check(f"{short}_{key}_not_null", short, lambda d, k=key: checks.check_not_null(d, k), models[name])]
+    return declared
+
 
-    # Models are computed from the sources, not from each other's output, so
-    # they are published by a few concurrent jobs.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(publish, build_models(star)))
+def warehouse_build(spark: SparkSession, tables_dir: str, area: str | None = None) -> DataFrame:
+    """Build every model, check the build, then publish it as a whole; each published model with
+    its row count and location.
+
+    A build that fails its checks is not published: the error is raised and the last good build in
+    ``area`` stays current. Findings in the raw tables are stored beside it and block nothing."""
+    area = area or work_area(spark, "warehouse")
+    shop, run_id = Shop(spark, tables_dir), uuid.uuid4().hex[:12]
+    versions = apply_extracts(spark, shop.batches(), f"{area}/snapshots/customers")
+    built = build_models(Star(spark, tables_dir, versions=versions))
+    publish.publish_checked(spark, {f"{layer}/{name}": df for name, layer, df in built}, model_checks, area, run_id)
     try:
-        suite.run_suite(spark, check_jobs.default_suite(shop), f"{area}/checks", run_id="build")
+        suite.run_suite(spark, check_jobs.default_suite(shop), f"{area}/source_checks", run_id)
     except suite.CheckSuiteFailed:
-        pass
-    parts = [spark.read.parquet(p).agg(F.count("*").alias("row_count")).select(
-        F.lit(n).alias("model"), F.lit(lyr).alias("layer"), "row_count", F.lit(p).alias("path"))
-        for n, lyr, p in rows]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        pass  # stored with their rows; raw tables may be dirty
+    parts = []
+    for name, layer, _ in built:
+        path = f"{area}/run={run_id}/{layer}/{name}"
+        parts.append(spark.read.parquet(path).agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("model"), F.lit(layer).alias("layer"), "row_count", F.lit(path).alias("path")))
+    return reduce(DataFrame.unionByName, parts)

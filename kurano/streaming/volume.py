@@ -1,49 +1,46 @@
 """Hourly order counts from a stream of order rows that may arrive late by
-any amount.
+any amount, and more than once.
 
-No watermark can bound lateness here, so instead of in-memory state the
-stream keeps the (hour, order_id) keys it has seen in files partitioned by
-micro-batch and month. Each micro-batch reads only the months it touches (a
-handful of month names, the only thing collected), anti-joins its keys
-against them, writes the new keys, and rewrites the counts of those months.
+The stream itself remembers which orders it has counted: Spark keeps these keys, and the
+counts, in its state store on disk and in the checkpoint folder. No watermark can
+bound lateness here, so no key ever expires. A micro-batch reads only new files, and
+gives out only the hours that it changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from kurano.sources.tables import table_exists
-
-
-def update_hour_counts(spark: SparkSession, batch: DataFrame, area: str, batch_id: int) -> None:
-    """Apply one micro-batch. Its new keys go to ``keys/batch=<id>/month=<m>``
-    (replaced on a replay); only the months the batch touches are read back
-    (partition pruning on ``month``), and the counts of those months are
-    recomputed and replace their folders of ``counts``."""
-    keys = batch.select(F.date_trunc("hour", F.col("created_at").cast("timestamp")).alias("window_start"),
-                        "order_id").distinct().withColumn("month", F.date_format("window_start", "yyyyMM"))
-    months = [r[0] for r in keys.select("month").distinct().collect()]
-    seen = spark.read.schema(StructType([*keys.schema.fields, StructField("batch", LongType())]))
-    if months and table_exists(spark, f"{area}/keys"):
-        earlier = seen.parquet(f"{area}/keys").filter((F.col("batch") != batch_id) & F.col("month").isin(months))
-        keys = keys.join(earlier.select("window_start", "order_id"), ["window_start", "order_id"], "left_anti")
-    keys.write.mode("overwrite").partitionBy("month").parquet(f"{area}/keys/batch={batch_id}")
-    if months:
-        touched = seen.parquet(f"{area}/keys").filter(F.col("month").isin(months))
-        counts = touched.groupBy("month", "window_start").agg(F.count("*").alias("order_count"))
-        (counts.withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
-         .parquet(f"{area}/counts"))
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def hourly_volume_stream(spark: SparkSession, landing_dir: str, schema, area: str,
                          files_per_trigger: int = 16) -> DataFrame:
+    """``window_start, window_end, order_count`` after all files present are consumed.
+
+    An order counts once per hour of ``created_at``, however often its rows come. Each
+    micro-batch writes the new totals of its hours under ``area/counts/batch=<id>`` (replaced on a replay); the
+    newest total of an hour holds."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(
         f"{landing_dir}/*/*.parquet")
-    query = (stream.select("order_id", "created_at").writeStream
-             .foreachBatch(lambda b, i: update_hour_counts(spark, b, area, i))
-             .option("checkpointLocation", f"{area}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{area}/counts").select("window_start", "window_end", "order_count")
+    hour = F.date_trunc("hour", F.col("created_at").cast("timestamp")).alias("window_start")
+    counts = stream.select("order_id", hour).dropDuplicates().groupBy("window_start").agg(
+        F.count("*").alias("order_count"))
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{area}/counts/batch={batch_id}")
+
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = (counts.writeStream.outputMode("update").foreachBatch(write_totals)
+                 .option("checkpointLocation", f"{area}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+    totals = spark.read.schema("window_start timestamp, order_count long, batch long").parquet(f"{area}/counts")
+    newest = totals.groupBy("window_start").agg(F.max_by("order_count", "batch").alias("order_count"))
+    return newest.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                         "order_count")

@@ -152,7 +152,7 @@ def test_distributed_ranks_equal_plain_windows(spark):
 def test_category_paths_skip_orphans_and_cycles(spark):
     rows = [(1, "KIT", None), (2, "POT", 1), (3, None, 1), (4, "X", 3), (5, "A", 6), (6, "B", 5), (7, "O", 99)]
     cats = spark.createDataFrame(rows, "category_id long, category_code string, parent_category_id long")
-    got = {r[0]: (r[3], r[4], r[5]) for r in dimensions.category_path(spark, cats).collect()}
+    got = {r[0]: (r[3], r[4], r[5]) for r in dimensions.category_path(cats).collect()}
     assert got[1] == ("KIT", 0, 1) and got[2] == ("KIT.POT", 1, 1)
     assert got[3] == (None, 1, 1) and got[4] == (None, 2, 1)
     assert got[5] == got[6] == got[7] == (None, None, None)

@@ -37,12 +37,11 @@ def test_typed_csv_load_and_text_scan(spark):
         csv.read_typed_csv(spark, bad, schema).collect()
 
 
-def test_stamp_and_rebase(spark):
+def test_stamp_load_time(spark):
     df = spark.createDataFrame([(1, "2019-09-01T10:00:00", "x")], "id long, ordered_at string, extra string")
     out = csv.stamp_load_time(df, ["id", "ordered_at"], 1_700_000_000_000)
     assert out.columns == ["id", "ordered_at", "loaded_at"]
-    shifted = df.select(csv.rebase_instant(F.col("ordered_at"), dt.date(2019, 9, 1), dt.date(2019, 9, 3)).alias("ms"))
-    assert shifted.first()["ms"] == int(dt.datetime(2019, 9, 3, 10, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert out.first()["loaded_at"] == dt.datetime(2023, 11, 14, 22, 13, 20)
 
 
 def test_publish_keeps_comments(spark):
