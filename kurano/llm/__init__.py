@@ -1,3 +1,3 @@
 """Training-data preparation: near-duplicate links, language-model scores,
-toxicity, vector search, chat formatting, sharding, packing, pseudonyms and
-benchmark decontamination, each over whole tables and whole texts."""
+toxicity, vector and word search, chat formatting, sharding, packing, pseudonyms, benchmark
+decontamination, repeated passages and spelling variants, each over whole tables and whole texts."""
