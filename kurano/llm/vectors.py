@@ -63,6 +63,8 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
     shape = vectors.agg(F.count("*"), F.max(F.size("v")), F.sqrt(F.max(norm))).first()
     rows, width, longest = shape[0], shape[1] or 0, (shape[2] or 0.0) + 1.0
+    if not rows:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     if longest**2 >= 2**53:
         raise ValueError("components are too large for exact products; use a smaller scale")
     padded = F.concat("v", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("v"))).alias("v")

@@ -153,6 +153,7 @@ def test_vector_search_equals_brute_force(spark):
         best = sorted((-int(x[q] @ v), i) for i, v in x.items() if i != q)[:7]
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == best
     assert vectors.top_k(table.where("vec_id < 3"), "vec_id = 0", 7).count() == 2
+    assert vectors.top_k(table.where("false"), "vec_id = 0", 7).count() == 0
 
 
 def test_chat_round_trip(spark):
