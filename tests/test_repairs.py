@@ -5,14 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
-from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from kurano.operators import checks, dimensions, history, marts, metrics, monitors
-from kurano.plans import feed_jobs, history_jobs
+from kurano.plans import feed_jobs, history_jobs, star_jobs
 from kurano.sinks import publish, suite
 from kurano.sources.landed import LANDED_SCHEMA
 from kurano.streaming import ingest
@@ -180,3 +179,12 @@ def test_a_later_run_applies_only_new_extracts(spark):
     versions = history_jobs.apply_extracts(spark, spark.createDataFrame([one, two], columns), out, "id", ["name"])
     assert [(r["name"], r["is_current"]) for r in versions.orderBy("valid_from").collect()] == [("a", False), ("b", True)]
     assert first.items() <= {p: p.stat().st_mtime_ns for p in Path(out).rglob("*.parquet")}.items()
+
+
+def test_the_calendar_spans_whole_years_of_orders(spark):
+    tables = _path("shop")
+    orders = spark.createDataFrame([(dt.date(2023, 5, 6),), (dt.date(2024, 2, 1),)], "order_date date")
+    orders.write.parquet(f"{tables}/shop_orders.parquet")
+    days = star_jobs.date_dimension(spark, tables)
+    assert days.agg(F.count("*"), F.min("date_key"), F.max("date_key")).first()[:] == (731, 20230101, 20241231)
+    assert days.where("date_key = 20240331").select("fiscal_year", "fiscal_quarter").first()[:] == (2023, 4)
