@@ -1,90 +1,220 @@
 """Quality by perplexity under a model of trusted text.
 
-Character trigrams of trusted documents give an interpolated modified Kneser-Ney model.
-Its counts have a fixed size whatever the corpus, so every task holds them. A document
-is kept if its perplexity is no higher than that of nearly all trusted documents of
-its language.
+Word trigrams of trusted documents give an interpolated modified Kneser-Ney model. Spark
+counts them, joins each count with the totals of its context, and so finds each n-gram's
+share and what its context leaves to shorter ones. Words that the trusted text does not hold
+get their probability from their spelling, under a model of the same kind over bytes.
+
+A document is kept if its perplexity is no higher than that of nearly all trusted
+documents of its language, measured on trusted documents that the model has not seen.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS = 33  # space, a to z, non-ASCII, digit, full stop, comma, other sign, capital
-_SYMBOL = np.full(256, 31, np.int64)
-_SYMBOL[list(b" \t\n\r")] = 0
-_SYMBOL[97:123] = np.arange(1, 27)
-_SYMBOL[128:] = 27
-_SYMBOL[48:58] = 28
-_SYMBOL[[46, 44]] = 29, 30
-_SYMBOL[65:91] = 32
-
-
-def _trigrams(text: str | None) -> np.ndarray:
-    s = _SYMBOL[np.frombuffer(f"  {text or ''} ".encode(), np.uint8)]
-    return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
+from kurano.llm.text import mix, word_places
+from kurano.session import cut_lineage
+
+#: Hashes that stand for the place before a text and for its end.
+START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+CLASSES = 33  # of the byte before the last: space, a to z, non-ASCII, digit, full stop, comma, other sign, capital
+_CLASS = np.full(256, 31, np.int64)
+_CLASS[list(b" \t\n\r")] = 0
+_CLASS[97:123] = np.arange(1, 27)
+_CLASS[128:] = 27
+_CLASS[48:58] = 28
+_CLASS[[46, 44]] = 29, 30
+_CLASS[65:91] = 32
+
+
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What modified Kneser-Ney takes off counts of 1, 2 and more, from how many
+    n-grams occur one to four times."""
+    n = [max(1, k) for k in (n1, n2, n3, n4)]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3)]
 
 
 def _smooth(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney: three discounts by count, their mass given to ``lower``."""
-    n = [max(1, int((counts == k).sum())) for k in (1, 2, 3, 4)]
-    y = n[0] / (n[0] + 2 * n[1])
-    discounts = np.array([0, *(min(k, max(0.1, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))])
-    cut = discounts[np.minimum(counts, 3).astype(int)]
+    cut = np.array([0, *discounts(*(int((counts == k).sum()) for k in (1, 2, 3, 4)))])[np.minimum(counts, 3)]
     total = counts.sum(axis=-1, keepdims=True)
     rest = np.where(total > 0, cut.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
     return np.maximum(counts - cut, 0) / np.maximum(total, 1) + rest * lower
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """log P(third | first two) for all trigrams, from their counts."""
-    three = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    two = (three > 0).sum(axis=0)  # in how many contexts each pair and symbol was seen
+def spelling_model(counts: np.ndarray) -> np.ndarray:
+    """log P(byte | class of the byte two before, byte before), from the counts of all such triples."""
+    three = counts.reshape(CLASSES, 256, 256)
+    two = (three > 0).sum(axis=0)  # after how many classes each pair was seen
     one = (two > 0).sum(axis=0)
-    single = _smooth(one, np.full(SYMBOLS, 1 / SYMBOLS))
-    return np.log(_smooth(three, _smooth(two, single))).ravel()
-
-
-def classify_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.98, most_rows: int = 200_000) -> DataFrame:
+    single = _smooth(one, np.full(256, 1 / 256))
+    return np.log(_smooth(three, _smooth(two, single))).ravel().astype(np.float32)
+
+
+@dataclass
+class Words:
+    """The words of several texts, each text with an end, in three aligned rows."""
+
+    second: np.ndarray  # the word two before
+    before: np.ndarray
+    word: np.ndarray
+    first: np.ndarray  # the place of each text's first token
+    starts: np.ndarray  # where each token begins among the bytes
+    triples: np.ndarray  # the byte triple that ends at each byte
+
+    @classmethod
+    def of(cls, texts: list[str | None]) -> Words:
+        raw = [(t or "").encode("utf-8", "surrogatepass") + b"\n" for t in texts]
+        data = b"".join(raw)
+        starts, hashes = word_places(data)
+        ends = np.cumsum([len(r) for r in raw]) - 1
+        at = np.searchsorted(starts, ends)  # words before each end
+        word, starts = np.insert(hashes, at, END), np.insert(starts, at, ends)
+        first = np.insert(at + np.arange(1, len(raw) + 1), 0, 0)[:-1]
+        before = np.roll(word, 1)
+        before[first] = START
+        second = np.roll(before, 1)
+        second[first] = START
+        flat = np.frombuffer(b"\n\n" + data, np.uint8).astype(np.int64)
+        triples = (_CLASS[flat[:-2]] * 256 + flat[1:-1]) * 256 + flat[2:]
+        triples[ends[:-1] + 1] &= 0xFFFF  # nothing of the text before
+        return cls(second, before, word, first, starts, triples)
+
+
+def pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(a * np.uint64(3) + b)
+
+
+@dataclass
+class Level:
+    """Sorted keys with a value each; 0 for all others."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> Level:
+        order = np.argsort(keys)
+        return cls(keys[order], values[order].astype(np.float32))
+
+    def get(self, keys: np.ndarray, missing: float = 0.0) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), missing)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.values[place], missing)
+
+
+@dataclass
+class TrustedText:
+    """Shares of n-grams of one to three words, and what each context leaves to shorter ones."""
+
+    spelling: np.ndarray
+    left: float
+    shares: list[Level]
+    lefts: list[Level]  # by contexts of one and two words
+
+    def perplexities(self, texts: list[str | None]) -> np.ndarray:
+        t = Words.of(texts)
+        spelled = np.exp(np.add.reduceat(self.spelling[t.triples].astype(float), t.starts))
+        p = self.shares[0].get(t.word) + self.left * spelled
+        context = t.before
+        for k, longer in enumerate((t.before, pair_key(t.second, t.before))):
+            context = longer
+            left = self.lefts[k].get(context, -1.0)
+            seen = np.flatnonzero(left >= 0)  # elsewhere the shorter context decides alone
+            p[seen] = self.shares[k + 1].get(pair_key(context[seen], t.word[seen])) + left[seen] * p[seen]
+        logs = np.log(np.maximum(p, 1e-300))
+        sizes = np.diff(np.append(t.starts[t.first], len(t.triples)))
+        return np.exp(-np.add.reduceat(logs, t.first) / sizes)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        t = Words.of(batch.column("text").to_pylist())
+        columns = [pa.array(c.view(np.int64)) for c in (t.second, t.before, t.word)]
+        yield pa.record_batch(columns, ["second", "before", "word"])
+
+
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(CLASSES * 65536, np.int64)
+    for batch in batches:
+        total += np.bincount(Words.of(batch.column("text").to_pylist()).triples, minlength=len(total))
+    seen = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
+
+
+def _shares(counts: DataFrame, context: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Each n-gram's discounted share of its context, and what each context has left."""
+    ones = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
+    one, two, more = discounts(*ones)
+    cut: Column = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+    totals = counts.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("left"))
+    return counts.join(totals, context).withColumn("share", (F.col("n") - cut) / F.col("total")), totals
+
+
+def learn(texts: DataFrame) -> TrustedText:
+    """The model of ``texts`` (text), which should be of a bounded size: every task holds it."""
+    grams = texts.mapInArrow(_count_words, "second long, before long, word long")
+    three = cut_lineage(grams.groupBy("second", "before", "word").agg(F.count("*").alias("n")))
+    # shorter n-grams count the different words before them, not their occurrences
+    two = cut_lineage(three.groupBy("before", "word").agg(F.count("*").alias("n")))
+    one = two.groupBy("word").agg(F.count("*").alias("n")).withColumn("all", F.lit(0))
+
+    def column(table: pa.Table, name: str) -> np.ndarray:
+        values = table[name].to_numpy()
+        return values.view(np.uint64) if values.dtype == np.int64 else values
+
+    shares, lefts = [], []
+    for counts, context in ((one, ["all"]), (two, ["before"]), (three, ["second", "before"])):
+        found, totals = _shares(counts, context)
+        table, rest = found.select(*counts.columns, "share").toArrow(), totals.toArrow()
+        owner = [column(table, c) for c in context if c != "all"]
+        holder = [column(rest, c) for c in context if c != "all"]
+        key, word = reduce(pair_key, owner) if owner else None, column(table, "word")
+        shares.append(Level.of(word if key is None else pair_key(key, word), column(table, "share")))
+        lefts.append(Level.of(reduce(pair_key, holder), column(rest, "left")) if holder else column(rest, "left"))
+    triples = texts.mapInArrow(_count_bytes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CLASSES * 65536, np.int64)
+    counts[triples["gram"].to_numpy()] = triples["n"].to_numpy()
+    return TrustedText(spelling_model(counts), float(lefts[0][0]) if len(lefts[0]) else 1.0, shares, lefts[1:])
+
+
+def classify_quality(
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.98, most_bytes: int = 16_000_000
+) -> DataFrame:
     """``doc_id, lang, perplexity, keep`` for each document of ``docs`` (doc_id, text, lang).
 
-    ``trusted`` has the doc_id of trusted documents; the model learns from about
-    ``most_rows`` of them at most, so that their ids go to the texts and no text is shuffled. The threshold of a language is
-    the ``quantile`` of its trusted documents' perplexity; a language without any (NULL is
-    one language) keeps all. NULL and empty texts are one space. Repeated rows stay.
+    ``trusted`` has the doc_id of trusted documents. The model learns from four fifths of
+    them, or from as many as make about ``most_bytes`` of text. The threshold of a language is the
+    ``quantile`` of the perplexities of its other trusted documents; a language without any
+    (NULL is one language) keeps all. Perplexity is a byte's, so that texts of long and of short
+    words compare; each text has one end, and NULL and empty texts are only that. Repeated
+    rows stay. No documents, no rows.
     """
-    known = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                total += np.bincount(_trigrams(text), minlength=SYMBOLS**3)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    part = math.ceil(min(1.0, most_rows / max(1, known.count())) * (1 << 20))
-    taught = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < part)
-    texts = docs.join(F.broadcast(taught), "doc_id", "left_semi").select("text")
-    table = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SYMBOLS**3)
-    counts[table["gram"].to_numpy()] = table["n"].to_numpy()
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney(counts))
+    known = trusted.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct()
+    place = F.pmod(F.xxhash64("_id"), F.lit(1 << 20))
+    rows = docs.select("doc_id", "text", "lang")
+    size = rows.join(known, F.col("doc_id") == F.col("_id"), "left_semi").agg(F.sum(F.octet_length("text"))).first()[0]
+    part = int(min(0.8, most_bytes / max(1, size or 0)) * (1 << 20))
+    texts = rows.join(known.where(place < part), F.col("doc_id") == F.col("_id"), "left_semi").select("text")
+    model = docs.sparkSession.sparkContext.broadcast(learn(texts))
 
     @F.arrow_udf("double")
     def perplexity(column: pa.Array) -> pa.Array:
-        return pa.array([float(np.exp(-model.value[_trigrams(t)].mean())) for t in column.to_pylist()], pa.float64())
+        texts = column.to_pylist()
+        return pa.array(model.value.perplexities(texts) if texts else [], pa.float64())
 
-    scored = docs.select("doc_id", "lang", perplexity("text").alias("perplexity"))
-    limits = scored.join(known, "doc_id").groupBy(F.col("lang").alias("of")).agg(
-        F.percentile_approx("perplexity", quantile, 10_000).alias("most")
-    )
+    scored = cut_lineage(rows.select("doc_id", "lang", perplexity("text").alias("perplexity")))
+    unseen = scored.join(known.where(place >= part), F.col("doc_id") == F.col("_id"), "left_semi")
+    limits = unseen.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("most"))
     joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
     keep = F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True))
     return joined.select("doc_id", "lang", "perplexity", keep.alias("keep"))

@@ -64,19 +64,22 @@ def _stretches(data: bytes) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in order, and the number of words of
-    each text. Words are runs of anything but ASCII white space."""
-    raw = [to_bytes(t) for t in texts]
-    sizes = np.fromiter((len(r) + 1 for r in raw), np.int64, len(raw))
-    data = b"\n".join(raw)
+def word_places(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start offset and hash of each word of some UTF-8 text."""
     flat = np.frombuffer(data, np.uint8)
-    starts, hashes = [], []
+    starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for a, b in _stretches(data):
         s, h = _hash_words(flat[a:b])
         starts.append(s + a)
         hashes.append(h)
-    if not starts:
-        return np.zeros(0, np.uint64), np.zeros(len(raw), np.int64)
-    bounds = np.searchsorted(np.concatenate(starts), np.concatenate(([0], np.cumsum(sizes))))
-    return np.concatenate(hashes), np.diff(bounds)
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
+def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and the number of words of
+    each text. Words are runs of anything but ASCII white space."""
+    raw = [to_bytes(t) for t in texts]
+    sizes = np.fromiter((len(r) + 1 for r in raw), np.int64, len(raw))
+    starts, hashes = word_places(b"\n".join(raw))
+    bounds = np.searchsorted(starts, np.concatenate(([0], np.cumsum(sizes))))
+    return hashes, np.diff(bounds)

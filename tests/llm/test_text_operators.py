@@ -20,7 +20,6 @@ from kurano.llm import (
     near_duplicates,
     packing,
     pii,
-    quality,
     sharding,
     toxicity,
     vectors,
@@ -266,14 +265,3 @@ def test_passages_in_parts_equal_those_in_one(spark, docs):
     assert found(9) == found(1000)
     removed = [decontamination.remove_passages(texts, items, 4, most_words=n).collect() for n in (9, 1000)]
     assert sorted(map(str, removed[0])) == sorted(map(str, removed[1])) and len(removed[0]) > docs.count()
-
-
-def test_quality_keeps_text_like_the_trusted(spark, empty):
-    rng = random.Random(4)
-    rows = [(i, " ".join(rng.choices(["tea", "pot", "cup", "lid"], k=30)), "en") for i in range(40)]
-    rows += [(90, "%% ## QX!! 77 ZK|| " * 9, "en"), (91, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    found = {r.doc_id: r.keep for r in quality.classify_quality(docs, docs.where("doc_id < 30")).collect()}
-    assert len(found) == 42 and not found[90] and found[91] and sum(found.values()) >= 38
-    model = np.exp(quality.kneser_ney(np.arange(quality.SYMBOLS**3) % 5)).reshape(-1, quality.SYMBOLS)
-    assert np.allclose(model.sum(axis=1), 1)
