@@ -13,15 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kurano.llm.text import mix, word_places
-from kurano.session import cut_lineage
+from kurano.session import cut_lineage, work_area
 
 #: Hashes that stand for the place before a text and for its end.
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -85,7 +84,7 @@ class Words:
         second[first] = START
         flat = np.frombuffer(b"\n\n" + data, np.uint8).astype(np.int64)
         triples = (_CLASS[flat[:-2]] * 256 + flat[1:-1]) * 256 + flat[2:]
-        triples[ends[:-1] + 1] &= 0xFFFF  # nothing of the text before
+        triples[(ends[:-1] + 1).astype(int)] &= 0xFFFF  # nothing of the text before
         return cls(second, before, word, first, starts, triples)
 
 
@@ -101,9 +100,10 @@ class Level:
     values: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> Level:
+    def of(cls, table: pa.Table) -> Level:
+        keys = table["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        return cls(keys[order], values[order].astype(np.float32))
+        return cls(keys[order], table["value"].to_numpy()[order])
 
     def get(self, keys: np.ndarray, missing: float = 0.0) -> np.ndarray:
         if not len(self.keys):
@@ -139,8 +139,8 @@ class TrustedText:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         t = Words.of(batch.column("text").to_pylist())
-        columns = [pa.array(c.view(np.int64)) for c in (t.second, t.before, t.word)]
-        yield pa.record_batch(columns, ["second", "before", "word"])
+        columns = [pa.array(c.view(np.int64)) for c in (pair_key(t.second, t.before), t.before, t.word)]
+        yield pa.record_batch(columns, ["context", "before", "word"])
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,40 +151,56 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
 
 
-def _shares(counts: DataFrame, context: list[str]) -> tuple[DataFrame, DataFrame]:
+def _join_totals(counts: DataFrame, context: str) -> DataFrame:
+    """Each n-gram's count beside the totals of its context, written to the shared folder.
+
+    ``counts`` is partitioned by the context, so neither the totals nor the join shuffle."""
+    n = F.col("n")
+    totals = counts.groupBy(context).agg(
+        F.sum(n).alias("total"), F.count_if(n == 1).alias("ones"), F.count_if(n == 2).alias("twos"),
+        F.count("*").alias("kinds"), F.min("word").alias("lead"),
+    )
+    spark = counts.sparkSession
+    path = f"{work_area(spark, 'trusted-text')}/{context}"
+    counts.join(totals, context).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _collect_level(joined: DataFrame, context: str) -> tuple[Level, Level]:
     """Each n-gram's discounted share of its context, and what each context has left."""
-    ones = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
-    one, two, more = discounts(*ones)
-    cut: Column = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    totals = counts.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum(cut) / F.sum("n")).alias("left"))
-    return counts.join(totals, context).withColumn("share", (F.col("n") - cut) / F.col("total")), totals
+    n = F.col("n")
+    one, two, more = discounts(*joined.agg(*(F.count_if(n == k) for k in (1, 2, 3, 4))).first())
+    share = (n - F.when(n == 1, one).when(n == 2, two).otherwise(more)) / F.col("total")
+    left = F.expr(f"({one}D * ones + {two}D * twos + {more}D * (kinds - ones - twos)) / total")
+
+    def join_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner, word = (batch.column(c).to_numpy().view(np.uint64) for c in (context, "word"))
+            yield pa.record_batch([pa.array(pair_key(owner, word).view(np.int64)), batch.column("value")], ["key", "value"])
+
+    shares = joined.select(context, "word", share.cast("float").alias("value")).mapInArrow(join_keys, "key long, value float")
+    lefts = joined.where("word = lead").select(F.col(context).alias("key"), left.cast("float").alias("value"))
+    return Level.of(shares.toArrow()), Level.of(lefts.toArrow())
 
 
 def learn(texts: DataFrame) -> TrustedText:
     """The model of ``texts`` (text), which should be of a bounded size: every task holds it."""
-    grams = texts.mapInArrow(_count_words, "second long, before long, word long")
-    three = cut_lineage(grams.groupBy("second", "before", "word").agg(F.count("*").alias("n")))
+    grams = texts.mapInArrow(_count_words, "context long, before long, word long").repartition("context")
+    three = _join_totals(grams.groupBy("context", "before", "word").agg(F.count("*").alias("n")), "context")
     # shorter n-grams count the different words before them, not their occurrences
-    two = cut_lineage(three.groupBy("before", "word").agg(F.count("*").alias("n")))
-    one = two.groupBy("word").agg(F.count("*").alias("n")).withColumn("all", F.lit(0))
-
-    def column(table: pa.Table, name: str) -> np.ndarray:
-        values = table[name].to_numpy()
-        return values.view(np.uint64) if values.dtype == np.int64 else values
-
-    shares, lefts = [], []
-    for counts, context in ((one, ["all"]), (two, ["before"]), (three, ["second", "before"])):
-        found, totals = _shares(counts, context)
-        table, rest = found.select(*counts.columns, "share").toArrow(), totals.toArrow()
-        owner = [column(table, c) for c in context if c != "all"]
-        holder = [column(rest, c) for c in context if c != "all"]
-        key, word = reduce(pair_key, owner) if owner else None, column(table, "word")
-        shares.append(Level.of(word if key is None else pair_key(key, word), column(table, "share")))
-        lefts.append(Level.of(reduce(pair_key, holder), column(rest, "left")) if holder else column(rest, "left"))
+    pairs = three.select("before", "word").repartition("before")
+    two = _join_totals(pairs.groupBy("before", "word").agg(F.count("*").alias("n")), "before")
+    one = two.groupBy(F.col("word").alias("key")).agg(F.count("*").cast("float").alias("value")).toArrow()
+    words = Level.of(one)
+    cuts = np.array(discounts(*(int((words.values == k).sum()) for k in (1, 2, 3, 4))), np.float32)
+    cut, total = cuts[np.minimum(words.values, 3).astype(int) - 1], max(1.0, float(words.values.sum(dtype=float)))
+    words.values = (words.values - cut) / np.float32(total)
+    (pair_shares, pair_lefts), (shares, lefts) = _collect_level(two, "before"), _collect_level(three, "context")
     triples = texts.mapInArrow(_count_bytes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CLASSES * 65536, np.int64)
     counts[triples["gram"].to_numpy()] = triples["n"].to_numpy()
-    return TrustedText(spelling_model(counts), float(lefts[0][0]) if len(lefts[0]) else 1.0, shares, lefts[1:])
+    left = float(cut.sum(dtype=float)) / total if len(cut) else 1.0
+    return TrustedText(spelling_model(counts), left, [words, pair_shares, shares], [pair_lefts, lefts])
 
 
 def classify_quality(
