@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kurano.llm.text import mix, word_places
@@ -25,7 +25,7 @@ from kurano.session import cut_lineage, work_area
 #: Hashes that stand for the place before a text and for its end.
 START, END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 CLASSES = 33  # of the byte before the last: space, a to z, non-ASCII, digit, full stop, comma, other sign, capital
-_CLASS = np.full(256, 31, np.int64)
+_CLASS = np.full(256, 31, np.int32)
 _CLASS[list(b" \t\n\r")] = 0
 _CLASS[97:123] = np.arange(1, 27)
 _CLASS[128:] = 27
@@ -58,6 +58,21 @@ def spelling_model(counts: np.ndarray) -> np.ndarray:
     return np.log(_smooth(three, _smooth(two, single))).ravel().astype(np.float32)
 
 
+SLICE = 1 << 20
+
+
+def slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in turn, about a million characters at a time; arrays over them take many times that."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= SLICE:
+            yield texts[start : i + 1]
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield texts[start:]
+
+
 @dataclass
 class Words:
     """The words of several texts, each text with an end, in three aligned rows."""
@@ -82,7 +97,7 @@ class Words:
         before[first] = START
         second = np.roll(before, 1)
         second[first] = START
-        flat = np.frombuffer(b"\n\n" + data, np.uint8).astype(np.int64)
+        flat = np.frombuffer(b"\n\n" + data, np.uint8).astype(np.int32)
         triples = (_CLASS[flat[:-2]] * 256 + flat[1:-1]) * 256 + flat[2:]
         triples[(ends[:-1] + 1).astype(int)] &= 0xFFFF  # nothing of the text before
         return cls(second, before, word, first, starts, triples)
@@ -137,16 +152,16 @@ class TrustedText:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        t = Words.of(batch.column("text").to_pylist())
+    for texts in (part for batch in batches for part in slices(batch.column("text").to_pylist())):
+        t = Words.of(texts)
         columns = [pa.array(c.view(np.int64)) for c in (pair_key(t.second, t.before), t.before, t.word)]
         yield pa.record_batch(columns, ["context", "before", "word"])
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(CLASSES * 65536, np.int64)
-    for batch in batches:
-        total += np.bincount(Words.of(batch.column("text").to_pylist()).triples, minlength=len(total))
+    for texts in (part for batch in batches for part in slices(batch.column("text").to_pylist())):
+        total += np.bincount(Words.of(texts).triples, minlength=len(total))
     seen = np.flatnonzero(total)
     yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
 
@@ -216,20 +231,25 @@ def classify_quality(
     rows stay. No documents, no rows.
     """
     known = trusted.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct()
-    place = F.pmod(F.xxhash64("_id"), F.lit(1 << 20))
     rows = docs.select("doc_id", "text", "lang")
-    size = rows.join(known, F.col("doc_id") == F.col("_id"), "left_semi").agg(F.sum(F.octet_length("text"))).first()[0]
-    part = int(min(0.8, most_bytes / max(1, size or 0)) * (1 << 20))
-    texts = rows.join(known.where(place < part), F.col("doc_id") == F.col("_id"), "left_semi").select("text")
+    mine = F.col("doc_id") == F.col("_id")
+
+    def place(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(1 << 20))
+
+    sizes = rows.select("doc_id", F.octet_length("text").alias("size")).join(known, mine, "left_semi")
+    part = int(min(0.8, most_bytes / max(1, sizes.agg(F.sum("size")).first()[0] or 0)) * (1 << 20))
+    # chosen before the join, so that no other texts are shuffled
+    texts = rows.where(place("doc_id") < part).join(known, mine, "left_semi").select("text")
     model = docs.sparkSession.sparkContext.broadcast(learn(texts))
 
     @F.arrow_udf("double")
     def perplexity(column: pa.Array) -> pa.Array:
-        texts = column.to_pylist()
-        return pa.array(model.value.perplexities(texts) if texts else [], pa.float64())
+        found = [model.value.perplexities(texts) for texts in slices(column.to_pylist())]
+        return pa.array(np.concatenate([np.zeros(0), *found]))
 
     scored = cut_lineage(rows.select("doc_id", "lang", perplexity("text").alias("perplexity")))
-    unseen = scored.join(known.where(place >= part), F.col("doc_id") == F.col("_id"), "left_semi")
+    unseen = scored.join(known.where(place("_id") >= part), mine, "left_semi")
     limits = unseen.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("perplexity", quantile, 10_000).alias("most"))
     joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
     keep = F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True))
