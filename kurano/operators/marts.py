@@ -238,9 +238,9 @@ def order_payment_state(orders: DataFrame, payments: DataFrame, lines: DataFrame
 def daily_sales(facts: DataFrame, item_facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per day with fact orders: order, customer and product counts, amount
     totals and calendar attributes. Each grain is aggregated on its own, then
-    joined on the date."""
+    joined on the date. ``facts`` has one row per order."""
     per_day = facts.groupBy("order_date").agg(
-        F.count_distinct("order_id").alias("order_count"),
+        F.count("order_id").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum("total_amount").alias("total_sales"),
         F.sum("subtotal").alias("subtotal_sum"),
@@ -294,13 +294,18 @@ def sales_trend_calendar(daily: DataFrame, calendar: DataFrame) -> DataFrame:
 def product_sales_lifecycle(valid_products: DataFrame, item_facts: DataFrame, as_of: dt.date) -> DataFrame:
     """Per valid product: sales measures, lifecycle stage, ranks and ABC class.
     Ranks are computed without a single-task window."""
-    per_product = item_facts.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("order_count"),
+    # by order first: orders are then counted as rows, and only customers are counted distinct
+    per_order = item_facts.groupBy("product_id", "order_id").agg(
+        F.max("customer_id").alias("customer_id"), F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum("line_total").alias("sales"), F.min("order_date").alias("first"), F.max("order_date").alias("last"),
+    )
+    per_product = per_order.groupBy("product_id").agg(
+        F.count("order_id").alias("order_count"),
         F.count_distinct("customer_id").alias("customer_count"),
-        F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
-        F.sum("line_total").alias("sales"),
-        F.min("order_date").alias("first_sale_date"),
-        F.max("order_date").alias("last_sale_date"),
+        F.sum("units").alias("units_sold"),
+        F.sum("sales").alias("sales"),
+        F.min("first").alias("first_sale_date"),
+        F.max("last").alias("last_sale_date"),
     )
     base = valid_products.select("product_id").join(per_product, "product_id", "left").select(
         "product_id", _zero("order_count", "bigint"), _zero("customer_count", "bigint"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,6 +99,19 @@ def weekday_count_z(df: DataFrame, ts: str, z_threshold: float = 2) -> DataFrame
     return out.filter(F.col("s") > 0).select("day", z.alias("z")).filter(F.abs(F.col("z")) > z_threshold)
 
 
+def in_period(column: str, first: dt.date, end: dt.date) -> Column:
+    """Rows from ``first`` to before ``end``, as a filter that a Parquet scan takes."""
+    return (F.col(column) >= F.lit(first)) & (F.col(column) < F.lit(end))
+
+
+def in_same_months(column: str, month: str, years_back: int = 2) -> Column:
+    """Rows of a month (``yyyy-mm``) and of the same month in the years before."""
+    year, m = int(month[:4]), int(month[5:7])
+    periods = [in_period(column, dt.date(y, m, 1), dt.date(y + m // 12, m % 12 + 1, 1))
+               for y in range(year - years_back, year + 1)]
+    return reduce(Column.__or__, periods)
+
+
 def monthly_seasonal_anomaly(orders: DataFrame, month: str, years_back: int = 2, z_threshold: float = 3) -> DataFrame:
     """Current month's sales against the same month in earlier years."""
     first = dt.date(int(month[:4]), int(month[5:7]), 1)

@@ -100,7 +100,8 @@ class Feed:
         """Append batch ``b``: everything on a first run, else only orders
         strictly newer than the table's latest ``ordered_at``. A new column
         (the coupon) is added without backfilling older rows. Re-applying a
-        recorded batch appends nothing."""
+        recorded batch appends nothing, and a batch that was interrupted before
+        it was recorded appends only what is still missing."""
         applied = self.applied()
         if b in applied:
             return
@@ -110,8 +111,14 @@ class Feed:
         cols = [c for c in APPEND_COLUMNS if has_coupon or c != "coupon_discount"]
         rows = self.load().filter(F.col("load_batch") == b).select(*cols)
         new = history.append_newer(high_water, rows, "ordered_at")
+        begun = f"{self.area}/orders_begun/batch_{b}"
+        if not table_exists(self.spark, begun):
+            self.spark.range(0).write.parquet(begun)
+        elif table_exists(self.spark, self.orders_path):
+            there = self.orders_table().filter(F.col("load_batch") == b).select("order_id")
+            new = new.join(there, "order_id", "left_anti").select(*new.columns)
         partitioned.write_by_day(new, self.orders_path, "ordered_at", mode="append")
-        newest = new.agg(F.max("ordered_at")).first()[0]
+        newest = rows.agg(F.max("ordered_at")).first()[0]
         mark = max([m for m in [high_water, newest] if m is not None], default=None)
         self.spark.createDataFrame([(b, mark)], "batch_id int, high_water timestamp").write.mode("append").parquet(
             self.applied_path)
@@ -121,7 +128,8 @@ class Feed:
         return self.spark.read.schema(ORDERS_TABLE_SCHEMA).parquet(self.orders_path)
 
     def append_all(self) -> DataFrame:
-        for b in batch_ids(self.load(), "load_batch"):
+        """Append every batch not yet recorded; without any, the feed is not typed again."""
+        for b in batch_ids(self.shop.landed(), "load_batch"):
             self.append_batch(b)
         return self.orders_table()
 
@@ -162,6 +170,7 @@ class Feed:
     def merge_all(self) -> list[str]:
         """Apply each customer extract in order, merging the per-customer
         order summary as of that batch; write every version and a change log.
+        Versions that an earlier run completed are kept, and merging goes on from the last.
         Returns the version paths in batch order."""
         self.append_all()
         # The table is append-only and every row carries its load batch, so its
@@ -176,6 +185,11 @@ class Feed:
         committed = self.commit_times()
         target, paths = None, []
         for b in batch_ids(batches):
+            path = f"{self.area}/customer_orders/version={b}"
+            if table_exists(self.spark, f"{path}/_SUCCESS"):
+                target = self.spark.read.parquet(path)
+                paths.append(path)
+                continue
             src = distinct_by_key(batches.filter(F.col("batch_id") == b), ["batch_id", "customer_id"])
             summary = partials.filter(F.col("load_batch") <= b).groupBy("customer_id").agg(
                 F.sum("n").alias("order_count"), F.sum("s").alias("total_amount"),
@@ -191,7 +205,6 @@ class Feed:
                                              F.lit(committed.get(b)))
             log.write.mode("overwrite").parquet(f"{self.area}/customer_orders_log/batch_id={b}")
             nxt = history.merge_upsert(target, source, "customer_id", erase)
-            path = f"{self.area}/customer_orders/version={b}"
             nxt.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(path)
             target = self.spark.read.parquet(path)
             paths.append(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kurano.functions import fractional_hours
@@ -16,6 +16,11 @@ from kurano.session import work_area
 DEFAULT_MONTH = "2025-12"
 
 
+def _days_before(as_of: dt.date, days: int = 16) -> Column:
+    """Orders created in the days before ``as_of``: by default all that a baseline monitor looks at."""
+    return monitors.in_period("created_at", as_of - dt.timedelta(days=days), as_of)
+
+
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest load time of each source graded pass, warn or error."""
     shop = Shop(spark, tables_dir)
@@ -48,7 +53,7 @@ def weekday_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_seasonal_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current month's sales against the same month in earlier years."""
-    return monitors.monthly_seasonal_anomaly(Shop(spark, tables_dir).orders(), DEFAULT_MONTH)
+    return monitors.monthly_seasonal_anomaly(Shop(spark, tables_dir).orders(monitors.in_same_months("order_date", DEFAULT_MONTH)), DEFAULT_MONTH)
 
 
 def night_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +63,7 @@ def night_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_drop_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last week's daily order counts against the mean of the previous days."""
-    return monitors.volume_drop_spike(Shop(spark, tables_dir).orders(), DEFAULT_AS_OF)
+    return monitors.volume_drop_spike(Shop(spark, tables_dir).orders(_days_before(DEFAULT_AS_OF, 7)), DEFAULT_AS_OF)
 
 
 def _null_rate_tables(shop: Shop):
@@ -108,7 +113,7 @@ def operations_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
         "severity", F.when(F.col("value") > 24, "critical").when(F.col("value") > 12, "warning")).filter(
         F.col("severity").isNotNull())
     day = as_of.date() - dt.timedelta(days=1)
-    vol = monitors.volume_drop_spike(orders, as_of.date()).filter(
+    vol = monitors.volume_drop_spike(shop.orders(_days_before(as_of.date(), 7)), as_of.date()).filter(
         (F.col("day") == F.lit(day)) & F.col("status").isin("drop", "spike")).select(
         F.lit("volume").alias("check_type"), F.date_format("day", "yyyy-MM-dd").alias("subject"),
         F.col("order_count").cast("double").alias("value"),
@@ -124,7 +129,8 @@ def operations_report(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
 
 def volume_baseline_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection-day order counts against the training-period baseline."""
-    return monitors.volume_baseline_anomaly(spark, Shop(spark, tables_dir).orders(), DEFAULT_AS_OF)
+    return monitors.volume_baseline_anomaly(
+        spark, Shop(spark, tables_dir).orders(_days_before(DEFAULT_AS_OF)), DEFAULT_AS_OF)
 
 
 def load_volume_anomaly(spark: SparkSession, tables_dir: str, sensitivity: float = 3) -> DataFrame:
@@ -143,19 +149,20 @@ def freshness_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_lag_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detection-day load delays against the training-period baseline."""
-    return monitors.event_lag_anomaly(Shop(spark, tables_dir).orders(), DEFAULT_AS_OF)
+    return monitors.event_lag_anomaly(Shop(spark, tables_dir).orders(_days_before(DEFAULT_AS_OF)), DEFAULT_AS_OF)
 
 
 def column_profile_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-column daily profiles against the training-period baseline."""
     shop = Shop(spark, tables_dir)
-    orders = shop.raw_orders().dropDuplicates(["order_id"])
+    orders = shop.raw_orders().filter(_days_before(DEFAULT_AS_OF)).dropDuplicates(["order_id"])
     return monitors.column_profile_anomaly(spark, orders, "created_at", DEFAULT_AS_OF)
 
 
 def dimension_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-status daily order counts against the training-period baseline."""
-    return monitors.dimension_anomaly(spark, Shop(spark, tables_dir).orders(), "order_status", DEFAULT_AS_OF)
+    return monitors.dimension_anomaly(
+        spark, Shop(spark, tables_dir).orders(_days_before(DEFAULT_AS_OF)), "order_status", DEFAULT_AS_OF)
 
 
 # Reference SQL (DuckDB, tables as views under their names). Instants are
