@@ -25,6 +25,7 @@ from kurano.llm import (
     vectors,
 )
 from kurano.llm.feistel import permute, permute_secret
+from kurano.llm.members import in_bitmaps
 from kurano.session import cut_lineage
 
 DOCS = "doc_id long, text string, source string"
@@ -70,6 +71,36 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_large_groups_are_written_once(spark, monkeypatch):
+    # made-up near copies: each differs from the next in one word, so that links chain them
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([f"x{i}" if k <= i else w for k, w in enumerate(words)])) for i in range(3)]
+    rows += [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(3, 43)]
+    rows += [(i, " ".join([*(f"s{i}" if k % 9 == i % 9 else w for k, w in enumerate(words))])) for i in range(43, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {tuple(r) for r in near_duplicates.near_duplicates(docs, 3, 80).collect()}
+    written = []
+
+    def keep(frame):
+        written.append(cut_lineage(frame))
+        return written[-1]
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "cut_lineage", keep)
+    assert {tuple(r) for r in near_duplicates.near_duplicates(docs, 3, 80).collect()} == whole
+    blocks = [r for f in written if "grams" in f.columns for r in f.collect()]
+    nodes = [bytes(r.nodes[i : i + 8]) for r in blocks for i in range(0, len(r.nodes), 8)]
+    assert len(blocks) > 4 and len(nodes) == len(set(nodes)) <= len(rows)
+
+
+def test_rows_among_ids(spark):
+    ids = [0, 1, 7, 8, 32767, 32768, 32769, 65536, 3 << 33, (3 << 33) + 40000]
+    table = spark.createDataFrame([(i + d, "x") for i in ids for d in (0, 2)], "n long, text string")
+    found = in_bitmaps(table, F.col("n"), spark.createDataFrame([(i,) for i in ids], "id long"))
+    assert found.columns == ["n", "text"]
+    assert sorted(r.n for r in found.collect()) == sorted(i + d for i in ids for d in (0, 2) if i + d in ids)
+
+
 def test_near_duplicates_of_odd_rows(docs, empty):
     found = near_duplicates.near_duplicates(docs, 4, 85).collect()
     assert len(found) == docs.count()
