@@ -18,6 +18,7 @@ from kurano.operators.rollups import fulfillment_columns
 from kurano.operators.staging import WEEKDAY_NAMES
 from kurano.session import cut_lineage
 
+PRODUCT_PARTS = 16
 
 
 def customer_with_address(staged_shoppers: DataFrame, staged_addresses: DataFrame,
@@ -254,8 +255,11 @@ def current_state_star(staged_lines: DataFrame, staged_orders: DataFrame, custom
         "order_id", "order_date", "customer_id", "order_status", F.col("total_amount").alias("order_total"))
     c = customers.select("customer_id", F.col("region").alias("customer_region"))
     p = flat_products.join(valid_product_ids, "product_id", "left_semi").select("product_id", "category_name")
-    j = staged_lines.filter("is_valid_record").join(o, "order_id", "inner").join(c, "customer_id", "left").join(
-        p, "product_id", "left")
+    # customers meet orders, not lines; the lines of a product that sells much are dealt to several tasks
+    part = F.pmod(F.xxhash64("order_id"), F.lit(PRODUCT_PARTS)).cast("int")
+    lines = staged_lines.filter("is_valid_record").join(o.join(c, "customer_id", "left"), "order_id")
+    p = p.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))))
+    j = lines.withColumn("_part", part).join(p, ["product_id", "_part"], "left")
     return j.select(
         "order_item_id", "order_id", "order_date", "customer_id", "customer_region", "product_id", "category_name",
         "order_status", "quantity", "line_total", "order_total",

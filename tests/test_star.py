@@ -13,6 +13,7 @@ import duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kurano.operators import dimensions
 from kurano.plans import history_jobs, mart_jobs, star_jobs
 from tests.compare import rows_of, spark_rows
 
@@ -143,3 +144,24 @@ def test_lifecycle_ranks_equal_plain_windows(spark, sf001):
                      "or abs(pr - sales_percent_rank) > 1e-12 "
                      "or abc_class != case when pd <= 0.2 then 'A' when pd <= 0.5 then 'B' else 'C' end")
     assert bad.count() == 0
+
+
+def test_lines_of_one_product_are_dealt_to_several_tasks(spark):
+    lines = spark.range(200).selectExpr("id AS order_item_id", "id AS order_id", "1L AS product_id", "1 AS quantity",
+                                        "2.0 AS line_total", "true AS is_valid_record")
+    orders = spark.range(200).selectExpr("id AS order_id", "DATE'2024-01-01' AS order_date", "id AS customer_id",
+                                         "'paid' AS order_status", "2.0 AS total_amount", "true AS is_valid_record")
+    customers = spark.sql("SELECT 1L AS customer_id, 'x' AS region")
+    products = spark.sql("SELECT 1L AS product_id, 'tea' AS category_name")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        star = dimensions.current_state_star(lines, orders, customers, products, products.select("product_id"))
+        rows = star.select("category_name", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 200 and {r.category_name for r in rows} == {"tea"}
+    assert len({r.task for r in rows}) > 3
