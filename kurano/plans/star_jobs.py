@@ -22,11 +22,12 @@ ORDER_FACT_COLUMNS = [
 class Star:
     """The star's building blocks over one folder of shop tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, versions: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, versions: DataFrame | None = None,
+                 facts: DataFrame | None = None):
         self.spark = spark
         self.shop = Shop(spark, tables_dir)
         self._versions = versions
-        self._facts = None
+        self._facts = facts
 
     def calendar(self) -> DataFrame:
         return dimensions.date_dimension(self.spark, CALENDAR_START, CALENDAR_END)

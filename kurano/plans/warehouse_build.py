@@ -18,11 +18,18 @@ from kurano.session import work_area
 from kurano.sinks import publish, suite
 
 
-def build_models(star: Star) -> list[tuple[str, str, DataFrame]]:
-    """(model, layer, DataFrame) in dependency order."""
+def build_models(star: Star, shared: str) -> list[tuple[str, str, DataFrame]]:
+    """(model, layer, DataFrame) in dependency order. The order and line facts, which many models
+    read, are computed once and written under ``shared``."""
     shop, spark = star.shop, star.spark
-    facts = star.order_fact_full()
-    items = star.order_item_fact()
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{shared}/{name}")
+        return spark.read.parquet(f"{shared}/{name}")
+
+    facts = written(star.order_fact_full(), "order_facts")
+    star = Star(spark, shop.tables_dir, versions=star.versions(), facts=facts)
+    items = written(star.order_item_fact(), "line_facts")
     daily = marts.daily_sales(facts, items, star.calendar())
     valid_products = shop.staged_products().filter("is_valid_record")
     return [
@@ -82,7 +89,7 @@ def warehouse_build(spark: SparkSession, tables_dir: str, area: str | None = Non
     area = area or work_area(spark, "warehouse")
     shop, run_id = Shop(spark, tables_dir), uuid.uuid4().hex[:12]
     versions = apply_extracts(spark, shop.batches(), f"{area}/snapshots/customers")
-    built = build_models(Star(spark, tables_dir, versions=versions))
+    built = build_models(Star(spark, tables_dir, versions=versions), f"{area}/shared/{run_id}")
     publish.publish_checked(spark, {f"{layer}/{name}": df for name, layer, df in built}, model_checks, area, run_id)
     try:
         suite.run_suite(spark, check_jobs.default_suite(shop), f"{area}/source_checks", run_id)

@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kurano.operators import dimensions
-from kurano.plans import history_jobs, mart_jobs, star_jobs
+from kurano.plans import history_jobs, mart_jobs, star_jobs, warehouse_build
 from tests.compare import rows_of, spark_rows
 
 OPEN = dt.datetime(9999, 12, 31)
@@ -165,3 +165,9 @@ def test_lines_of_one_product_are_dealt_to_several_tasks(spark):
             spark.conf.set(k, v)
     assert len(rows) == 200 and {r.category_name for r in rows} == {"tea"}
     assert len({r.task for r in rows}) > 3
+
+
+def test_models_read_facts_that_are_written_once(spark, tiny, tmp_path):
+    models = {name: df for name, _, df in warehouse_build.build_models(star_jobs.Star(spark, tiny), f"{tmp_path}/shared")}
+    for name in ("fct_orders", "fct_order_items", "order_processing"):
+        assert all(f"{tmp_path}/shared/" in path for path in models[name].inputFiles())
