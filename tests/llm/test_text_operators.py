@@ -3,12 +3,14 @@ empty, repeated and very long texts."""
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -232,6 +234,19 @@ def test_packing_keeps_every_token_within_limits(docs, empty, limits):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_leaves_no_remembered_pieces_in_a_worker(spark, docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+    def count_encoders(batches):
+        for _ in batches:
+            pass
+        found = sum(isinstance(o, packing.Encoder) for o in gc.get_objects())
+        yield pa.record_batch([pa.array([found])], ["n"])
+
+    assert packing.pack_documents(docs, path).count() > 0
+    assert not any(r.n for r in spark.range(0, 64, 1, 16).mapInArrow(count_encoders, "n long").collect())
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs):
     # made-up personal values
     text = "card 4111 1111 1111 1111, +1 (017) 555-7713, jo.34@mail7.example.com, 10.0.0.7, 2021-03-04, DE89370400440532013000"
