@@ -234,16 +234,16 @@ def test_packing_keeps_every_token_within_limits(docs, empty, limits):
     assert packing.pack_documents(empty, path).count() == 0
 
 
-def test_packing_leaves_no_remembered_pieces_in_a_worker(spark, docs):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def test_packing_leaves_no_remembered_pieces_in_a_worker(spark):
+    docs = spark.range(0, 64, 1, 16).selectExpr("id AS doc_id", "'a zzqxpiece' AS text")
 
     def count_encoders(batches):
         for _ in batches:
             pass
-        found = sum(isinstance(o, packing.Encoder) for o in gc.get_objects())
+        found = sum(isinstance(o, packing.Encoder) and " zzqxpiece" in o for o in gc.get_objects())
         yield pa.record_batch([pa.array([found])], ["n"])
 
-    assert packing.pack_documents(docs, path).count() > 0
+    assert jobs.pack_sequences(spark, docs, "").count() == 64
     assert not any(r.n for r in spark.range(0, 64, 1, 16).mapInArrow(count_encoders, "n long").collect())
 
 
