@@ -90,3 +90,21 @@ def test_tables_without_rows_or_trusted_text(spark):
     none = docs.where(F.lit(False))
     assert quality.classify_quality(none, none).count() == 0
     assert [r.keep for r in quality.classify_quality(docs, none).collect()] == [True, True]
+
+
+def test_large_trusted_text_is_learned_whole(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(quality, "SHARD_BYTES", 5000)
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randint(0, 40))), "en") for i in range(200)]
+    rows += [(None, "w1 w2", None), (300, None, "fr"), (5, *rows[5][1:])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.where("doc_id < 150")
+    whole, dealt = (
+        sorted(quality.classify_quality(docs, trusted, most_bytes=n).collect(), key=str) for n in (1 << 30, 100)
+    )
+    assert len(whole) == len(dealt) == len(rows)
+    for a, b in zip(whole, dealt, strict=True):
+        assert (a.doc_id, a.lang, a.keep) == (b.doc_id, b.lang, b.keep)
+        assert math.isclose(a.perplexity, b.perplexity, rel_tol=1e-6)
