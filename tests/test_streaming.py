@@ -3,6 +3,7 @@ restart and a redelivered file."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from pathlib import Path
 
@@ -98,3 +99,18 @@ def test_hourly_counts_equal_batch_counts(spark, tiny):
         F.count_distinct("order_id").alias("order_count"))
     assert got.select("window_start", "order_count").exceptAll(want).count() == 0
     assert want.exceptAll(got.select("window_start", "order_count")).count() == 0
+
+
+def test_hourly_counts_keep_few_parts_of_state(spark, tiny):
+    orders = Shop(spark, tiny).raw_orders()
+    area = _area("volume-state")
+    orders.coalesce(1).write.parquet(f"{area}/landing/all")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        volume.hourly_volume_stream(spark, f"{area}/landing", orders.schema, area)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in os.listdir(f"{area}/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == 3 * spark.sparkContext.defaultParallelism
