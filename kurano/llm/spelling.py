@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -25,10 +25,11 @@ from kurano.session import cut_lineage
 
 #: Latin-1 bytes to lower case, for A-Z alone; all but letters (A-Z, a-z and from À on) to spaces
 LETTERS = bytes(b if b >= 0xC0 else (b | 32 if 65 <= b & ~32 <= 90 else 32) for b in range(256))
-MOST_WORDS = 300_000  # counted in a task before they are passed on
+MOST_WORDS = 100_000  # counted in a task before they are passed on
+READ_ROWS = 500  # texts turned into Python strings at a time
 LARGE_GROUP = 50_000  # words; larger groups are halved before they go to a task
 SMALL_GROUP = 8  # words; larger groups are halved inside their task
-TASK_ROWS = 400_000
+TASK_ROWS = 100_000  # compared in a task; as Python objects they take many times their size
 FAR = 2  # any distance of two edits or more
 
 
@@ -37,25 +38,27 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("latin-1", "replace").translate(LETTERS).split()
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word, n`` for the words of ``text``: runs of A-Z, a-z and the characters from À to ÿ;
-    A-Z count as a-z."""
+def _count(batches: Iterator[pa.RecordBatch], read: Callable[..., list[bytes]]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        words = pa.array((w.decode("latin-1") for w in seen), pa.string())
+        return pa.record_batch([words, pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            words = pa.array([w.decode("latin-1") for w in seen], pa.string())
-            return pa.record_batch([words, pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen.update(words_of(text))
+    seen: Counter[bytes] = Counter()
+    for batch in batches:
+        for start in range(0, batch.num_rows, READ_ROWS):
+            for row in zip(*(c.to_pylist() for c in batch.slice(start, READ_ROWS).columns), strict=True):
+                seen.update(read(*row))
                 if len(seen) > MOST_WORDS:
                     yield counted()
                     seen.clear()
-        yield counted()
+    yield counted()
+
 
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def count_words(docs: DataFrame, read: Callable[..., list[bytes]] = words_of) -> DataFrame:
+    """``word, n`` for the words that ``read`` finds in the columns of each row; by default
+    runs of A-Z, a-z and the characters from À to ÿ, with A-Z counted as a-z."""
+    found = docs.mapInArrow(lambda batches: _count(batches, read), "word string, n long")
+    return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def near_in_list(word: str, words: Sequence[str], shared: Sequence[int]) -> list[int]:
@@ -205,21 +208,26 @@ def follow_forms(forms: DataFrame) -> DataFrame:
         links = moved.select("word", F.coalesce("next", "root").alias("root"))
 
 
-def spelling_variants(docs: DataFrame, shortest: int = 5, fewest: int = 3, times: int = 2) -> DataFrame:
+def spelling_variants(
+    docs: DataFrame, shortest: int = 5, fewest: int = 3, times: int = 2,
+    columns: Sequence[str] = ("text",), read: Callable[..., list[bytes]] = words_of,
+) -> DataFrame:
     """``word, form, root, n, n_near, form_n`` for each word of ``text`` with at least
     ``shortest`` letters and ``fewest`` occurrences.
 
     ``n_near`` counts the words that one inserted, deleted or replaced letter makes of it.
     ``form`` is the most frequent of these (ties: the first in code-point order), if it
     occurs ``times`` times as often or more, with its count ``form_n``; else both are NULL. ``root`` is
-    where following the forms ends: the word itself if it has none.
+    where following the forms ends: the word itself if it has none. ``read`` turns the
+    ``columns`` of a row into its words, as lower-case Latin-1 bytes.
 
     NULL and empty texts have no words, repeated rows count again, other columns are
     ignored, and no documents give no rows.
     """
     if times < 2:
         raise ValueError("times must be 2 or more")
-    words = cut_lineage(count_words(docs).where((F.length("word") >= shortest) & (F.col("n") >= fewest)))
+    counted = count_words(docs.select(*columns), read)
+    words = cut_lineage(counted.where((F.length("word") >= shortest) & (F.col("n") >= fewest)))
     near = near_words(words, shortest)
     frequent = -F.col("best.minus_n") >= times * F.col("n")
     joined = cut_lineage(words.join(near, "word", "left").select(

@@ -6,8 +6,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from kurano.llm import lexical, repeats, spelling
@@ -85,6 +87,17 @@ def test_spelling_variants(spark, rows, monkeypatch):
         assert r["root"] == w
 
 
+def test_counting_many_different_words_takes_little_memory():
+    texts = [" ".join("".join(chr(97 + (i * 200 + j) // 26**k % 26) for k in range(6)) for j in range(200)) for i in range(2000)]
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    tracemalloc.start()
+    words = sum(found.num_rows for found in spelling._count(iter([batch]), spelling.words_of))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 400_000
+    assert most < 20e6
+
+
 def test_near_words_equal_brute_force():
     rng = random.Random(2)
     for alphabet in ("ab", "abcde"):
