@@ -108,3 +108,15 @@ def test_large_trusted_text_is_learned_whole(spark, monkeypatch):
     for a, b in zip(whole, dealt, strict=True):
         assert (a.doc_id, a.lang, a.keep) == (b.doc_id, b.lang, b.keep)
         assert math.isclose(a.perplexity, b.perplexity, rel_tol=1e-6)
+
+
+def test_answers_do_not_repeat_the_keys():
+    rng = np.random.default_rng(4)
+    keys = np.unique(rng.integers(0, 1 << 48, 20_000, dtype=np.uint64))
+    level = quality.Level(keys[::2], np.full(len(keys[::2]), 0.25, np.float32))
+    marks = level.marks(keys)
+    found = quality.Level.marked(keys, marks)
+    assert np.array_equal(found.keys, level.keys) and np.array_equal(found.values, level.values)
+    assert len(marks["seen"]) + len(marks["values"]) < len(keys)  # the keys alone would take four times that
+    none = quality.Level.marked(keys[:0], level.marks(keys[:0]))
+    assert len(none.keys) == len(none.values) == 0
